@@ -21,7 +21,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("out_dir", help="folder for the job's tables and reports")
         for parameter in inspect.signature(job).parameters.values():

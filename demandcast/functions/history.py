@@ -4,6 +4,9 @@ A history is made from a weekly panel, so the calendar bounds its length however
 the series has.
 """
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,15 +19,29 @@ def collect_history(where: Column | None = None) -> Column:
     return F.sort_array(F.collect_list(row if where is None else F.when(where, row)))
 
 
-def from_end(history: Column, position: int) -> Column:
-    """The latest row for position 1, the one before it for 2, and so on. Null past the start."""
-    return F.try_element_at(history, F.lit(-position))
+def until(history: Column, cutoff: date) -> Column:
+    """The rows up to and including a week."""
+    return F.filter(history, lambda row: row["week"] <= cutoff)
+
+
+def last_week(history: Column) -> Column:
+    """The week of the latest row. Null for an empty history."""
+    return F.try_element_at(history, F.lit(-1))["week"]
+
+
+def recent_mean(history: Column, rows: int, end: Column | None = None) -> Column:
+    """Mean quantity of the latest ``rows`` rows, or of all if there are fewer. Null for none.
+
+    With ``end``, only that many rows from the start of the history are considered.
+    """
+    end = F.size(history) if end is None else end
+    total = sum(fallback(F.get(history, end - back)["qty"]) for back in range(rows, 0, -1))
+    return F.try_divide(total, F.least(end, F.lit(rows)))
 
 
-def recent_mean(history: Column, rows: int) -> Column:
-    """Mean quantity of the latest ``rows`` rows, or of all if there are fewer. Null for none."""
-    total = sum(fallback(from_end(history, back)["qty"]) for back in range(rows, 0, -1))
-    return F.try_divide(total, F.least(F.size(history), F.lit(rows)))
+def sum_of(values: Column, term: Callable[[Column], Column]) -> Column:
+    """The sum of a term over an array; 0 for an empty one."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
 
 def after_first(values: Column) -> Column:

@@ -1,4 +1,8 @@
-"""Reading ids, dates and quantities from raw values. What cannot be read becomes null."""
+"""Reading ids, dates and quantities from raw values. What cannot be read becomes null.
+
+Trimming and regular expressions cost several times the scan itself. So each reader first tests a
+few bytes for the usual, plain form of its value, and takes the general way only for the rest.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,15 +34,8 @@ TEXT = StringType()
 
 
 def trim(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space.
-
-    Trimming by a character set is slow, so text with visible ASCII at both ends skips it.
-    """
-
-    def opens_visibly(part: Column) -> Column:
-        return part.between("!", "~")
-
-    unpadded = opens_visibly(text) & opens_visibly(F.substring(text, -1, 1))
+    """Remove leading and trailing Unicode white space."""
+    unpadded = _ends_between(text, "!", "~")
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
@@ -47,22 +44,25 @@ def clean_id(value: Column) -> Column:
     return trim(value.cast("string"))
 
 
-def leading_date(value: Column, data_type: DataType = TEXT) -> Column:
+def parse_day(value: Column, data_type: DataType = TEXT, padded: bool = True) -> Column:
     """The real ``yyyy-MM-dd`` date that opens a text, alone or before a space or ``T``.
 
-    Whatever follows is ignored, so a time or zone never moves the day. Values whose ``data_type``
-    is a date or timestamp already are only cut to the day.
+    Whatever follows is ignored, so a time or zone never moves the day. The text is trimmed first
+    if it may be ``padded``. A value whose ``data_type`` is a date or timestamp is cut to its day.
     """
-    if _is_temporal(data_type):
+    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
         return value.cast("date")
     text = value.cast("string")
-    return F.when(text.rlike(LEADING_DATE), F.substring(text, 1, 10).try_cast("date"))
-
-
-def parse_day(value: Column, data_type: DataType = TEXT) -> Column:
-    """Like :func:`leading_date`, but the text may be padded."""
-    unpadded = value if _is_temporal(data_type) else trim(value.cast("string"))
-    return leading_date(unpadded, data_type)
+    plain = (
+        (F.octet_length(text) == len("yyyy-MM-dd"))
+        & _ends_between(text, "0", "9")
+        & (text >= "1")
+        & (_byte(text, 5) == b"-")
+        & (_byte(text, 8) == b"-")
+    )
+    general = trim(text) if padded else text
+    opening = F.when(plain, text).when(general.rlike(LEADING_DATE), F.substring(general, 1, 10))
+    return opening.try_cast("date")
 
 
 def may_fall_in(text: Column, period: Period) -> Column:
@@ -80,8 +80,13 @@ def parse_quantity(value: Column, data_type: DataType = TEXT) -> Column:
     """A finite double, from a number or from decimal text with optional sign and exponent."""
     if isinstance(data_type, NumericType):
         return finite(value.cast("double"))
-    text = trim(value.cast("string"))
-    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
+    text = value.cast("string")
+    # Four characters are too few for a hexadecimal number, and for one that overflows.
+    plain = (F.octet_length(text) <= 4) & _ends_between(text, "0", "9")
+    general = trim(text)
+    return F.when(plain, text.try_cast("double")).when(
+        general.rlike(DECIMAL_NUMBER), finite(general.try_cast("double"))
+    )
 
 
 def split_series_id(series_id: Column) -> tuple[Column, Column]:
@@ -95,5 +100,11 @@ def split_series_id(series_id: Column) -> tuple[Column, Column]:
     return store.alias("store_id"), product.alias("product_id")
 
 
-def _is_temporal(data_type: DataType) -> bool:
-    return isinstance(data_type, (DateType, TimestampType, TimestampNTZType))
+def _byte(text: Column, position: int) -> Column:
+    return F.substring(text.cast("binary"), position, 1)
+
+
+def _ends_between(text: Column, lowest: str, highest: str) -> Column:
+    """Whether a text's first and last characters both lie in a range of ASCII."""
+    opens = (text >= lowest) & (text < chr(ord(highest) + 1))
+    return opens & _byte(text, -1).between(lowest.encode(), highest.encode())

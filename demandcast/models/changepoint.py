@@ -39,26 +39,25 @@ def knot_rows(n_rows: int) -> np.ndarray:
 
 
 def fit_histories(histories: pa.ListArray, prior_scale: float) -> pa.StructArray:
-    """Fit every history of a batch. Series of equal length are solved together.
-
-    Gives the level at a series' first week, its first slope per week, and for each of its rows the
-    change of slope in that week.
-    """
+    """The trend of every history in a batch. Series of equal length are solved together."""
     lengths = histories.value_lengths().to_numpy()
     offsets = np.concatenate([[0], lengths.cumsum()])
-    rows = histories.flatten()
-    weeks = rows.field("week").cast(pa.int32()).to_numpy() / 7
-    quantities = rows.field("qty").to_numpy()
+    dates, quantities = histories.flatten().flatten()
+    days, quantities = dates.cast(pa.int32()).to_numpy(), quantities.to_numpy()
 
-    level, slope, bends = np.zeros(len(lengths)), np.zeros(len(lengths)), np.zeros(len(rows))
+    level, slope, delta = np.zeros(len(lengths)), np.zeros(len(lengths)), np.zeros(len(days))
     for n_rows in np.unique(lengths):
         chosen = np.flatnonzero(lengths == n_rows)
         cells = offsets[chosen, None] + np.arange(n_rows)
-        level[chosen], slope[chosen], bends[cells[:, knot_rows(n_rows)]] = fit_trends(
-            weeks[cells] - weeks[cells[:, :1]], quantities[cells], prior_scale
+        level[chosen], slope[chosen], delta[cells[:, knot_rows(n_rows)]] = fit_trends(
+            (days[cells] - days[cells[:, :1]]) / 7, quantities[cells], prior_scale
         )
+
+    bent = np.flatnonzero(delta)
+    changes = pa.StructArray.from_arrays([dates.take(bent), delta[bent]], ["week", "delta"])
+    changes = pa.ListArray.from_arrays(np.searchsorted(bent, offsets), changes)
     return pa.StructArray.from_arrays(
-        [level, slope, pa.ListArray.from_arrays(offsets, bends)], ["level", "slope", "bends"]
+        [dates.take(offsets[:-1]), level, slope, changes], ["origin", "level", "slope", "changes"]
     )
 
 
@@ -96,7 +95,7 @@ def noise_cost(squared_error: np.ndarray, n_rows: int) -> np.ndarray:
 
 
 def _best_variance(base: np.ndarray, growth: np.ndarray | int, n_rows: int) -> np.ndarray:
-    """The locally most probable variance ``v`` when the squared error is ``base + growth * v**2``."""
+    """The locally best variance ``v`` when the squared error is ``base + growth * v**2``."""
     discriminant = n_rows**2 + 4 * (1 / NOISE_PRIOR_VARIANCE - growth) * base
     return np.maximum(2 * base / (n_rows + np.sqrt(np.maximum(discriminant, 0))), MIN_VARIANCE)
 

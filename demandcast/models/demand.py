@@ -7,13 +7,13 @@ longer it is; the rest comes from other series of its product, its store and the
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import fallback, positive_or_zero
 from demandcast.layouts import KEY
 from demandcast.models.regression import Regression, fit_regression, predict
-from demandcast.operators.features import by_week, rolling_mean
+from demandcast.operators.features import by_week, latest_value, rolling_mean
 from demandcast.operators.joins import attach
 from demandcast.sources.storage import checkpoint
 
@@ -45,10 +45,6 @@ def demand_features(
     known = F.col("week") <= cutoff
     before = by_week().rowsBetween(Window.unboundedPreceding, -1)
     whole = by_week().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def latest(column: str) -> Column:
-        return F.last(F.when(known, F.col(column)), ignorenulls=True).over(before)
-
     n_before = F.count("label").over(before)
     trust = n_before / (n_before + HALF_TRUST_ROWS)
     recent_label = F.avg("label").over(by_week().rowsBetween(-3, 0))
@@ -60,10 +56,10 @@ def demand_features(
             "week",
             "qty",
             "label",
-            positive_or_zero(latest("ma4")).alias("baseline"),
+            positive_or_zero(latest_value("ma4", cutoff)).alias("baseline"),
             trust.alias("trust"),
             fallback(trust * F.avg("label").over(before)).alias("own_level"),
-            fallback(trust * latest("recent_label")).alias("own_recent_level"),
+            fallback(trust * latest_value("recent_label", cutoff)).alias("own_recent_level"),
             fallback(F.sum("label").over(whole)).alias("series_sum"),
             F.count("label").over(whole).alias("series_rows"),
         )
@@ -94,7 +90,8 @@ def _label_totals(rows: DataFrame, register: DataFrame, key: str, category: str)
         .withColumn("pool", F.struct(category))
     )
     level = fallback(F.try_divide(F.sum("label_sum"), F.sum("label_rows")))
-    return totals.join(totals.groupBy("pool").agg(level.alias("level")), "pool").select(
+    categories = totals.groupBy("pool").agg(level.alias("level"))
+    return attach(totals, categories, "pool", spread=[key]).select(
         key,
         (F.col("label_sum") + CATEGORY_PRIOR_ROWS * F.col("level")).alias("label_sum"),
         (F.col("label_rows") + CATEGORY_PRIOR_ROWS).alias("label_rows"),
@@ -103,9 +100,11 @@ def _label_totals(rows: DataFrame, register: DataFrame, key: str, category: str)
 
 def _with_level(rows: DataFrame, totals: DataFrame, dimension: str) -> DataFrame:
     """Add the mean label of the other series in the row's store or product."""
-    level = (F.col("label_sum") - F.col("series_sum")) / (F.col("label_rows") - F.col("series_rows"))
-    levels = {
-        f"{dimension}_level": level,
-        f"borrowed_{dimension}_level": level * (1 - F.col("trust")),
-    }
-    return attach(rows, totals, f"{dimension}_id").withColumns(levels).drop("label_sum", "label_rows")
+    others_sum = F.col("label_sum") - F.col("series_sum")
+    level = others_sum / (F.col("label_rows") - F.col("series_rows"))
+    return (
+        attach(rows, totals, f"{dimension}_id")
+        .withColumn(f"{dimension}_level", level)
+        .withColumn(f"borrowed_{dimension}_level", level * (1 - F.col("trust")))
+        .drop("label_sum", "label_rows")
+    )

@@ -3,12 +3,12 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import fallback, positive_or_zero
 from demandcast.layouts import KEY
-from demandcast.operators.joins import attach
+from demandcast.operators.joins import attach, shuffle_partitions
 from demandcast.operators.ranking import running_totals
 from demandcast.operators.series import volume
 from demandcast.sources.storage import checkpoint
@@ -25,6 +25,8 @@ ASSORTMENT_AXES = 2**13
 # A group's taste counts as much as that of all stores once it has this many series.
 HALF_TRUST_SERIES = 5_000
 
+POSITION_BLOCK = 10_000
+
 
 def category_mixes(sales: DataFrame) -> DataFrame:
     """Each ``category``'s ``share`` of a store's ``volume``, from rows with a positive ``qty``."""
@@ -70,7 +72,10 @@ def distances_to_mean(segmented: DataFrame, means: DataFrame) -> DataFrame:
     squared length of the mean less the part of it that the store covers.
     """
     cell, mean = F.struct("segment", "category"), F.col("mean_share")
-    lengths = means.groupBy("segment").agg(F.sum(mean**2).alias("length"), F.count("*").alias("axes"))
+    # One row per segment, so this is safe to broadcast.
+    lengths = means.groupBy("segment").agg(
+        F.sum(mean**2).alias("length"), F.count("*").alias("axes")
+    )
     stores = (
         attach(
             segmented.withColumn("cell", cell),
@@ -88,7 +93,7 @@ def distances_to_mean(segmented: DataFrame, means: DataFrame) -> DataFrame:
     )
     uncovered = F.when(F.col("own_axes") < F.col("axes"), F.col("length") - F.col("covered"))
     distance = F.sqrt(F.col("on_own_axes") + positive_or_zero(uncovered))
-    return stores.join(lengths, "segment").select(
+    return stores.join(F.broadcast(lengths), "segment").select(
         "store_id", "volume", "segment", distance.alias("distance")
     )
 
@@ -108,13 +113,13 @@ def new_series_candidates(series: DataFrame, count: int = 10, groups: int = 8) -
     )
     hashing = HashingTF(inputCol="axes", outputCol="sold", numFeatures=ASSORTMENT_AXES, binary=True)
     scaling = Normalizer(inputCol="sold", outputCol="features")
-    stores = _cluster(scaling.transform(hashing.transform(assortments)).drop("axes", "sold"), groups)
+    vectors = scaling.transform(hashing.transform(assortments)).drop("axes", "sold")
+    stores = _cluster(vectors, groups)
 
     grouped = attach(series, stores.select("store_id", "segment"), "store_id")
     place = F.struct("segment", "position").alias("place")
     charts = _product_charts(grouped, groups).select(place, "product_id", "score")
-    positions = F.explode(F.sequence(F.lit(1), F.col("n_sold") + count))
-    wanted = stores.withColumn("position", positions).select("store_id", place)
+    wanted = _chart_positions(stores, F.col("n_sold") + count).select("store_id", place)
     in_store = Window.partitionBy("store_id").orderBy("place.position")
     return (
         attach(wanted, charts, "place", "inner", spread=["store_id"])
@@ -124,6 +129,15 @@ def new_series_candidates(series: DataFrame, count: int = 10, groups: int = 8) -
     )
 
 
+def _chart_positions(stores: DataFrame, depth: Column) -> DataFrame:
+    """A row per store and ``position`` up to ``depth``, made in blocks to share out deep stores."""
+    first = F.explode(F.sequence(F.lit(1), depth, F.lit(POSITION_BLOCK)))
+    last = F.least(F.col("first") + POSITION_BLOCK - 1, depth)
+    blocks = stores.withColumn("first", first)
+    blocks = blocks.repartition(shuffle_partitions(blocks), "store_id", "first")
+    return blocks.withColumn("position", F.explode(F.sequence("first", last)))
+
+
 def _product_charts(grouped: DataFrame, groups: int) -> DataFrame:
     """Every product's ``score`` and ``position`` in every segment."""
     in_group = [F.count_if(F.col("segment") == group) for group in range(groups)]

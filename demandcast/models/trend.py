@@ -20,6 +20,12 @@ cloudpickle.register_pickle_by_value(changepoint)
 
 TrendKind = Literal["changepoint", "linear"]
 
+TREND_TYPE = (
+    "struct<origin: date, level: double, slope: double, "
+    "changes: array<struct<week: date, delta: double>>>"
+)
+
+PRIOR_SCALE = 0.5
 MIN_OBSERVATIONS = 8
 
 
@@ -33,7 +39,7 @@ class TrendModel:
     """
 
     kind: TrendKind = "changepoint"
-    prior_scale: float = 0.5
+    prior_scale: float = PRIOR_SCALE
     min_obs: int = MIN_OBSERVATIONS
 
     def __post_init__(self) -> None:
@@ -65,15 +71,6 @@ def trend_at(trend: Column, week: Column) -> Column:
     return F.aggregate(trend["changes"], on_first_segment, add_change)
 
 
-def _trend(history: Column, level: Column, slope: Column, changes: Column) -> Column:
-    return F.struct(
-        history[0]["week"].alias("origin"),
-        level.alias("level"),
-        slope.alias("slope"),
-        changes.cast("array<struct<week: date, delta: double>>").alias("changes"),
-    )
-
-
 def _straight_line(history: Column) -> Column:
     """Sums are taken relative to the first row, so a constant series comes out exactly."""
     first, count = history[0], F.size(history)
@@ -88,7 +85,7 @@ def _straight_line(history: Column) -> Column:
     def solve(total: Column) -> Column:
         slope = (count * total.xy - total.x * total.y) / (count * total.xx - total.x * total.x)
         level = first["qty"] + (total.y - slope * total.x) / count
-        return _trend(history, level, slope, F.array())
+        return F.struct(first["week"], level, slope, F.array()).cast(TREND_TYPE)
 
     return F.aggregate(history, sums(*[F.lit(0.0)] * 4), add_row, solve)
 
@@ -96,13 +93,8 @@ def _straight_line(history: Column) -> Column:
 def _bending_line(history: Column, prior_scale: float) -> Column:
     fit_histories = changepoint.fit_histories
 
-    @F.arrow_udf("level double, slope double, bends array<double>")
+    @F.arrow_udf(TREND_TYPE)
     def fit_changepoints(histories: pa.Array) -> pa.Array:
         return fit_histories(histories, prior_scale)
 
-    fitted = fit_changepoints(history)
-    changes = F.filter(
-        F.arrays_zip(history["week"].alias("week"), fitted["bends"].alias("delta")),
-        lambda change: change["delta"] != 0,
-    )
-    return _trend(history, fitted["level"], fitted["slope"], changes)
+    return fit_changepoints(history)

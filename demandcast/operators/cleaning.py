@@ -17,7 +17,7 @@ from demandcast.functions.parsing import (
     split_series_id,
 )
 from demandcast.layouts import KEY, TRANSACTION_COLUMNS
-from demandcast.operators.columns import Candidates, first_present, pick_columns
+from demandcast.operators.columns import Candidates, evaluate_once, first_present, pick_columns
 from demandcast.weeks import ALL_TIME, Period
 
 LINE = (*KEY, "day", "qty")
@@ -42,38 +42,34 @@ def clean_transactions(
     Zero, negative and repeated lines stay. ``keep`` names further columns to carry along, and
     ``columns`` maps the four fields to the names that a source uses.
     """
-    parsed = _parse_lines(raw, period, keep, columns)
-    return parsed.dropna(subset=LINE).where(within(F.col("day"), period))
-
-
-def flag_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every raw row's four source values, unchanged, with a flag for each that is unreadable."""
-    sources = [first_present(raw, names) or names[0] for names in TRANSACTION_COLUMNS.values()]
-    parsed = _parse_lines(raw, ALL_TIME, [*sources, *keep], TRANSACTION_COLUMNS)
-    flags = [F.col(field).isNull().alias(flag) for field, flag in REJECTION_FLAGS.items()]
-    return parsed.select(*sources, *keep, *flags)
+    picked = raw.select(*pick_columns(raw, columns), *keep).dropna(subset=KEY)
+    if period != ALL_TIME and picked.schema["day"].dataType == TEXT:
+        picked = picked.where(may_fall_in(F.col("day"), period))
+    return (
+        picked.select(*KEY, _day_and_quantity(picked), *keep)
+        .where(within(F.col("day"), period) & F.col("qty").isNotNull())
+        .withColumns({key: clean_id(F.col(key)) for key in KEY})
+    )
 
 
 def rejected_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The flagged rows that :func:`clean_transactions` drops."""
-    return flag_transactions(raw, keep).where(F.greatest(*REJECTION_FLAGS.values()))
+    """The raw rows that :func:`clean_transactions` drops, with a flag per unreadable value."""
+    fields = pick_columns(raw, TRANSACTION_COLUMNS)
+    unchanged = [*(first_present(raw, names) for names in TRANSACTION_COLUMNS.values()), *keep]
+    picked = raw.select(*fields, *unchanged)
+    flags = [F.col(field).isNull().alias(flag) for field, flag in REJECTION_FLAGS.items()]
+    return (
+        picked.select(*KEY, _day_and_quantity(picked), *unchanged)
+        .select(*unchanged, *flags)
+        .where(F.greatest(*REJECTION_FLAGS.values()))
+    )
 
 
-def _parse_lines(
-    raw: DataFrame, period: Period, keep: Sequence[str], columns: Candidates
-) -> DataFrame:
-    picked = raw.select(*pick_columns(raw, columns), *keep)
-    day_type, qty_type = picked.schema["day"].dataType, picked.schema["qty"].dataType
-    if period != ALL_TIME and day_type == TEXT:
-        picked = picked.where(may_fall_in(F.col("day"), period))
-    line = F.struct(
-        *(clean_id(F.col(key)).alias(key) for key in KEY),
-        parse_day(F.col("day"), day_type).alias("day"),
-        parse_quantity(F.col("qty"), qty_type).alias("qty"),
+def _day_and_quantity(picked: DataFrame) -> Column:
+    return evaluate_once(
+        parse_day(F.col("day"), picked.schema["day"].dataType).alias("day"),
+        parse_quantity(F.col("qty"), picked.schema["qty"].dataType).alias("qty"),
     )
-    # Catalyst copies a projected expression into every filter on it, which would parse each value
-    # up to four times. Filters do not pass through a generator.
-    return picked.select(F.inline(F.array(line)), *keep)
 
 
 def clean_observations(raw: DataFrame, period: Period = ALL_TIME) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,16 @@ def rename_aliases(rows: DataFrame, synonyms: Candidates) -> DataFrame:
     return rows.withColumnsRenamed(renames)
 
 
-def stack(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
+def evaluate_once(*columns: Column) -> Column:
+    """Named columns as a generator of one row, for costly expressions that are filtered on.
+
+    Catalyst copies a projected expression into every filter on it, and so computes it several
+    times per row. Filters do not pass through a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def stack(label: str, cases: Mapping[Any, Mapping[str, Column]]) -> Column:
     """A generator of one row per case: its name under ``label``, then its columns.
 
     Unlike ``unpivot`` it keeps the partitioning, so grouping by series needs no new shuffle.

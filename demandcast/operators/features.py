@@ -43,7 +43,7 @@ def lag_features(
 
 
 def latest_value(column: str, cutoff: date) -> Column:
-    """A column's value on the latest row that is after neither this row nor the cutoff."""
+    """A column's value on the latest earlier row that is not after the cutoff, however old."""
     known = F.when(F.col("week") <= cutoff, F.col(column))
-    so_far = by_week().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(known, ignorenulls=True).over(so_far)
+    earlier = by_week().rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(known, ignorenulls=True).over(earlier)

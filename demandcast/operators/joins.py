@@ -62,7 +62,7 @@ def assortment_grid(stores: DataFrame, products: DataFrame, on: Sequence[str] =
     stores or all products, nothing is broadcast, and the output is spread evenly even though the
     inputs are tiny beside it.
     """
-    tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(stores)
     blocks = 2 * math.ceil(math.sqrt(tasks))
     tile = [*on, "store_block", "product_block"]
     by_store = stores.select(
@@ -82,6 +82,11 @@ def assortment_grid(stores: DataFrame, products: DataFrame, on: Sequence[str] =
     )
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count, for small inputs that fan out and so must stay spread."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _block_of(columns: Sequence[str], blocks: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")
 

@@ -67,12 +67,13 @@ def demand_spikes(panel: DataFrame, min_rows: int = 8, threshold: float = SPIKE_
     Series with fewer than ``min_rows`` rows or without any spread are skipped.
     """
     quantities, median = F.col("history")["qty"], F.col("median_qty")
+    deviations = F.transform(quantities, lambda qty: F.abs(qty - median))
     return (
         histories(panel)
         .where(F.size("history") >= min_rows)
         .withColumn("sorted", F.sort_array(quantities))
         .withColumn("median_qty", median_of_sorted(F.col("sorted")))
-        .withColumn("sorted", F.sort_array(F.transform(quantities, lambda qty: F.abs(qty - median))))
+        .withColumn("sorted", F.sort_array(deviations))
         .select(*KEY, F.inline("history"), median, median_of_sorted(F.col("sorted")).alias("mad"))
         .withColumn("score", F.try_divide(MAD_TO_Z * (F.col("qty") - median), F.col("mad")))
         .where(F.abs("score") > threshold)

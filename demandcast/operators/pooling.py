@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import weeks_between, within
-from demandcast.functions.history import collect_history, recent_mean
+from demandcast.functions.history import collect_history, recent_mean, sum_of
 from demandcast.functions.numbers import clip_nonnegative, positive_or_zero, snap_to_zero
 from demandcast.layouts import KEY
 from demandcast.operators.columns import stack
@@ -79,11 +79,12 @@ def error_bands(
     )
     fractions = {"yhat_low": (1 - coverage) / 2, "yhat_high": (1 + coverage) / 2}
     offsets = exact_percentiles(errors, ["product_id"], "error", fractions)
+    ends = {end: clip_nonnegative(F.col("yhat") + F.col(end)) for end in fractions}
     return attach(series.select(*KEY, "yhat"), offsets, "product_id").select(
         *KEY,
         "yhat",
         F.coalesce("n_values", F.lit(0)).alias("n_errors"),
-        *(snap_to_zero(clip_nonnegative(F.col("yhat") + F.col(end))).alias(end) for end in fractions),
+        *(snap_to_zero(value).alias(end) for end, value in ends.items()),
     )
 
 
@@ -130,11 +131,11 @@ def week_effects(panel: DataFrame, iterations: int = 10) -> DataFrame:
     first = min(week_totals)
     factors = np.ones((max(week_totals) - first) // WEEK + 1)
 
-    def factor_of(week):
+    def factor_of(week: Column) -> Column:
         return F.lit(factors)[weeks_between(F.lit(first), week).cast("int")]
 
     for _ in range(iterations):
-        exposure = F.aggregate("history.week", F.lit(0.0), lambda sum_, week: sum_ + factor_of(week))
+        exposure = sum_of(F.col("history.week"), factor_of)
         levels = series.select("history.week", (F.col("total") / exposure).alias("level"))
         per_week = levels.withColumn("week", F.explode("week")).groupBy("week").sum("level")
         for week, level_sum in per_week.collect():

@@ -31,8 +31,8 @@ def table_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("n_keys"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["n_rows", *nulls.values()]),
     )
-    per_column = stack("column_name", {column: {"n_nulls": F.col(nulls[column])} for column in nulls})
-    return totals.select("n_rows", "n_keys", per_column).select(
+    per_column = {column: {"n_nulls": F.col(name)} for column, name in nulls.items()}
+    return totals.select("n_rows", "n_keys", stack("column_name", per_column)).select(
         "column_name",
         "n_rows",
         F.lit(len(table.columns)).alias("n_columns"),
@@ -142,8 +142,9 @@ def reporting_gaps(lines: DataFrame) -> DataFrame:
     """Each run of weeks without a line that lies between two active weeks of a store."""
     active = lines.select("store_id", week_start(F.col("day")).alias("week")).distinct()
     previous, week = F.col("previous"), F.col("week")
+    in_store = Window.partitionBy("store_id").orderBy(week)
     return (
-        active.withColumn("previous", F.lag(week).over(Window.partitionBy("store_id").orderBy(week)))
+        active.withColumn("previous", F.lag(week).over(in_store))
         .select(
             "store_id",
             shift_weeks(previous, 1).alias("first_week"),

@@ -11,12 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from demandcast.operators.joins import shuffle_partitions
 from demandcast.sources.storage import checkpoint
 
 Order = Sequence[Column | str]
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Order, **amounts: Column
+) -> DataFrame:
     """Add each amount's sum up to the row as ``<name>``, and its group's sum as ``<name>_total``.
 
     ``order`` must tell the rows of a group apart; the amount ``lit(1)`` then gives their rank.
@@ -44,7 +47,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Order, **amounts:
         before = F.coalesce(f"{name}_before", F.lit(0))
         totals.append((before + F.sum(name).over(so_far)).alias(name))
         totals.append(F.coalesce(f"{name}_total", F.sum(name).over(in_all)).alias(f"{name}_total"))
-    joined = sliced.join(F.broadcast(carried), ["group", "slice"], "left")
+    joined = _task_per_slice(sliced).join(F.broadcast(carried), ["group", "slice"], "left")
     return joined.select(*rows.columns, *totals)
 
 
@@ -72,7 +75,7 @@ def sliding_mean(
         .drop("borrowers")
     )
     return (
-        sliced.unionByName(lent, allowMissingColumns=True)
+        _task_per_slice(sliced.unionByName(lent, allowMissingColumns=True))
         .withColumn(value, F.avg(value).over(_in_slice(order).rowsBetween(1 - size, 0)))
         .where(F.col("from_end").isNull())
         .select(*rows.columns)
@@ -113,5 +116,10 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return checkpoint(ranged.withColumns({"group": group, "slice": F.spark_partition_id()}))
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing so few slice numbers would leave some tasks with several and others with none."""
+    return sliced.repartitionById(shuffle_partitions(sliced), "slice")
+
+
 def _in_slice(order: Order) -> WindowSpec:
     return Window.partitionBy("slice", "group").orderBy(*order)

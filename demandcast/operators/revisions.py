@@ -40,7 +40,7 @@ def first_edition(levels: DataFrame) -> DataFrame:
 
 
 def revised_levels(published: DataFrame, levels: DataFrame) -> DataFrame:
-    """Series whose units differ from those published. ``action`` compares with the first edition."""
+    """Series whose units are not those published. ``action`` compares with the first edition."""
     old, new = F.col("old_qty"), to_units(F.col("level"))
     action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
     return (

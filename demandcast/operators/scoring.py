@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import error_ratio, fallback, positive_or_zero
 from demandcast.layouts import DATED_HEADER, KEY
+from demandcast.operators.joins import attach
 from demandcast.operators.ranking import running_totals
 from demandcast.operators.validation import split_fields
 from demandcast.sources.storage import checkpoint
@@ -99,7 +100,7 @@ def leaderboard(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     tallies = running_totals(scores.groupBy("wmape").count(), [], ["wmape"], upto=F.col("count"))
     better = tallies.select("wmape", (F.col("upto") - F.col("count")).alias("n_better"))
     rank = (F.coalesce("n_better", F.lit(0)) + 1).cast("int")
-    return scores.join(better, "wmape", "left").select(
+    return attach(scores, better, "wmape", spread=["file_id"]).select(
         "file_id", "n_forecasts", "n_matched", "wmape", rank.alias("rank")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.history import collect_history
 from demandcast.layouts import KEY
 from demandcast.operators.ranking import running_totals
+from demandcast.sources.storage import checkpoint
 
 # Shares of the total volume that the classes A, and A and B together, are to cover.
 A_SHARE, B_SHARE = 0.80, 0.95
@@ -50,7 +51,8 @@ def top_series(series: DataFrame, count: int) -> DataFrame:
 def abc_classes(volumes: DataFrame) -> DataFrame:
     """Rank all series with a positive ``volume``, and class them by the share ranked above them."""
     ranked = running_totals(
-        volumes.where(F.col("volume") > 0),
+        # Sums may differ in their last bits when recomputed, which must not move them in the sort.
+        checkpoint(volumes.where(F.col("volume") > 0)),
         by=[],
         order=_largest_first(),
         rank=F.lit(1),

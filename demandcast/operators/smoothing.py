@@ -37,7 +37,8 @@ def exponential_smoothing(panel: DataFrame, alphas: Sequence[float] = ALPHAS) ->
         histories(panel)
         .select(*KEY, F.col("history")["qty"].alias("quantities"))
         .withColumn("trials", F.transform(F.lit(sorted(map(float, alphas))), trial))
-        .select(*KEY, F.size(quantities).cast("long").alias("n_rows"), F.inline(F.slice(best, 1, 1)))
+        .withColumn("n_rows", F.size(quantities).cast("long"))
+        .select(*KEY, "n_rows", F.inline(F.slice(best, 1, 1)))
         .withColumn("yhat", snap_to_zero(positive_or_zero(F.col("level"))))
         .drop("level")
     )

@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.history import collect_history
+from demandcast.functions.history import recent_mean, sum_of, until
 from demandcast.functions.numbers import error_ratio, fallback, positive_or_zero
+from demandcast.layouts import KEY
 from demandcast.models.trend import TrendModel, trend_at
 from demandcast.operators.columns import stack
 from demandcast.operators.ensemble import series_to_fit
-from demandcast.operators.features import latest_value, rolling_mean
-from demandcast.operators.series import histories, volume
 
 RESULT_SCHEMA = (
     "top_n int, cps double, wmape double, tail_error double, "
@@ -24,7 +23,7 @@ BEST_FIRST = ("wmape", "top_n", "cps")
 
 
 def tune_grid(
-    panel: DataFrame,
+    histories: DataFrame,
     cutoff: date,
     scored_weeks: Sequence[date],
     top_ns: Sequence[int],
@@ -39,35 +38,36 @@ def tune_grid(
     mean at the cutoff instead, and all predictions are floored at zero, as a real forecast's are.
 
     The top sets are nested, so a series is fitted once per scale and not once per combination.
-    Every combination starts from the error of all series as tail and swaps in its own trends.
+    Every combination starts from the error of all series as tail and swaps in its own trends. The
+    ``histories`` are read twice for that, so they are best checkpointed.
     """
     top_ns, prior_scales = sorted(set(top_ns)), sorted(set(map(float, prior_scales)))
     if not top_ns or not prior_scales:
-        return panel.sparkSession.createDataFrame([], RESULT_SCHEMA)
+        return histories.sparkSession.createDataFrame([], RESULT_SCHEMA)
 
-    series = _series_as_tail(panel, cutoff, scored_weeks, leak_free)
+    series = _series_as_tail(histories, cutoff, scored_weeks, leak_free)
     all_as_tail = series.agg(
         F.lit(0).alias("rank"),
         fallback(F.sum("abs_qty")).alias("abs_qty"),
         fallback(F.sum("tail_error")).alias("tail_error"),
     ).withColumn("cps", F.explode(F.lit(prior_scales)))
 
-    def add_error(error: Column, actual: Column) -> Column:
+    def trend_error(actual: Column) -> Column:
         yhat = trend_at(F.col("trend"), actual["week"])
-        return error + F.abs(actual["qty"] - (positive_or_zero(yhat) if leak_free else yhat))
+        return F.abs(actual["qty"] - (positive_or_zero(yhat) if leak_free else yhat))
 
-    history = F.col("history")
-    trends = {cps: {"trend": replace(model, prior_scale=cps).fit(history)} for cps in prior_scales}
+    known = F.col("known")
+    trends = {cps: {"trend": replace(model, prior_scale=cps).fit(known)} for cps in prior_scales}
     swaps = (
         series_to_fit(series, max(top_ns))
-        .where(model.can_fit(history))
+        .where(model.can_fit(known))
         .select("*", stack("cps", trends))
         .select(
             "rank",
             "cps",
             "store_id",
             (-F.col("tail_error")).alias("tail_error"),
-            F.aggregate("actuals", F.lit(0.0), add_error).alias("trend_error"),
+            sum_of(F.col("actuals"), trend_error).alias("trend_error"),
         )
     )
 
@@ -101,15 +101,23 @@ def best_config(results: DataFrame) -> dict:
 
 
 def _series_as_tail(
-    panel: DataFrame, cutoff: date, scored_weeks: Sequence[date], leak_free: bool
+    histories: DataFrame, cutoff: date, scored_weeks: Sequence[date], leak_free: bool
 ) -> DataFrame:
-    known, scored = F.col("week") <= cutoff, F.col("week").isin(list(scored_weeks))
-    tail_yhat = positive_or_zero(latest_value("ma4", cutoff)) if leak_free else F.col("ma4")
-    return histories(
-        panel.withColumn("ma4", rolling_mean(4)).withColumn("yhat", tail_yhat),
+    """Each series' rows ``known`` at the cutoff, its scored rows, and the tail's error on them."""
+    whole, known, actuals = F.col("history"), F.col("known"), F.col("actuals")
+    numbered = F.transform(whole, lambda row, index: row.withField("number", index + 1))
+    scored = F.filter(numbered, lambda row: row["week"].isin(list(scored_weeks)))
+
+    def tail_error(row: Column) -> Column:
+        if leak_free:
+            return F.abs(row["qty"] - positive_or_zero(recent_mean(known, 4)))
+        return F.abs(row["qty"] - recent_mean(whole, 4, end=row["number"]))
+
+    return histories.withColumns({"known": until(whole, cutoff), "actuals": scored}).select(
+        *KEY,
         known,
-        volume=volume(known),
-        actuals=collect_history(scored),
-        abs_qty=F.sum(F.when(scored, F.abs("qty"))),
-        tail_error=fallback(F.sum(F.when(scored, F.abs(F.col("qty") - F.col("yhat"))))),
+        actuals,
+        F.when(F.size(known) > 0, sum_of(known, lambda row: row["qty"])).alias("volume"),
+        sum_of(actuals, lambda row: F.abs(row["qty"])).alias("abs_qty"),
+        sum_of(actuals, tail_error).alias("tail_error"),
     )

@@ -104,7 +104,8 @@ def rolling_origin_backtest(
     """Score the baselines per step ahead, from cutoffs one horizon apart through the year."""
     last_cutoff, _ = backtest_window(year, steps)
     cutoffs = [last_cutoff - back * steps * WEEK for back in range(origins)]
-    scored = backtests.rolling_origin_predictions(inputs.panel(spark, data_dir, year), cutoffs, steps)
+    panel = inputs.panel(spark, data_dir, year)
+    scored = backtests.rolling_origin_predictions(panel, cutoffs, steps)
     return metrics.wmape(scored, ["model", "cutoff", "step"]).drop("abs_error", "abs_qty")
 
 
@@ -118,9 +119,12 @@ def backtest_with_silent_weeks(
     return metrics.score_table(scored, labels)
 
 
-def _fixed_origin(spark: SparkSession, data_dir: str, year: int, windows: Sequence[int]) -> DataFrame:
+def _fixed_origin(
+    spark: SparkSession, data_dir: str, year: int, windows: Sequence[int]
+) -> DataFrame:
     period = iso_weeks(year, *backtests.fixed_origin_weeks(windows))
-    return backtests.fixed_origin_predictions(inputs.sale_lines(spark, data_dir, period), year, windows)
+    lines = inputs.sale_lines(spark, data_dir, period)
+    return backtests.fixed_origin_predictions(lines, year, windows)
 
 
 def _fixed_origin_means(
@@ -133,5 +137,5 @@ def _fixed_origin_means(
 def _store_backtest(predictions: DataFrame, out: str, name: str) -> tuple[DataFrame, DataFrame]:
     rows = predictions.select("week", *KEY, "qty", "yhat", "model", "split")
     stored = write_parquet(rows, table_path(out, f"{name}_predictions"))
-    scores = metrics.score_table(stored, {"model": backtests.ROW_BASELINES, "split": HOLDOUT_SPLITS})
-    return stored, write_csv(scores, f"{out}/{name}_scores.csv")
+    labels = {"model": backtests.ROW_BASELINES, "split": HOLDOUT_SPLITS}
+    return stored, write_csv(metrics.score_table(stored, labels), f"{out}/{name}_scores.csv")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.dates import horizon_step, within
 from demandcast.layouts import INDEXED_HEADER
-from demandcast.models.trend import TrendKind, TrendModel
+from demandcast.models.trend import MIN_OBSERVATIONS, PRIOR_SCALE, TrendKind, TrendModel
 from demandcast.operators.cleaning import clean_transactions
 from demandcast.operators.ensemble import ensemble_forecast
 from demandcast.operators.rollup import rollup_weekly
 from demandcast.operators.splits import label_holdout
 from demandcast.operators.submission import indexed_layout
 from demandcast.plans.exports import report_checks, write_submission
-from demandcast.plans.inputs import CLEAN_TRANSACTIONS, PRIOR_SCALE, STEPS, TOP_N, YEAR
+from demandcast.plans.inputs import CLEAN_TRANSACTIONS, STEPS, TOP_N, YEAR
 from demandcast.plans.trends import store_trend_backtest
 from demandcast.sources.progress import Progress
 from demandcast.sources.readers import TRANSACTIONS, scan_by_signature, table_path
@@ -32,8 +32,9 @@ def raw_to_submission(
     year: int = YEAR,
     steps: int = STEPS,
     top_n: int = TOP_N,
-    prior_scale: float = PRIOR_SCALE,
     trend: TrendKind = "changepoint",
+    prior_scale: float = PRIOR_SCALE,
+    min_obs: int = MIN_OBSERVATIONS,
 ) -> DataFrame:
     """Clean, roll up, forecast, export and check, from a raw folder to the January submission.
 
@@ -43,7 +44,7 @@ def raw_to_submission(
     """
     out = output_folder(spark, out_dir)
     cutoff, horizon = forecast_window(year, steps)
-    model = TrendModel(trend, prior_scale)
+    model = TrendModel(trend, prior_scale, min_obs)
     (source,) = scan_by_signature(spark, data_dir, TRANSACTIONS)
     source_path = table_path(data_dir, source.name)
     progress = Progress(spark, out)

@@ -93,7 +93,8 @@ def export_smoothed_submission(
     entries = read_table(spark, data_dir, table)
     order = [column for column in entries.columns if column.lower() == "entry_id"]
     forecast = submission.normalise_forecast(entries, layouts.QUANTITY_COLUMNS, order)
-    rows = submission.submission_indexed(submission.smooth_forecast(forecast, order), horizon, order)
+    smoothed = submission.smooth_forecast(forecast, order)
+    rows = submission.submission_indexed(smoothed, horizon, keep=order)
     return write_submission(rows, f"{output_folder(spark, out_dir)}/smoothed_submission")
 
 

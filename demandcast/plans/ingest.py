@@ -13,7 +13,9 @@ from demandcast.sources.sinks import preview, write_parquet, write_report
 from demandcast.sources.storage import output_folder
 
 
-def ingest_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the transactions in a raw folder by their columns and write their readable lines."""
     (source,) = scan_by_signature(spark, data_dir, readers.TRANSACTIONS)
     return _store(cleaning.clean_transactions(source.rows), out_dir, inputs.CLEAN_TRANSACTIONS)

@@ -18,11 +18,10 @@ from demandcast.sources.readers import read_table, table_path
 from demandcast.sources.storage import exists
 from demandcast.weeks import ALL_TIME, Period, calendar_year
 
-# The year of sales to learn from, the weeks to forecast, and the trend model's settings.
+# The year of sales to learn from, the weeks to forecast, and how many series get a trend.
 YEAR = 2022
 STEPS = 4
 TOP_N = 200
-PRIOR_SCALE = 0.5
 
 CLEAN_TRANSACTIONS, CLEAN_STORES, CLEAN_PRODUCTS = "transactions", "stores", "products"
 
@@ -34,7 +33,8 @@ def sale_lines(
     if not keep and _holds_only_clean(spark, data_dir, CLEAN_TRANSACTIONS):
         lines = read_table(spark, data_dir, CLEAN_TRANSACTIONS).select(*cleaning.LINE)
         return lines.where(within(F.col("day"), period))
-    return cleaning.clean_transactions(read_table(spark, data_dir, "raw_transactions"), period, keep)
+    raw = read_table(spark, data_dir, "raw_transactions")
+    return cleaning.clean_transactions(raw, period, keep)
 
 
 def stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_categories(rows: DataFrame, data_dir: str) -> DataFrame:
     """Add ``store_category`` and ``category``; null for ids that are not registered."""
     spark = rows.sparkSession
-    store_categories = stores(spark, data_dir).select("store_id", "store_category")
-    return attach(attach(rows, store_categories, "store_id"), products(spark, data_dir), "product_id")
+    rows = attach(rows, stores(spark, data_dir).select("store_id", "store_category"), "store_id")
+    return attach(rows, products(spark, data_dir), "product_id")
 
 
 def observed_lines(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:

@@ -44,7 +44,7 @@ def global_demand_model(
     year: int = YEAR,
     steps: int = STEPS,
 ) -> DataFrame:
-    """Train one demand model for all series and score it on the holdout beside the four-row mean."""
+    """Train one demand model for all series, and score it and the four-row mean on the holdout."""
     out = output_folder(spark, out_dir)
     cutoff, _ = backtest_window(year, steps)
     features = demand.demand_features(

@@ -8,17 +8,18 @@ from demandcast.plans import inputs
 from demandcast.plans.inputs import YEAR
 from demandcast.sources.readers import table_path
 from demandcast.sources.sinks import write_parquet, write_report
-from demandcast.sources.storage import checkpoint, output_folder
+from demandcast.sources.storage import output_folder
 from demandcast.weeks import calendar_year, iso_weeks, last_monday
 
 
 def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write net units per day, store and product, and report how far that shrinks the lines."""
     out = output_folder(spark, out_dir)
-    daily = checkpoint(rollup.rollup_daily(inputs.sale_lines(spark, data_dir)))
-    stored = write_parquet(daily.drop("n_lines"), table_path(out, "daily"))
-    write_report(spark, f"{out}/daily_report.json", profiling.rollup_summary(daily).first().asDict())
-    return stored
+    daily = rollup.rollup_daily(inputs.sale_lines(spark, data_dir))
+    stored = write_parquet(daily, table_path(out, "daily"))
+    summary = profiling.rollup_summary(stored).first()
+    write_report(spark, f"{out}/daily_report.json", summary.asDict())
+    return stored.drop("n_lines")
 
 
 def build_long_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,6 +63,6 @@ def lag_rolling_features(spark: SparkSession, data_dir: str, *, year: int = YEAR
 
 
 def gap_filled_panel(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Fill each series' silent weeks with zeros, so that its moving average follows the calendar."""
+    """Fill each series' silent weeks with zeros, so that its mean follows the calendar."""
     filled = rollup.fill_gaps(inputs.panel(spark, data_dir, year), last_monday(year))
     return filled.withColumn("ma4", features.rolling_mean(4))

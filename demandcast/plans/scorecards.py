@@ -33,8 +33,9 @@ def submission_leaderboard(
 ) -> DataFrame:
     """Rank all delivered files by WMAPE against the sales that followed."""
     _, horizon = forecast_window(year, steps)
-    forecasts = scoring.delivered_forecasts(read_table(spark, data_dir, "submission_lines"), horizon)
-    return scoring.leaderboard(forecasts, inputs.weekly_sums(spark, data_dir, days_of(horizon)))
+    lines = read_table(spark, data_dir, "submission_lines")
+    actuals = inputs.weekly_sums(spark, data_dir, days_of(horizon))
+    return scoring.leaderboard(scoring.delivered_forecasts(lines, horizon), actuals)
 
 
 def forecast_coverage(

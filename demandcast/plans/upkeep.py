@@ -3,9 +3,10 @@
 Run again with the same ``out_dir``, each continues where it stopped and changes nothing twice.
 """
 
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import to_units
@@ -30,7 +31,8 @@ def incremental_daily_merge(
     """Merge the sale lines into the daily table load by load, however old their days are.
 
     All that was loaded before the month of ``monthly_from`` is the first load, and each month of
-    ``loaded_at`` from then on is another. A load is applied once, so it has to be complete by then.
+    ``loaded_at`` from then on is another. Only rows loaded after the last applied load are
+    taken, so a month that was still running is continued by the next run.
     """
     table = StoredTable(
         spark,
@@ -40,9 +42,10 @@ def incremental_daily_merge(
         keys=["day", *KEY],
         partition=by_month("day"),
     )
-    for name, raw in _loads(read_table(spark, data_dir, "raw_transactions"), monthly_from).items():
+    raw = read_table(spark, data_dir, "raw_transactions")
+    for name, load in _new_loads(raw, monthly_from, table.applied_loads()):
         subtotals = (
-            clean_transactions(raw, keep=["loaded_at"])
+            clean_transactions(load, keep=["loaded_at"])
             .groupBy("day", *KEY)
             .agg(
                 F.sum("qty").alias("qty"),
@@ -111,12 +114,21 @@ def merge_planner_overrides(
     return table.read()
 
 
-def _loads(raw: DataFrame, monthly_from: date) -> dict[str, DataFrame]:
-    """The raw rows of each load, by name and in order. Ranges of ``loaded_at`` reach the scan."""
-    loaded_at, first_month = F.col("loaded_at"), monthly_from.replace(day=1)
-    months = raw.where(loaded_at >= first_month).select(F.trunc(loaded_at, "month")).distinct()
-    loads = {f"before-{first_month:%Y-%m}": raw.where(loaded_at < first_month)}
-    for (month,) in sorted(months.collect()):
-        in_month = (loaded_at >= month) & (loaded_at < F.add_months(F.lit(month), 1))
-        loads[f"{month:%Y-%m}"] = raw.where(in_month)
-    return loads
+def _new_loads(
+    raw: DataFrame, monthly_from: date, applied: Sequence[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and raw rows of each load still to apply, in order.
+
+    A load is named by its latest ``loaded_at``, in a form that can be a file name.
+    """
+    loaded_at = F.col("loaded_at")
+
+    def end_of(load: str) -> Column:
+        return F.lit(load.replace("_", ":")).cast("timestamp_ntz")
+
+    remaining = raw.where(loaded_at > end_of(max(applied))) if applied else raw
+    month = F.when(loaded_at >= monthly_from.replace(day=1), F.trunc(loaded_at, "month"))
+    name = F.translate(F.max(loaded_at).cast("string"), " :", "T_").alias("name")
+    for (load,) in sorted(remaining.groupBy(month).agg(name).select("name").collect()):
+        yield load, remaining.where(loaded_at <= end_of(load))
+        remaining = raw.where(loaded_at > end_of(load))

@@ -7,12 +7,15 @@ def create_session(app_name: str) -> SparkSession:
     """A session that leaves master, memory and partition counts to ``spark-submit``.
 
     Adaptive execution is what sizes partitions and splits skewed ones, so it is switched on even
-    where a cluster's defaults differ.
+    where a cluster's defaults differ. Tracking the Python line of every column expression is
+    switched off, because it takes longer than building the plans.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.sources.storage import cached, exists, read_text, write_text
+from demandcast.sources.storage import cached, exists, list_names, read_text, write_text
 
 PARTITION = "part"
 
@@ -51,9 +51,10 @@ class StoredTable:
             return self.spark.createDataFrame([], self.schema)
         return self._read_files(self.path).drop(PARTITION)
 
-    def has_applied(self, load: str) -> bool:
-        """Whether the load of this name is already in the table."""
-        return exists(self.spark, self._journal(f"applied/{load}"))
+    def applied_loads(self) -> list[str]:
+        """The sorted names of the loads that are in the table."""
+        self._publish_staged()
+        return list_names(self.spark, self._journal("applied"))
 
     def upsert(self, changes: DataFrame, load: str | None = None) -> None:
         """Insert rows with new keys and replace those with known keys."""
@@ -79,7 +80,7 @@ class StoredTable:
         ``changes`` has the table's columns and one row per key.
         """
         self._publish_staged()
-        if self.has_applied(load):
+        if self._has_applied(load):
             return
         if self._is_new():
             self._create(changes, load)
@@ -105,7 +106,7 @@ class StoredTable:
     def _publish_staged(self) -> None:
         noted = read_text(self.spark, self._journal("staged_load")) or ""
         load, fully_written, _ = noted.partition("\n")
-        if fully_written and not self.has_applied(load):
+        if fully_written and not self._has_applied(load):
             self._publish(self._read_files(self._journal("staged")), load, "dynamic")
 
     def _publish(self, rows: DataFrame, load: str, overwrite_mode: str) -> None:
@@ -121,6 +122,9 @@ class StoredTable:
     def _read_files(self, path: str) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {PARTITION} string").parquet(path)
 
+    def _has_applied(self, load: str) -> bool:
+        return exists(self.spark, self._journal(f"applied/{load}"))
+
     def _is_new(self) -> bool:
         return not exists(self.spark, self._journal("applied"))
 

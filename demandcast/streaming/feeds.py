@@ -10,6 +10,9 @@ from demandcast.layouts import FEED_SCHEMAS
 from demandcast.sources.readers import table_path
 from demandcast.sources.storage import is_file
 
+# By default, a file that is moved in with a date a week older than the newest is silently skipped.
+MAX_FILE_AGE = "36500d"
+
 HandleBatch = Callable[[DataFrame, str], None]
 
 
@@ -30,6 +33,7 @@ class Feed:
     def rows(self) -> DataFrame:
         """The stream, with its declared schema."""
         reader = self.spark.readStream.schema(FEED_SCHEMAS[self.name])
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         path = table_path(self.data_dir, self.name)

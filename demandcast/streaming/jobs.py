@@ -16,7 +16,7 @@ from demandcast.operators.scoring import plan_accuracy
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.readers import read_table, table_path
 from demandcast.sources.sinks import write_parquet
-from demandcast.sources.storage import cached, output_folder
+from demandcast.sources.storage import output_folder
 from demandcast.sources.stored_table import BUCKETS, StoredTable, by_bucket, by_month
 from demandcast.streaming import moving_average
 from demandcast.streaming.feeds import Feed
@@ -65,10 +65,10 @@ def stream_daily_rollup(
     too_late = F.datediff(F.col("loaded_at").cast("date"), "day") > open_days
 
     def handle(raw: DataFrame, load: str) -> None:
-        with cached(cleaning.clean_transactions(raw, keep=["loaded_at"])) as lines:
-            write_parquet(lines.where(too_late), f"{table_path(out, 'late_lines')}/load={load}")
-            totals = rollup.rollup_daily(lines.where(~too_late))
-            table.accumulate(totals, load, qty=F.sum, n_lines=F.sum)
+        lines = cleaning.clean_transactions(raw, keep=["loaded_at"])
+        write_parquet(lines.where(too_late), f"{table_path(out, 'late_lines')}/load={load}")
+        totals = rollup.rollup_daily(lines.where(~too_late))
+        table.accumulate(totals, load, qty=F.sum, n_lines=F.sum)
 
     feed = Feed(spark, data_dir, "raw_transactions", files_per_batch, poll_seconds)
     feed.each_batch(handle, table.path)

@@ -7,7 +7,7 @@ ever added, so one that has dropped out of the latest four can never come back i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.history import from_end, recent_mean
+from demandcast.functions.history import last_week, recent_mean
 from demandcast.functions.numbers import to_units
 from demandcast.layouts import KEY
 from demandcast.operators.series import histories, volume
@@ -26,7 +26,7 @@ def from_weekly_sums(sums: DataFrame) -> DataFrame:
     n_weeks = F.least(F.size(history), F.lit(WEEKS))
     return histories(sums).select(
         *KEY,
-        from_end(history, 1)["week"].alias("last_week"),
+        last_week(history).alias("last_week"),
         n_weeks.alias("n_weeks"),
         recent_mean(history, WEEKS).alias("ma4"),
         to_units(recent_mean(history, WEEKS)).alias("units"),
