@@ -35,8 +35,7 @@ TEXT = StringType()
 
 def trim(text: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    unpadded = _ends_between(text, "!", "~")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_ends_between(text, "!", "~"), text).otherwise(_strip(text))
 
 
 def clean_id(value: Column) -> Column:
@@ -55,12 +54,12 @@ def parse_day(value: Column, data_type: DataType = TEXT, padded: bool = True) ->
     text = value.cast("string")
     plain = (
         (F.octet_length(text) == len("yyyy-MM-dd"))
-        & _ends_between(text, "0", "9")
-        & (text >= "1")
+        & text.between("1000", "9999")
         & (_byte(text, 5) == b"-")
         & (_byte(text, 8) == b"-")
+        & _byte(text, -1).between(b"0", b"9")
     )
-    general = trim(text) if padded else text
+    general = _strip(text) if padded else text
     opening = F.when(plain, text).when(general.rlike(LEADING_DATE), F.substring(general, 1, 10))
     return opening.try_cast("date")
 
@@ -83,7 +82,7 @@ def parse_quantity(value: Column, data_type: DataType = TEXT) -> Column:
     text = value.cast("string")
     # Four characters are too few for a hexadecimal number, and for one that overflows.
     plain = (F.octet_length(text) <= 4) & _ends_between(text, "0", "9")
-    general = trim(text)
+    general = _strip(text)
     return F.when(plain, text.try_cast("double")).when(
         general.rlike(DECIMAL_NUMBER), finite(general.try_cast("double"))
     )
@@ -100,6 +99,10 @@ def split_series_id(series_id: Column) -> tuple[Column, Column]:
     return store.alias("store_id"), product.alias("product_id")
 
 
+def _strip(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def _byte(text: Column, position: int) -> Column:
     return F.substring(text.cast("binary"), position, 1)
 

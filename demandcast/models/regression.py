@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Regression = GeneralizedLinearRegressionModel
-
-# Just enough to keep the equations solvable when features are constant or repeat each other.
+# Just enough to keep the fit determined when features are constant or repeat each other.
 RIDGE = 1e-6
 
 
-def fit_regression(examples: DataFrame, features: Sequence[str], family: str) -> Regression:
+def fit_regression(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Model:
     """Regress ``label`` on the features, with ``weight`` as the number of equal examples.
 
     Two neutral examples, labelled 0 and 1, are added, so that a model can be fitted even where the
@@ -24,21 +22,20 @@ def fit_regression(examples: DataFrame, features: Sequence[str], family: str) ->
         F.lit(1).alias("weight"),
         *(F.lit(0.0).alias(name) for name in features),
     )
-    training = examples.select(*neutral.columns).union(neutral)
-    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE)
-    return estimator.fit(_with_vector(training, features))
+    training = _with_vector(examples.select(*neutral.columns).union(neutral), features)
+    return estimator.setWeightCol("weight").setRegParam(RIDGE).fit(training)
 
 
-def predict(model: Regression, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the model's ``prediction`` to rows that have its features."""
-    return model.transform(_with_vector(rows, features)).drop("features")
+def predict(model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the model's output columns to rows that have its features."""
+    return model.transform(_with_vector(rows, features))
 
 
-def save_and_load(model: Regression, path: str) -> Regression:
+def save_and_load(model: Model, path: str) -> Model:
     """Store a model and read it back, so that what predicts is what was stored."""
     model.write().overwrite().save(path)
-    return Regression.load(path)
+    return type(model).load(path)
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    return rows.withColumn("features", array_to_vector(F.array(*features)))

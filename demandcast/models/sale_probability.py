@@ -7,12 +7,15 @@ window.
 
 from datetime import date
 
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import shift_weeks, weeks_between
 from demandcast.layouts import KEY
-from demandcast.models.regression import Regression, fit_regression, predict
+from demandcast.models.regression import fit_regression, predict
 from demandcast.operators.columns import expand_steps
 from demandcast.sources.storage import checkpoint
 from demandcast.weeks import WEEK
@@ -40,7 +43,7 @@ def sale_calendars(panel: DataFrame, cutoff: date, steps: int) -> DataFrame:
     )
 
 
-def fit_sale_model(calendars: DataFrame, steps: int) -> Regression:
+def fit_sale_model(calendars: DataFrame, steps: int) -> Model:
     """A logistic regression on earlier origins, whose horizons end by the cutoff.
 
     Examples with equal counts are merged into one weighted example. The calendar bounds how many
@@ -51,17 +54,17 @@ def fit_sale_model(calendars: DataFrame, steps: int) -> Regression:
     kinds = examples.groupBy(*COUNTS, F.col("sold").cast("double").alias("label")).agg(
         F.count("*").alias("weight")
     )
-    return fit_regression(checkpoint(_with_features(kinds)), FEATURES, "binomial")
+    return fit_regression(LogisticRegression(tol=1e-4), checkpoint(_with_features(kinds)), FEATURES)
 
 
-def predict_sales(model: Regression, calendars: DataFrame, cutoff: date, steps: int) -> DataFrame:
+def predict_sales(model: Model, calendars: DataFrame, cutoff: date, steps: int) -> DataFrame:
     """The ``probability`` of a sale in each week after the cutoff, and whether it ``sold``."""
     examples = _with_features(_examples(calendars.withColumn("origin", F.lit(steps)), steps))
     return predict(model, examples, FEATURES).select(
         *KEY,
         shift_weeks(F.lit(cutoff), F.col("step")).alias("week"),
         "sold",
-        F.col("prediction").alias("probability"),
+        vector_to_array(F.col("probability"))[1].alias("probability"),
     )
 
 

@@ -1,7 +1,7 @@
-"""Judging forecasts that others made: outside models, delivered files and the planners' plan.
+"""Scoring finished forecasts against the sales that followed.
 
-Actuals drive every score. A sale that was not forecast counts in full as error, while a forecast
-for a series and week without sales is not charged.
+A sale that was not forecast always counts in full as error. A forecast for a series and week
+without sales is charged only by :func:`forecast_outcome`.
 """
 
 from collections.abc import Sequence
@@ -119,6 +119,23 @@ def plan_accuracy(actuals: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def forecast_outcome(forecast: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Per week and ``method``, the units sold, forecast and forecast in vain, and the WMAPE."""
+    qty, yhat = fallback(F.col("qty")), fallback(F.col("yhat"))
+    return (
+        forecast.select(*SERIES_WEEK, "method", F.col("qty").alias("yhat"))
+        .join(actuals, SERIES_WEEK, "full")
+        .groupBy("week", F.coalesce("method", F.lit("none")).alias("method"))
+        .agg(
+            F.count("*").alias("n_series"),
+            F.sum(qty).alias("qty"),
+            F.sum(yhat).alias("yhat"),
+            fallback(F.sum(F.when(F.col("qty").isNull(), yhat))).alias("yhat_without_sales"),
+            error_ratio(F.sum(F.abs(qty - yhat)), F.sum(F.abs(qty))).alias("wmape"),
+        )
+    )
+
+
 def _match(forecasts: DataFrame, actuals: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         forecasts.join(actuals, SERIES_WEEK, "left")

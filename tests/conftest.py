@@ -82,6 +82,11 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
@@ -96,3 +101,9 @@ def empty_dir(tmp_path_factory):
     for name, table in odd_tables.build().items():
         odd_tables.write_parts(table.slice(0, 0), folder / f"{name}.parquet", parts=[0])
     return str(folder)
+
+
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def data_dir(request):
+    """Runs a test on the sample tables and on the odd ones, unless it names other folders."""
+    return request.getfixturevalue(request.param)

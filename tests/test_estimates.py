@@ -4,7 +4,6 @@ import math
 from datetime import date
 
 import numpy as np
-import pytest
 
 from demandcast.operators.sketches import reach_in
 from demandcast.plans import backtests, profiles
@@ -15,11 +14,6 @@ from tests.compare import run_sql
 LINES = f"WITH lines AS ({statement('sale_lines')})"
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_estimates(result, exact, keys):
     estimated = result.toPandas().set_index(keys).sort_index()
     exact = exact.to_pandas().set_index(keys).sort_index()

@@ -5,10 +5,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
-from demandcast.models import lag_regression, peers
-from demandcast.models.regression import Regression
+from demandcast.models import demand, lag_regression, peers
 from demandcast.plans import learning
 from demandcast.statements import statement
 from demandcast.weeks import backtest_window, weeks_until
@@ -19,11 +19,6 @@ KEY = ["store_id", "product_id"]
 CUTOFF, DECEMBER = backtest_window(2022)
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def table(name, data_dir):
     return run_sql(statement(name), data_dir).to_pandas()
 
@@ -68,9 +63,11 @@ def test_the_demand_model_beats_the_moving_average(spark, data_dir, tmp_path):
     _, scores = read_csv(tmp_path / "demand_model_scores.csv")
     saved = {model: float(wmape) for model, _, wmape in scores}
     assert saved == pytest.approx({"global": errors.yhat, "baseline": errors.baseline})
-    assert Regression.load(str(tmp_path / "demand_model")).numFeatures
+    saved_model = GeneralizedLinearRegressionModel.load(str(tmp_path / "demand_model"))
+    assert saved_model.numFeatures == len(demand.FEATURES)
 
 
+@pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir", "large_dir"], indirect=True)
 def test_sale_probabilities_beat_the_best_constant(spark, data_dir):
     rows = learning.sale_probability_model(spark, data_dir).toPandas()
     panel = table("weekly_panel", data_dir)

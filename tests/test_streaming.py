@@ -48,8 +48,7 @@ def test_a_resumed_stream_counts_every_row_once(spark, odd_dir, tmp_path, name):
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "empty_dir"])
+@pytest.mark.parametrize("data_dir", ["medium_dir", "empty_dir"], indirect=True)
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_of_one_file_equals_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_a_stream_of_one_file_equals_its_statement(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement(name), data_dir))

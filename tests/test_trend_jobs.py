@@ -23,11 +23,6 @@ PANEL = "week date, store_id string, product_id string, qty double"
 TOP_N = 60
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def load_series(data_dir, sql=statement("weekly_panel")):
     """Each series' quantities by week, in order."""
     series = defaultdict(dict)
@@ -103,6 +98,26 @@ def test_backtest_top_series(spark, data_dir, tmp_path):
     assert float(score) == pytest.approx(wmape)
 
 
+def test_models_are_compared_on_the_same_rows(spark, data_dir):
+    series = load_series(data_dir)
+    cutoff = week_before_last(series, 4)
+    errors, sold = defaultdict(float), []
+    for key, trend in top_trends(series, week_before_last(series, 8), cutoff).items():
+        known = until(series[key], cutoff)
+        history = [*known.values()]
+        line = np.polynomial.Polynomial.fit([week.toordinal() for week in known], history, 1)
+        means = {"lastweek": history[-1]} | {f"ma{n}": np.mean(history[-n:]) for n in (4, 8)}
+        for week in series[key].keys() - known.keys():
+            sold.append(series[key][week])
+            forecasts = {"trend": trend(week), "straight_line": line(week.toordinal()), **means}
+            for model, yhat in forecasts.items():
+                errors[model] += abs(sold[-1] - max(yhat, 0))
+    assert_rows(
+        trends.compare_top_series_models(spark, data_dir, top_n=TOP_N),
+        [(model, len(sold), error / np.abs(sold).sum()) for model, error in errors.items()],
+    )
+
+
 def test_forecast_top_series(spark, data_dir):
     series = load_series(data_dir)
     fitted = top_trends(series, week_before_last(series, 8), YEAR_END, prior_scale=2)
@@ -123,6 +138,22 @@ def test_ensemble_forecast(spark, data_dir, tmp_path):
     assert [tuple(row.values()) for row in stored] == expected
 
 
+def test_the_january_score_charges_for_missed_and_for_needless_units(spark, data_dir):
+    sales = load_series(data_dir, statement("weekly_sums"))
+    forecasts = {(week, *key): ("none", 0) for key in sales for week in sales[key].keys() & JANUARY}
+    for *cell, method, _, units in ensemble_rows(load_series(data_dir)):
+        forecasts[*cell] = method, units
+    groups = defaultdict(list)
+    for (week, *key), (method, yhat) in forecasts.items():
+        groups[week, method].append((sales[*key].get(week, 0), yhat, week not in sales[*key]))
+    expected = []
+    for group, cells in groups.items():
+        qty, yhat, silent = np.array(cells, float).T
+        wmape = np.abs(qty - yhat).sum() / np.abs(qty).sum() if qty.any() else None
+        expected.append((*group, len(cells), qty.sum(), yhat.sum(), yhat @ silent, wmape))
+    assert_rows(trends.score_january_forecast(spark, data_dir, top_n=TOP_N), expected)
+
+
 def test_raw_to_submission(spark, data_dir, tmp_path):
     panel = (
         f"SELECT week, store_id, product_id, sum(qty) AS qty FROM ({statement('sale_lines')}) "
