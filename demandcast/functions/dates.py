@@ -42,6 +42,11 @@ def shift_weeks(day: Column, weeks: Column | int) -> Column:
     return F.date_add(day, weeks * 7)
 
 
+def closes_iso_year(day: Column, weeks: int) -> Column:
+    """Whether a day lies in the last ``weeks`` weeks of its ISO year, be it of 52 weeks or 53."""
+    return iso_year(shift_weeks(day, weeks)) > iso_year(day)
+
+
 def weeks_between(earlier: Column, later: Column) -> Column:
     """Elapsed calendar time in weeks, as a double."""
     return F.datediff(later, earlier) / 7

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from demandcast.functions.dates import within
 from demandcast.functions.numbers import finite
 from demandcast.layouts import ID_SEPARATOR
 from demandcast.weeks import DAY, Period
@@ -31,6 +32,7 @@ LEADING_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 TEXT = StringType()
+TEMPORAL_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
 def trim(text: Column) -> Column:
@@ -49,7 +51,7 @@ def parse_day(value: Column, data_type: DataType = TEXT, padded: bool = True) ->
     Whatever follows is ignored, so a time or zone never moves the day. The text is trimmed first
     if it may be ``padded``. A value whose ``data_type`` is a date or timestamp is cut to its day.
     """
-    if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
+    if isinstance(data_type, TEMPORAL_TYPES):
         return value.cast("date")
     text = value.cast("string")
     plain = (
@@ -64,12 +66,14 @@ def parse_day(value: Column, data_type: DataType = TEXT, padded: bool = True) ->
     return opening.try_cast("date")
 
 
-def may_fall_in(text: Column, period: Period) -> Column:
-    """A cheap test on unparsed dates that no day of the period fails.
+def may_fall_in(value: Column, period: Period, data_type: DataType = TEXT) -> Column:
+    """A cheap test on unparsed dates that can run in the scan, and that no day of the period fails.
 
-    ISO dates sort as text, so the test can run in the scan. Text that does not open with a digit
-    may be a padded date and is let through.
+    ISO dates sort as text. Text that does not open with a digit may be padded and is let through.
     """
+    if isinstance(data_type, TEMPORAL_TYPES):
+        return within(value.cast("date"), period)
+    text = value.cast("string")
     first = period.first.isoformat() if period.first else "0"
     beyond = (period.last + DAY).isoformat() if period.last else ":"
     return ((text >= first) & (text < beyond)) | (text < "0") | (text >= ":")

@@ -9,7 +9,6 @@ from demandcast import layouts
 from demandcast.functions.dates import within
 from demandcast.functions.numbers import fallback
 from demandcast.functions.parsing import (
-    TEXT,
     clean_id,
     may_fall_in,
     parse_day,
@@ -43,8 +42,8 @@ def clean_transactions(
     ``columns`` maps the four fields to the names that a source uses.
     """
     picked = raw.select(*pick_columns(raw, columns), *keep).dropna(subset=KEY)
-    if period != ALL_TIME and picked.schema["day"].dataType == TEXT:
-        picked = picked.where(may_fall_in(F.col("day"), period))
+    if period != ALL_TIME:
+        picked = picked.where(may_fall_in(F.col("day"), period, picked.schema["day"].dataType))
     return (
         picked.select(*KEY, _day_and_quantity(picked), *keep)
         .where(within(F.col("day"), period) & F.col("qty").isNotNull())

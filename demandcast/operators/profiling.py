@@ -10,6 +10,8 @@ from demandcast.functions.numbers import fallback
 from demandcast.layouts import KEY
 from demandcast.operators.columns import stack
 from demandcast.operators.series import volume
+from demandcast.operators.splits import label_holdout
+from demandcast.sources.storage import checkpoint
 
 # A line is late if it is not there by the Monday after its week, when forecasts are made.
 ON_TIME_DAYS = 7
@@ -79,11 +81,12 @@ def panel_profile(panel: DataFrame) -> DataFrame:
     return profile.where(F.col("n_rows") > 0)
 
 
-def split_profile(labelled: DataFrame) -> DataFrame:
-    """Rows and weeks in each split."""
-    return labelled.groupBy("split").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("week").alias("n_weeks"),
+def split_profile(panel: DataFrame, year: int) -> DataFrame:
+    """Rows and weeks in each holdout split. Only the weeks' sizes are labelled, not the rows."""
+    weeks = label_holdout(checkpoint(panel.groupBy("week").count()), year)
+    return weeks.groupBy("split").agg(
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_weeks"),
         F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
     )

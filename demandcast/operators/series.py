@@ -8,6 +8,9 @@ from demandcast.layouts import KEY
 from demandcast.operators.ranking import running_totals
 from demandcast.sources.storage import checkpoint
 
+# Up to this many top series are ranked, and then fitted, by a single task.
+SHORT_LIST = 5_000
+
 # Shares of the total volume that the classes A, and A and B together, are to cover.
 A_SHARE, B_SHARE = 0.80, 0.95
 
@@ -41,11 +44,14 @@ def top_series(series: DataFrame, count: int) -> DataFrame:
     """The ``count`` series with the largest ``volume``, with their ``rank``.
 
     Ties go to the lower ids as text, and series without a volume are not ranked. Every partition
-    keeps only its own best rows, so the one task that ranks them never sees the others.
+    keeps only its own best rows, and one task ranks those. A longer list is ranked across tasks.
     """
-    order = _largest_first()
-    best = series.where(F.col("volume").isNotNull()).orderBy(*order).limit(count)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    ranked, order = series.where(F.col("volume").isNotNull()), _largest_first()
+    if count <= SHORT_LIST:
+        best = ranked.orderBy(*order).limit(count)
+        return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    numbered = running_totals(checkpoint(ranked), [], order, rank=F.lit(1))
+    return numbered.where(F.col("rank") <= count).select(*series.columns, F.col("rank").cast("int"))
 
 
 def abc_classes(volumes: DataFrame) -> DataFrame:

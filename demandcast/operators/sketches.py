@@ -1,9 +1,9 @@
 """Distinct counts from HyperLogLog sketches, which are small and can be merged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import shift_weeks, week_start, within
+from demandcast.functions.dates import week_start, within
 from demandcast.layouts import KEY
 from demandcast.weeks import Period
 
@@ -29,27 +29,28 @@ def weekly_store_sketches(lines: DataFrame) -> DataFrame:
 
 def reach_in(sketches: DataFrame, weeks: Period) -> DataFrame:
     """Lines and estimated stores per product over any range of weeks, from the sketches alone."""
-    return sketches.where(within(F.col("week"), weeks)).groupBy("product_id").agg(*_merged_reach())
+    in_range = sketches.where(within(F.col("week"), weeks))
+    return in_range.groupBy("product_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("n_stores"),
+    )
 
 
 def trailing_reach(sketches: DataFrame, weeks: int) -> DataFrame:
-    """For each week in which a product sold, its reach over the ``weeks`` weeks that end there."""
-    return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1), F.lit(1))))
-        .groupBy("product_id", shift_weeks(F.col("week"), F.col("age")).alias("week"))
-        .agg(*_merged_reach(), F.min("age").alias("newest"))
-        .where(F.col("newest") == 0)
-        .drop("newest")
+    """For each week in which a product sold, its reach over the ``weeks`` weeks that end there.
+
+    A product has one sketch a week, so its window stays small however widely it sells.
+    """
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("week"))
+    trailing = by_day.rangeBetween(-7 * (weeks - 1), Window.currentRow)
+    return sketches.select(
+        "product_id",
+        "week",
+        F.sum("n_lines").over(trailing).alias("n_lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("stores").over(trailing)).alias("n_stores"),
     )
 
 
 def _sketch(*ids: str) -> Column:
     """Ids are hashed first, because a sketch takes one value and would skip empty text."""
     return F.hll_sketch_agg(F.xxhash64(*ids), LOG2_REGISTERS)
-
-
-def _merged_reach() -> list[Column]:
-    return [
-        F.sum("n_lines").alias("n_lines"),
-        F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("n_stores"),
-    ]

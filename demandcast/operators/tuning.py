@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.history import recent_mean, sum_of, until
@@ -89,13 +89,8 @@ def tune_grid(
     )
 
 
-def mark_best(results: DataFrame) -> DataFrame:
-    """Add ``is_best`` to a grid's results. Ties go to fewer series, then to the stiffer trend."""
-    return results.withColumn("is_best", F.row_number().over(Window.orderBy(*BEST_FIRST)) == 1)
-
-
 def best_config(results: DataFrame) -> dict:
-    """The winning row of a grid's results; empty for an empty grid."""
+    """The winning row of a grid, if any. Ties go to fewer series, then to the stiffer trend."""
     best = results.orderBy(*BEST_FIRST).first()
     return best.asDict() if best else {}
 

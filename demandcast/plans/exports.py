@@ -35,7 +35,7 @@ def export_dated_submission(
     """
     out = output_folder(spark, out_dir)
     _, horizon = forecast_window(year, steps)
-    values = (*layouts.QUANTITY_COLUMNS, *layouts.PREDICTION_COLUMNS)
+    values = (*layouts.PREDICTION_COLUMNS, *layouts.QUANTITY_COLUMNS)
     forecast = submission.normalise_forecast(read_table(spark, data_dir, table), values)
     dated = submission.submission_dated(forecast)
     written = write_csv(dated, f"{out}/dated_submission.csv", SUBMISSION_SEPARATOR)
@@ -115,8 +115,9 @@ def report_checks(rows: DataFrame, horizon: Sequence[date], path: str, dated: bo
     """Write the checklist of a submission, and warn if it does not pass."""
     checks = validate_submission(rows, horizon, dated).first().asDict()
     write_report(rows.sparkSession, path, checks)
-    if not checks["passed"]:
-        log.warning("The submission fails its checks; see %s", path)
+    if not checks.pop("passed"):
+        failed = [name for name, result in checks.items() if result is False]
+        log.warning("The submission fails %s; see %s", ", ".join(failed), path)
 
 
 def _folder_name(model: Column) -> Column:

@@ -58,7 +58,7 @@ def split_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: int = YEAR
 ) -> DataFrame:
     """Report the rows and weeks in each holdout split."""
-    profile = profiling.split_profile(inputs.labelled_panel(spark, data_dir, year))
+    profile = profiling.split_profile(inputs.panel(spark, data_dir, year), year)
     return write_json(profile, f"{output_folder(spark, out_dir)}/split_profile.json")
 
 

@@ -17,7 +17,7 @@ from demandcast.plans import inputs
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.readers import read_table, table_path
 from demandcast.sources.storage import output_folder
-from demandcast.sources.stored_table import BUCKETS, StoredTable, by_bucket, by_month
+from demandcast.sources.stored_table import BUCKETS, Grain, StoredTable, by_bucket, by_date
 from demandcast.weeks import DAY, closing_iso_weeks, forecast_window
 
 
@@ -27,6 +27,7 @@ def incremental_daily_merge(
     out_dir: str | None = None,
     *,
     monthly_from: date = date(YEAR, 12, 1),
+    partition_by: Grain = "month",
 ) -> DataFrame:
     """Merge the sale lines into the daily table load by load, however old their days are.
 
@@ -40,7 +41,7 @@ def incremental_daily_merge(
         "day date, store_id string, product_id string, "
         "qty double, n_lines bigint, last_loaded_at timestamp_ntz",
         keys=["day", *KEY],
-        partition=by_month("day"),
+        partition=by_date("day", partition_by),
     )
     raw = read_table(spark, data_dir, "raw_transactions")
     for name, load in _new_loads(raw, monthly_from, table.applied_loads()):

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Keeps the state of streams on disk rather than in the executors' heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def create_session(app_name: str) -> SparkSession:
     """A session that leaves master, memory and partition counts to ``spark-submit``.
@@ -16,6 +19,7 @@ def create_session(app_name: str) -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()

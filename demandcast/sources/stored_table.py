@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,20 @@ PARTITION = "part"
 BUCKETS = 8
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Grain = Literal["day", "week", "month"]
 
 
-def by_month(day: str) -> Column:
-    """Partition by the month of a date column, for tables whose changes are mostly recent."""
-    return F.trunc(day, "month")
+def by_date(column: str, grain: Grain) -> str:
+    """Partition by a date column. A finer grain rewrites less per merge, but makes more files."""
+    return column if grain == "day" else f"trunc({column}, '{grain}')"
 
 
-def by_bucket(keys: Sequence[str], buckets: int) -> Column:
+def by_bucket(keys: Sequence[str], buckets: int) -> str:
     """Partition by a hash of the keys, for tables without a date."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class StoredTable:
     """A plain Parquet table with one row per ``keys``, kept current by one writer at a time.
 
@@ -35,14 +37,15 @@ class StoredTable:
     stopped halfway is finished from there, and a named load that was finished is never applied
     again.
 
-    ``partition`` must depend on the keys alone, so that a row never changes partition.
+    Changes have the table's columns and one row per key. ``partition`` is a SQL expression of the
+    keys alone, so that a row never changes partition.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    partition: Column
+    partition: str
 
     def read(self) -> DataFrame:
         """The current rows, after finishing any merge that was stopped. None before the first."""
@@ -63,7 +66,7 @@ class StoredTable:
             same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
             return stored.join(changed, same_key, "left_anti").unionByName(changed)
 
-        self.merge(changes, replace, load or uuid.uuid4().hex)
+        self._merge(changes, replace, load or uuid.uuid4().hex)
 
     def accumulate(self, changes: DataFrame, load: str, **totals: Callable[[str], Column]) -> None:
         """Add a load's subtotals. ``totals`` gives the aggregate that combines each column."""
@@ -72,21 +75,21 @@ class StoredTable:
             aggregates = [total(name).alias(name) for name, total in totals.items()]
             return stored.unionByName(changed).groupBy(*self.keys).agg(*aggregates)
 
-        self.merge(changes, add, load)
+        self._merge(changes, add, load)
 
-    def merge(self, changes: DataFrame, combine: Combine, load: str) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``, once per ``load``.
-
-        ``changes`` has the table's columns and one row per key.
-        """
+    def _merge(self, changes: DataFrame, combine: Combine, load: str) -> None:
+        """Replace the touched partitions by ``combine(their rows, changes)``, once per load."""
         self._publish_staged()
         if self._has_applied(load):
             return
         if self._is_new():
             self._create(changes, load)
             return
+        made_with = read_text(self.spark, self._journal("partition"))
+        if made_with != self.partition:
+            raise ValueError(f"{self.path} is partitioned by {made_with}, not by {self.partition}")
         with cached(changes):
-            touched = changes.select(self.partition.alias(PARTITION)).distinct()
+            touched = changes.select(F.expr(self.partition).alias(PARTITION)).distinct()
             names = [name for (name,) in touched.select(F.col(PARTITION).cast("string")).collect()]
             if not names:
                 return
@@ -98,9 +101,9 @@ class StoredTable:
 
     def _create(self, rows: DataFrame, load: str) -> None:
         """The first load has nothing to lose, so it needs no staging."""
-        if exists(self.spark, self.path) and not exists(self.spark, self._journal("staged_load")):
+        if exists(self.spark, self.path) and not exists(self.spark, self._journal("partition")):
             raise FileExistsError(f"{self.path} exists, but was not made by merges")
-        write_text(self.spark, self._journal("staged_load"), "")
+        write_text(self.spark, self._journal("partition"), self.partition)
         self._publish(self._laid_out(rows), load, "static")
 
     def _publish_staged(self) -> None:
@@ -116,7 +119,7 @@ class StoredTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives small partitions one file and spreads large ones over many tasks."""
-        named = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
+        named = rows.withColumn(PARTITION, F.expr(self.partition)).hint("rebalance", PARTITION)
         return named.withColumn(PARTITION, F.col(PARTITION).cast("string"))
 
     def _read_files(self, path: str) -> DataFrame:

@@ -1,19 +1,22 @@
-"""Reading a growing table as a stream and running queries on it."""
+"""Reading a growing table as a stream, running queries on it, and logging their batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from demandcast.layouts import FEED_SCHEMAS
+from demandcast.operators.cleaning import dedupe_first
 from demandcast.sources.readers import table_path
-from demandcast.sources.storage import is_file
+from demandcast.sources.storage import exists, is_file
 
 # By default, a file that is moved in with a date a week older than the newest is silently skipped.
 MAX_FILE_AGE = "36500d"
 
-HandleBatch = Callable[[DataFrame, str], None]
+HandleBatch = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -40,16 +43,13 @@ class Feed:
         # A stream's source must be a folder or a pattern, so a lone file is given as a pattern.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(self.spark, path) else path)
 
-    def each_batch(self, handle: HandleBatch, output_path: str) -> None:
-        """Call ``handle(rows, load)`` for every batch.
+    def each_batch(self, stream: DataFrame, handle: HandleBatch, output_path: str) -> None:
+        """Call ``handle(rows, batch_id)`` with the new or changed rows of every batch.
 
-        After a stop the last batch may come again, with the same rows and the same load name, so
-        ``handle`` must change nothing the second time.
+        After a stop the last batch may come again, with the same rows and id, so ``handle`` must
+        change nothing the second time.
         """
-        writer = self.rows().writeStream.foreachBatch(
-            lambda rows, batch_id: handle(rows, f"batch-{batch_id}")
-        )
-        self._run({output_path: writer})
+        self._run({output_path: stream.writeStream.outputMode("update").foreachBatch(handle)})
 
     def append(self, streams: dict[str, DataFrame]) -> None:
         """Append each stream to the Parquet table at its path, exactly once."""
@@ -77,3 +77,22 @@ class Feed:
         finally:
             for query in queries:
                 query.stop()
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A Parquet table with a partition per ``batch``. A batch that comes again replaces its own."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+
+    def latest(self, schema: StructType, keys: Sequence[str]) -> DataFrame:
+        """Each key's row from the last batch that has one."""
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(StructType([*schema]).add("batch", "long")).parquet(self.path)
+        return dedupe_first(rows.withColumn("batch", -F.col("batch")), keys, "batch").drop("batch")

@@ -1,12 +1,12 @@
 """The streaming jobs. Run again with the same ``out_dir``, each resumes where it stopped.
 
-Lines arrive months late and some are dated in the future, so a watermark would lose rows, and
-without one Spark's state would grow for ever. The stored tables are the state instead: each batch
-is summed and merged into the partitions it touches, once. Results do not depend on the order of
-arrival or on where batches begin and end.
+Lines arrive months late and some are dated in the future, so a watermark would lose rows. Where
+the state would then grow with time, the stored table is the state: each batch is summed and merged
+into the partitions it touches, once. Results do not depend on the order of arrival or on where
+batches begin and end.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.layouts import KEY, STORE_ATTRIBUTES
@@ -15,11 +15,10 @@ from demandcast.operators.revisions import latest_plan
 from demandcast.operators.scoring import plan_accuracy
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.readers import read_table, table_path
-from demandcast.sources.sinks import write_parquet
 from demandcast.sources.storage import output_folder
-from demandcast.sources.stored_table import BUCKETS, StoredTable, by_bucket, by_month
-from demandcast.streaming import moving_average
-from demandcast.streaming.feeds import Feed
+from demandcast.sources.stored_table import BUCKETS, Grain, StoredTable, by_bucket, by_date
+from demandcast.streaming.feeds import BatchLog, Feed
+from demandcast.streaming.moving_average import running_forecast
 from demandcast.weeks import calendar_year, days_of, forecast_window
 
 
@@ -47,6 +46,7 @@ def stream_daily_rollup(
     out_dir: str | None = None,
     *,
     open_days: int = 14,
+    partition_by: Grain = "month",
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -60,18 +60,19 @@ def stream_daily_rollup(
         table_path(out, "live_daily"),
         "day date, store_id string, product_id string, qty double, n_lines bigint",
         keys=["day", *KEY],
-        partition=by_month("day"),
+        partition=by_date("day", partition_by),
     )
+    late_lines = BatchLog(spark, table_path(out, "late_lines"))
     too_late = F.datediff(F.col("loaded_at").cast("date"), "day") > open_days
 
-    def handle(raw: DataFrame, load: str) -> None:
-        lines = cleaning.clean_transactions(raw, keep=["loaded_at"])
-        write_parquet(lines.where(too_late), f"{table_path(out, 'late_lines')}/load={load}")
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        late_lines.write(lines.where(too_late), batch_id)
         totals = rollup.rollup_daily(lines.where(~too_late))
-        table.accumulate(totals, load, qty=F.sum, n_lines=F.sum)
+        table.accumulate(totals, str(batch_id), qty=F.sum, n_lines=F.sum)
 
     feed = Feed(spark, data_dir, "raw_transactions", files_per_batch, poll_seconds)
-    feed.each_batch(handle, table.path)
+    stream = cleaning.clean_transactions(feed.rows(), keep=["loaded_at"])
+    feed.each_batch(stream, handle, table.path)
     return table.read()
 
 
@@ -80,17 +81,19 @@ def stream_weekly_panel(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    partition_by: Grain = "month",
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the weekly panel of all years current, however late an observation comes."""
-    table = _weekly_table(spark, table_path(output_folder(spark, out_dir), "live_panel"))
+    path = table_path(output_folder(spark, out_dir), "live_panel")
+    table = _weekly_table(spark, path, partition_by)
 
-    def handle(raw: DataFrame, load: str) -> None:
-        _add_weekly_sums(table, cleaning.clean_observations(raw), load)
+    def handle(observations: DataFrame, batch_id: int) -> None:
+        _add_weekly_sums(table, observations, batch_id)
 
     feed = Feed(spark, data_dir, "long_series", files_per_batch, poll_seconds)
-    feed.each_batch(handle, table.path)
+    feed.each_batch(cleaning.clean_observations(feed.rows()), handle, table.path)
     return table.read()
 
 
@@ -100,26 +103,20 @@ def stream_moving_average(
     out_dir: str | None = None,
     *,
     year: int = YEAR,
-    buckets: int = BUCKETS,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each series' four-week moving average current. A late line counts in its own week."""
-    table = StoredTable(
-        spark,
-        table_path(output_folder(spark, out_dir), f"live_forecast_{year}"),
-        moving_average.SCHEMA,
-        keys=KEY,
-        partition=by_bucket(KEY, buckets),
-    )
-
-    def handle(raw: DataFrame, load: str) -> None:
-        sums = rollup.rollup_weekly(cleaning.clean_transactions(raw, calendar_year(year)))
-        table.merge(moving_average.from_weekly_sums(sums), moving_average.combine, load)
+    """Keep each series' four-week moving average current. A late line counts in its own week.
 
+    Each batch publishes the forecasts of just the series that it touches, so its cost does not
+    depend on how many there are in all. The result is every series' latest one.
+    """
+    period = calendar_year(year)
     feed = Feed(spark, data_dir, "raw_transactions", files_per_batch, poll_seconds)
-    feed.each_batch(handle, table.path)
-    return table.read().drop("recent")
+    forecasts = running_forecast(cleaning.clean_transactions(feed.rows(), period), period)
+    updates = BatchLog(spark, table_path(output_folder(spark, out_dir), f"forecast_updates_{year}"))
+    feed.each_batch(forecasts, updates.write, updates.path)
+    return updates.latest(forecasts.schema, KEY)
 
 
 def stream_plan_accuracy(
@@ -135,22 +132,22 @@ def stream_plan_accuracy(
     """Keep the weekly plan's WMAPE current while the sales of the planned weeks arrive."""
     out = output_folder(spark, out_dir)
     _, horizon = forecast_window(year, steps)
-    actuals = _weekly_table(spark, table_path(out, f"live_actuals_{year}"))
+    actuals = _weekly_table(spark, table_path(out, f"live_actuals_{year}"), "week")
     scores = StoredTable(
         spark,
         table_path(out, f"live_plan_accuracy_{year}"),
         "week date, n_series bigint, n_planned bigint, wmape double",
         keys=["week"],
-        partition=by_month("week"),
+        partition=by_date("week", "month"),
     )
 
-    def handle(raw: DataFrame, load: str) -> None:
-        _add_weekly_sums(actuals, cleaning.clean_observations(raw, days_of(horizon)), load)
+    def handle(observations: DataFrame, batch_id: int) -> None:
+        _add_weekly_sums(actuals, observations, batch_id)
         plan = latest_plan(read_table(spark, data_dir, "weekly_plans"), horizon)
-        scores.upsert(plan_accuracy(actuals.read(), plan), load)
+        scores.upsert(plan_accuracy(actuals.read(), plan), str(batch_id))
 
     feed = Feed(spark, data_dir, "long_series", files_per_batch, poll_seconds)
-    feed.each_batch(handle, scores.path)
+    feed.each_batch(cleaning.clean_observations(feed.rows(), days_of(horizon)), handle, scores.path)
     return scores.read()
 
 
@@ -173,27 +170,26 @@ def stream_store_upsert(
         partition=by_bucket(["store_id"], buckets),
     )
 
-    def first_records(records: DataFrame) -> DataFrame:
-        return records.groupBy("store_id").agg(
-            F.min("row_no").alias("row_no"),
-            *(F.min_by(name, "row_no").alias(name) for name in STORE_ATTRIBUTES),
-            F.sum("n_records").alias("n_records"),
-        )
+    def from_first(name: str) -> Column:
+        return F.min_by(name, "row_no")
+
+    totals = {"row_no": F.min, **dict.fromkeys(STORE_ATTRIBUTES, from_first), "n_records": F.sum}
 
-    def handle(raw: DataFrame, load: str) -> None:
-        arrived = first_records(cleaning.store_records(raw).withColumn("n_records", F.lit(1)))
-        table.merge(arrived, lambda stored, new: first_records(stored.unionByName(new)), load)
+    def handle(records: DataFrame, batch_id: int) -> None:
+        arrived = records.withColumn("n_records", F.lit(1)).groupBy("store_id")
+        subtotals = arrived.agg(*(total(name).alias(name) for name, total in totals.items()))
+        table.accumulate(subtotals, str(batch_id), **totals)
 
     feed = Feed(spark, data_dir, "raw_stores", files_per_batch, poll_seconds)
-    feed.each_batch(handle, table.path)
+    feed.each_batch(cleaning.store_records(feed.rows()), handle, table.path)
     return table.read()
 
 
-def _weekly_table(spark: SparkSession, path: str) -> StoredTable:
+def _weekly_table(spark: SparkSession, path: str, grain: Grain) -> StoredTable:
     schema = "week date, store_id string, product_id string, qty double, n_rows bigint"
-    return StoredTable(spark, path, schema, keys=["week", *KEY], partition=by_month("week"))
+    return StoredTable(spark, path, schema, keys=["week", *KEY], partition=by_date("week", grain))
 
 
-def _add_weekly_sums(table: StoredTable, observations: DataFrame, load: str) -> None:
+def _add_weekly_sums(table: StoredTable, observations: DataFrame, batch_id: int) -> None:
     sums = rollup.rollup_observations(observations).withColumnRenamed("n_lines", "n_rows")
-    table.accumulate(sums, load, qty=F.sum, n_rows=F.sum)
+    table.accumulate(sums, str(batch_id), qty=F.sum, n_rows=F.sum)

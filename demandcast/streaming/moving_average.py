@@ -1,41 +1,37 @@
-"""A moving-average forecast that can be updated from a batch without the earlier lines.
-
-Each series' row carries its four latest weekly sums as ``recent``. That is enough: weeks are only
-ever added, so one that has dropped out of the latest four can never come back into them.
-"""
+"""A moving-average forecast as a single aggregation, so that a stream can keep it as state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.dates import week_array, week_start
 from demandcast.functions.history import last_week, recent_mean
 from demandcast.functions.numbers import to_units
 from demandcast.layouts import KEY
-from demandcast.operators.series import histories, volume
+from demandcast.weeks import Period, weeks_in
 
 WEEKS = 4
 
-SCHEMA = (
-    "store_id string, product_id string, last_week date, n_weeks int, ma4 double, units bigint, "
-    "recent array<struct<week: date, qty: double>>"
-)
 
+def running_forecast(lines: DataFrame, period: Period) -> DataFrame:
+    """Each series' mean over its four latest weeks with lines, from the lines of a period.
 
-def from_weekly_sums(sums: DataFrame) -> DataFrame:
-    """The forecast row of every series in a weekly panel."""
+    A series' state is one sum for each week of the period. Its size is fixed, lines are summed
+    before the shuffle, and a late line simply adds to its own week.
+    """
+    weeks = weeks_in(period)
+    sums = F.array(*(F.expr(f"sum(qty) FILTER (WHERE week = DATE '{week}')") for week in weeks))
+    every_week = F.arrays_zip(week_array(weeks).alias("week"), "qty")
     history = F.col("history")
-    n_weeks = F.least(F.size(history), F.lit(WEEKS))
-    return histories(sums).select(
-        *KEY,
-        last_week(history).alias("last_week"),
-        n_weeks.alias("n_weeks"),
-        recent_mean(history, WEEKS).alias("ma4"),
-        to_units(recent_mean(history, WEEKS)).alias("units"),
-        F.slice(history, -n_weeks, WEEKS).alias("recent"),
+    return (
+        lines.withColumn("week", week_start(F.col("day")))
+        .groupBy(*KEY)
+        .agg(sums.alias("qty"))
+        .withColumn("history", F.filter(every_week, lambda row: row["qty"].isNotNull()))
+        .select(
+            *KEY,
+            last_week(history).alias("last_week"),
+            F.least(F.size(history), F.lit(WEEKS)).alias("n_weeks"),
+            recent_mean(history, WEEKS).alias("ma4"),
+        )
+        .withColumn("units", to_units(F.col("ma4")))
     )
-
-
-def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Recompute the series that a batch touches, and keep the others as they are."""
-    touched = stored.join(arrived, list(KEY), "left_semi").unionByName(arrived)
-    sums = touched.select(*KEY, F.inline("recent")).groupBy(*KEY, "week").agg(volume().alias("qty"))
-    return stored.join(arrived, list(KEY), "left_anti").unionByName(from_weekly_sums(sums))

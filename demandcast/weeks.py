@@ -58,6 +58,12 @@ def weeks_until(week: date, count: int) -> list[date]:
     return weeks_after(week - count * WEEK, count)
 
 
+def weeks_in(period: Period) -> list[date]:
+    """The weeks that have a day in a closed period."""
+    first = period.first - period.first.weekday() * DAY
+    return weeks_after(first - WEEK, (period.last - first) // WEEK + 1)
+
+
 def days_of(weeks: Sequence[date]) -> Period:
     """From the first day of the earliest week to the last day of the latest."""
     return Period(min(weeks), max(weeks) + 6 * DAY)

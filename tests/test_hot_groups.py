@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from demandcast.operators import joins, ranking
+from demandcast.operators import joins, ranking, series
 from tests.compare import assert_same_rows
 
 SCHEMA = "store_id string, product_id string, qty double"
@@ -53,6 +53,13 @@ def test_exact_percentiles(sales):
     assert_same_rows(ranking.exact_percentiles(sales, ["product_id"], "qty", fractions), expected)
 
 
+def test_a_long_top_list_equals_a_short_one(sales, monkeypatch):
+    volumes = sales.withColumnRenamed("qty", "volume")
+    in_one_task = series.top_series(volumes, 1000)
+    monkeypatch.setattr(series, "SHORT_LIST", 10)
+    assert_same_rows(series.top_series(volumes, 1000), in_one_task)
+
+
 @pytest.fixture
 def one_product(frame):
     return frame([(f"s{n}", "hot", 1.0) for n in range(2000)], SCHEMA)

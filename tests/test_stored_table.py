@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.sources import stored_table
-from demandcast.sources.stored_table import StoredTable, by_month
+from demandcast.sources.stored_table import StoredTable, by_date
 from tests.files import data_files
 
 SCHEMA = "day date, store_id string, qty double"
@@ -24,7 +25,8 @@ class Stopped(Exception):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["day", "store_id"], by_month("day"))
+    path = str(tmp_path / "table")
+    return StoredTable(spark, path, SCHEMA, ["day", "store_id"], by_date("day", "month"))
 
 
 @pytest.fixture
@@ -99,6 +101,16 @@ def test_an_empty_first_load_does_no_harm(table, add, frame):
     assert_holds(table, TOTALS)
 
 
+@pytest.mark.parametrize("grain", ["day", "week"])
+def test_a_table_keeps_the_partitioning_it_was_made_with(table, add, frame, grain):
+    finer = replace(table, partition=by_date("day", grain))
+    for name, rows in LOADS.items():
+        finer.accumulate(frame(rows, SCHEMA), f"finer-{name}", qty=F.sum)
+    with pytest.raises(ValueError, match="is partitioned by"):
+        add("second")
+    assert_holds(finer, TOTALS)
+
+
 def test_a_foreign_table_is_not_overwritten(table, add):
     Path(table.path).mkdir()
     with pytest.raises(FileExistsError):

@@ -1,11 +1,17 @@
 """Streams against the batch statements, over several batches, a stop and a replayed batch."""
 
+import os
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from demandcast.jobs import JOBS
+from demandcast.session import ROCKSDB_STATE
 from demandcast.statements import statement
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
+from tests.files import read_parquet
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 FEEDS = ("raw_transactions", "long_series", "raw_stores")
@@ -43,7 +49,7 @@ def test_a_resumed_stream_counts_every_row_once(spark, odd_dir, tmp_path, name):
     assert_same_rows(run_after_landing([1]), run_sql(statement(name), odd_dir))
     if name in SET_ASIDE:
         table, sql = SET_ASIDE[name]
-        set_aside = spark.read.parquet(str(out / f"{table}.parquet")).drop("load")
+        set_aside = spark.read.parquet(str(out / f"{table}.parquet")).drop("batch")
         assert_same_rows(set_aside, run_sql(sql, odd_dir))
     assert not spark.streams.active
 
@@ -52,3 +58,17 @@ def test_a_resumed_stream_counts_every_row_once(spark, odd_dir, tmp_path, name):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_of_one_file_equals_its_statement(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement(name), data_dir))
+
+
+def test_a_batch_publishes_only_the_series_it_touches(spark, tmp_path, configure):
+    configure("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+    raw, feed = odd_tables.build()["raw_transactions"], tmp_path / "raw_transactions.parquet"
+    odd_tables.write_parts(raw, feed)
+    JOBS["stream_moving_average"](spark, str(tmp_path), tmp_path / "out")
+
+    one_series = (pc.field("internal_store_id") == "7") & (pc.field("internal_product_id") == "kit")
+    pq.write_table(raw.filter(one_series), feed / "found-in-an-archive.parquet")
+    os.utime(feed / "found-in-an-archive.parquet", (1e9, 1e9))
+    JOBS["stream_moving_average"](spark, str(tmp_path), tmp_path / "out")
+    published = read_parquet(tmp_path / "out" / "forecast_updates_2022.parquet" / "batch=1")
+    assert [(row["store_id"], row["product_id"]) for row in published.to_pylist()] == [("7", "kit")]

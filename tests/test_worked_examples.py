@@ -96,7 +96,7 @@ def test_rejected_rows_say_what_is_wrong(raw):
 
 
 def test_holdout_weeks_are_those_of_the_whole_panel(labelled):
-    sizes = pairs(profiling.split_profile(labelled), "split", "n_rows")
+    sizes = pairs(profiling.split_profile(labelled, 2022), "split", "n_rows")
     assert sizes == {"train": 3, "val8": 4, "val4": 5}
 
 
