@@ -18,7 +18,7 @@ from demandcast.operators.columns import expand_steps, stack, stack_forecasts
 from demandcast.operators.features import by_week, lagged, rolling_mean
 from demandcast.operators.series import histories, volume
 from demandcast.operators.splits import HOLDOUT_SPLITS, VAL4, VAL8, VALIDATION_WEEKS
-from demandcast.weeks import iso_weeks, weeks_until
+from demandcast.weeks import Period, iso_weeks, weeks_until
 
 # The row-by-row baselines, in the order in which they win a tie.
 ROW_BASELINES = ("ma4", "ma8", "lastweek", "seasonal4")
@@ -78,16 +78,23 @@ def fixed_origin_models(windows: Sequence[int]) -> list[str]:
     return [*(f"mean_last_{weeks}" for weeks in windows), NAIVE_SEASONAL]
 
 
-def fixed_origin_weeks(windows: Sequence[int]) -> tuple[int, int]:
-    """The first and last ISO week that :func:`fixed_origin_predictions` looks at."""
-    first_scored, last_scored = VALIDATION_WEEKS
-    return max(first_scored - max(windows), 1), last_scored
+def fixed_origin_period(
+    year: int, windows: Sequence[int], validation: Sequence[int] = VALIDATION_WEEKS
+) -> Period:
+    """The days that :func:`fixed_origin_predictions` looks at."""
+    first_scored, last_scored = validation
+    if not 1 < first_scored <= last_scored or min(windows, default=0) < 1:
+        raise ValueError(f"Cannot score the weeks {validation} with the windows {windows}")
+    return iso_weeks(year, first_scored - max(windows), last_scored)
 
 
 def fixed_origin_predictions(
-    lines: DataFrame, year: int, windows: Sequence[int] = (4, 8)
+    lines: DataFrame,
+    year: int,
+    windows: Sequence[int] = (4, 8),
+    validation: Sequence[int] = VALIDATION_WEEKS,
 ) -> DataFrame:
-    """Predict the weekly sums of the ISO validation weeks from the training weeks alone.
+    """Predict the sums of a range of ISO weeks, ``validation``, from the weeks before it.
 
     ``mean_last_<n>`` is the mean of the sums that exist in the last n training weeks, 0 if there
     are none or it is negative. ``naive_seasonal`` wants the same week number from the training
@@ -95,10 +102,11 @@ def fixed_origin_predictions(
 
     The few weeks involved become columns, so the lines are shuffled only once.
     """
-    first, last = fixed_origin_weeks(windows)
-    training, scored = range(first, VALIDATION_WEEKS[0]), range(VALIDATION_WEEKS[0], last + 1)
+    period = fixed_origin_period(year, windows, validation)
+    training = range(period.first.isocalendar().week, validation[0])
+    scored = range(validation[0], validation[1] + 1)
     sums = (
-        lines.where(within(F.col("day"), iso_weeks(year, first, last)))
+        lines.where(within(F.col("day"), period))
         .withColumn("iso_week", F.weekofyear("day"))
         .groupBy(*KEY)
         .agg(*(volume(F.col("iso_week") == n).alias(f"week{n}") for n in (*training, *scored)))

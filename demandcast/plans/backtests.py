@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from demandcast.layouts import KEY
 from demandcast.operators import backtests, baselines, metrics
-from demandcast.operators.splits import HOLDOUT_SPLITS
+from demandcast.operators.splits import HOLDOUT_SPLITS, VALIDATION_WEEKS
 from demandcast.plans import inputs
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.readers import table_path
 from demandcast.sources.sinks import write_csv, write_parquet
 from demandcast.sources.storage import checkpoint, output_folder
-from demandcast.weeks import WEEK, backtest_window, iso_weeks
+from demandcast.weeks import WEEK, backtest_window
 
 WINDOWS = (4, 8)
 
@@ -25,14 +25,16 @@ def evaluate_fixed_origin(
     *,
     year: int = YEAR,
     windows: Sequence[int] = WINDOWS,
+    validation_weeks: Sequence[int] = VALIDATION_WEEKS,
     details: bool = False,
 ) -> DataFrame:
     """Score baselines trained on ISO weeks 1 to 48 on weeks 49 to 52, overall and across series.
 
-    The scored rows themselves are large, and are written only with ``details``.
+    ``validation_weeks`` names another first and last week to score. The scored rows themselves are
+    large, and are written only with ``details``.
     """
     out = output_folder(spark, out_dir)
-    scored = checkpoint(_fixed_origin(spark, data_dir, year, windows))
+    scored = checkpoint(_fixed_origin(spark, data_dir, year, windows, validation_weeks))
     if details:
         write_csv(scored, f"{out}/baseline_details.csv")
     overall = metrics.score_table(scored, {"model": backtests.fixed_origin_models(windows)})
@@ -120,11 +122,15 @@ def backtest_with_silent_weeks(
 
 
 def _fixed_origin(
-    spark: SparkSession, data_dir: str, year: int, windows: Sequence[int]
+    spark: SparkSession,
+    data_dir: str,
+    year: int,
+    windows: Sequence[int],
+    validation: Sequence[int] = VALIDATION_WEEKS,
 ) -> DataFrame:
-    period = iso_weeks(year, *backtests.fixed_origin_weeks(windows))
+    period = backtests.fixed_origin_period(year, windows, validation)
     lines = inputs.sale_lines(spark, data_dir, period)
-    return backtests.fixed_origin_predictions(lines, year, windows)
+    return backtests.fixed_origin_predictions(lines, year, windows, validation)
 
 
 def _fixed_origin_means(

@@ -101,7 +101,9 @@ def export_smoothed_submission(
 def write_submission(rows: DataFrame, stem: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the indexed columns in order as ``<stem>.csv`` and ``<stem>.csv.gz``, sorting once."""
     order = [*partition_by, *INDEXED_HEADER[:-1]]
-    ordered = checkpoint(rows.orderBy(*order))
+    # Rows with equal sort keys go to one task, so repeats of a series and week are numbered.
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    ordered = checkpoint(numbered.orderBy(*order, "number").drop("number"))
     lines = ordered.select(*partition_by, *INDEXED_HEADER)
     if partition_by:
         # The writer would otherwise sort by the partition columns alone and lose the order.

@@ -7,7 +7,7 @@ from demandcast.operators import features, profiling, rollup, splits
 from demandcast.plans import inputs
 from demandcast.plans.inputs import YEAR
 from demandcast.sources.readers import table_path
-from demandcast.sources.sinks import write_parquet, write_report
+from demandcast.sources.sinks import preview, write_parquet, write_report
 from demandcast.sources.storage import output_folder
 from demandcast.weeks import calendar_year, iso_weeks, last_monday
 
@@ -19,6 +19,7 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     stored = write_parquet(daily, table_path(out, "daily"))
     summary = profiling.rollup_summary(stored).first()
     write_report(spark, f"{out}/daily_report.json", summary.asDict())
+    preview(stored, 5)
     return stored.drop("n_lines")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from demandcast.operators import submission, validation
 from demandcast.plans import exports, forecasts
 from demandcast.weeks import forecast_window
-from tests.files import read_csv, read_json, read_parquet
+from tests.files import parts, read_csv, read_json, read_parquet
 
 _, HORIZON = forecast_window(2022)
 DATED = "Semana date, PDV string, Produto string, Quantidade bigint"
@@ -131,6 +131,12 @@ def test_the_smoothed_export_is_ordered_across_parts(spark, odd_dir, tmp_path, a
     assert_ordered_copies(tmp_path / "smoothed_submission", "", rows)
 
 
+def test_one_endlessly_repeated_row_is_exported_by_many_tasks(frame, tmp_path, as_on_a_cluster):
+    exports.write_submission(frame([(1, "1", "A", 2)] * 2000, INDEXED), str(tmp_path / "repeats"))
+    sizes = [len(part.read_text().splitlines()) - 1 for part in parts(tmp_path / "repeats.csv")]
+    assert sum(sizes) == 2000 and max(sizes) < 500
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [

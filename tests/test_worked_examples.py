@@ -129,6 +129,12 @@ def test_fixed_origin_baselines(labelled):
     assert summary == pytest.approx((2, 0.766667, 0.953333), abs=1e-6)
 
 
+def test_the_fixed_origin_can_be_moved(labelled):
+    lines = labelled.withColumnRenamed("week", "day")
+    scored = backtests.fixed_origin_predictions(lines, 2022, windows=[2], validation=(47, 47))
+    assert pairs(scored, "model", "yhat") == {"mean_last_2": 2.5, "naive_seasonal": 0}
+
+
 def test_wmape_without_sales(frame):
     scored = frame([(0.0, 1.0), (0.0, 2.0)], "qty double, yhat double")
     assert metrics.wmape(scored).first().wmape is None
