@@ -117,12 +117,13 @@ def fixed_origin_predictions(
         observed = sum(week.isNotNull().cast("int") for week in recent)
         return positive_or_zero(F.try_divide(sum(map(fallback, recent)), observed))
 
-    forecasts = dict(zip(fixed_origin_models(windows), [*map(trailing_mean, windows), F.lit(0.0)]))
+    models = dict(zip(fixed_origin_models(windows), [*map(trailing_mean, windows), F.lit(0.0)]))
     actuals = stack("iso_week", {n: {"qty": F.col(f"week{n}")} for n in scored})
     return (
-        sums.select("*", actuals)
+        sums.withColumns(models)
+        .select(*KEY, *models, actuals)
         .where(F.col("qty").isNotNull())
-        .select(*KEY, "iso_week", "qty", stack_forecasts(forecasts))
+        .select(*KEY, "iso_week", "qty", stack_forecasts({name: F.col(name) for name in models}))
     )
 
 

@@ -39,7 +39,7 @@ class Lookup:
 
         A large lookup is joined on a salted key, which spreads the rows of a hot key over many
         tasks. The salt is a hash of the ``spread`` columns and not random, so a task that is run
-        again sends each row the same way.
+        again sends each row the same way. Adaptive execution splits any part that stays too large.
         """
         if self.small:
             return rows.join(F.broadcast(self.table), self.key, how)

@@ -25,11 +25,7 @@ def wmape(scored: DataFrame, by: Sequence[str] = (), on_zero: OnZero = "null") -
 
 def score_table(scored: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
     """``n_rows`` and ``wmape`` for every combination of labels, also those with nothing scored."""
-    blanks = scored.sparkSession.range(1, numPartitions=1).drop("id")
-    for name, values in labels.items():
-        blanks = blanks.withColumn(name, F.explode(F.lit(list(values))))
-    padded = scored.select(*labels, "qty", "yhat").unionByName(blanks, allowMissingColumns=True)
-    return wmape(padded, list(labels)).select(*labels, "n_rows", "wmape")
+    return wmape(_with_blanks(scored, labels), list(labels)).select(*labels, "n_rows", "wmape")
 
 
 def wmape_by_series(scored: DataFrame) -> DataFrame:
@@ -43,6 +39,16 @@ def error_quantiles(per_series: DataFrame) -> DataFrame:
     return quantiles.withColumnRenamed("n_values", "n_series")
 
 
+def model_summary(per_series: DataFrame, models: Sequence[str]) -> DataFrame:
+    """For each of the models, its overall ``wmape`` beside its :func:`error_quantiles`."""
+    overall = (
+        _with_blanks(per_series, {"model": models})
+        .groupBy("model")
+        .agg(error_ratio(F.sum("abs_error"), F.sum("abs_qty")).alias("wmape"))
+    )
+    return overall.join(error_quantiles(per_series), "model", "left").fillna({"n_series": 0})
+
+
 def approx_error_quantiles(per_series: DataFrame) -> DataFrame:
     """Like :func:`error_quantiles`, with ``p99``, from one mergeable summary per partition."""
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -77,3 +83,11 @@ def accuracy_by_segment(scored: DataFrame) -> DataFrame:
         error_ratio(F.sum("abs_error"), F.sum("abs_qty")).alias("wmape"),
     )
     return segments.select("level", *labels, "n_rows", "qty", "yhat", "wmape")
+
+
+def _with_blanks(rows: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a row of nulls for every combination of labels, so that each forms a group."""
+    blanks = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    for name, values in labels.items():
+        blanks = blanks.withColumn(name, F.explode(F.lit(list(values))))
+    return rows.unionByName(blanks, allowMissingColumns=True)

@@ -34,14 +34,15 @@ def evaluate_fixed_origin(
     large, and are written only with ``details``.
     """
     out = output_folder(spark, out_dir)
-    scored = checkpoint(_fixed_origin(spark, data_dir, year, windows, validation_weeks))
+    scored = _fixed_origin(spark, data_dir, year, windows, validation_weeks)
     if details:
+        scored = checkpoint(scored)
         write_csv(scored, f"{out}/baseline_details.csv")
-    overall = metrics.score_table(scored, {"model": backtests.fixed_origin_models(windows)})
-    overall = write_csv(overall.drop("n_rows"), f"{out}/baseline_overall.csv")
-    quantiles = metrics.error_quantiles(metrics.wmape_by_series(scored))
-    summary = overall.select("model").join(quantiles, "model", "left").fillna({"n_series": 0})
-    return overall.join(write_csv(summary, f"{out}/baseline_summary.csv"), "model")
+    per_series = checkpoint(metrics.wmape_by_series(scored).drop(*KEY))
+    summary = checkpoint(metrics.model_summary(per_series, backtests.fixed_origin_models(windows)))
+    write_csv(summary.select("model", "wmape"), f"{out}/baseline_overall.csv")
+    write_csv(summary.drop("wmape"), f"{out}/baseline_summary.csv")
+    return summary
 
 
 def wmape_by_series(

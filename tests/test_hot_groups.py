@@ -77,6 +77,18 @@ def test_a_large_lookup_spreads_a_hot_key(one_product, frame, as_on_a_cluster):
     assert largest_share(joined) < 0.4
 
 
+def test_spark_splits_salted_parts_that_stay_large(spark, as_on_a_cluster, configure, capsys):
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    stores = spark.range(40_000, numPartitions=8).toDF("store_id")
+    sales = stores.withColumn("product_id", F.floor(F.col("store_id") / 39_000))
+    joined = joins.attach(sales, spark.range(2).toDF("product_id"), "product_id", "inner")
+    assert len(joined.collect()) == 40_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(frame, configure):
     configure(joins.BROADCAST_SETTING, "1000")
     short, long = (frame([("a", "x" * n)], "id string, label string") for n in (10, 1000))

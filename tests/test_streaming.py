@@ -1,6 +1,8 @@
 """Streams against the batch statements, over several batches, a stop and a replayed batch."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from demandcast.session import ROCKSDB_STATE
 from demandcast.statements import statement
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
-from tests.files import read_parquet
+from tests.files import parts, read_parquet
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 FEEDS = ("raw_transactions", "long_series", "raw_stores")
@@ -72,3 +74,21 @@ def test_a_batch_publishes_only_the_series_it_touches(spark, tmp_path, configure
     JOBS["stream_moving_average"](spark, str(tmp_path), tmp_path / "out")
     published = read_parquet(tmp_path / "out" / "forecast_updates_2022.parquet" / "batch=1")
     assert [(row["store_id"], row["product_id"]) for row in published.to_pylist()] == [("7", "kit")]
+
+
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, odd_dir, tmp_path):
+    stores, feed = odd_tables.build()["raw_stores"], tmp_path / "raw_stores.parquet"
+    commits = tmp_path / "out" / "live_stores.parquet.checkpoint" / "commits"
+    odd_tables.write_parts(stores, tmp_path / "upload")
+    feed.mkdir()
+    with ThreadPoolExecutor() as pool:
+        job = JOBS["stream_store_upsert"]
+        running = pool.submit(job, spark, str(tmp_path), tmp_path / "out", poll_seconds=1)
+        deadline = time.monotonic() + 120
+        for batch, part in enumerate(parts(tmp_path / "upload")):
+            part.rename(feed / part.name)
+            while not (commits / str(batch)).exists() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(statement("stream_store_upsert"), odd_dir))
