@@ -158,7 +158,8 @@ def _product_charts(grouped: DataFrame, groups: int) -> DataFrame:
 
 def _cluster(vectors: DataFrame, segments: int) -> DataFrame:
     """Replace ``features`` by a ``segment`` below ``segments``."""
-    vectors = checkpoint(vectors)
+    # The seeded start picks rows by position, so their order must not depend on the input's.
+    vectors = checkpoint(vectors.sortWithinPartitions("store_id"))
     if segments < 2 or vectors.isEmpty():
         return vectors.withColumn("segment", F.lit(0)).drop("features")
     k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, predictionCol="segment")

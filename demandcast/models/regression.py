@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,4 +39,7 @@ def save_and_load(model: Model, path: str) -> Model:
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*features)))
+    """The size is declared, or Spark ML would run the plan once more just to look at one row."""
+    vectors = rows.withColumn("features", array_to_vector(F.array(*features)))
+    sizing = VectorSizeHint(inputCol="features", size=len(features), handleInvalid="optimistic")
+    return sizing.transform(vectors)
