@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from demandcast.layouts import KEY
 from demandcast.sources.storage import checkpoint
@@ -13,7 +14,21 @@ from demandcast.sources.storage import checkpoint
 BROADCAST_SETTING = "spark.demandcast.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-SALTS = 16
+# A hot key is cut into parts this many times smaller than an even share of a task.
+PARTS_PER_TASK = 4
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the real size of a stored table is within the session's broadcast limit."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    widths = [_width(table[field.name], field.dataType) for field in table.schema]
+    (size,) = table.agg(F.sum(sum(widths))).first()
+    return (size or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table as the side of a join. If it is large, adaptive execution splits hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,25 +42,35 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame, key: str) -> "Lookup":
         """Compute the table and compare its real size with the session's broadcast limit."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        table = checkpoint(table)
-        (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-        return cls(table, key, (size or 0) <= limit)
+        return cls.of_stored(checkpoint(table), key)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, key: str) -> "Lookup":
+        """Measure a table that is cheap to read again where it lies."""
+        return cls(table, key, fits_broadcast(table))
 
     def attach_to(
         self, rows: DataFrame, how: str = "left", spread: Sequence[str] = KEY
     ) -> DataFrame:
         """Add the lookup's columns to rows that have its key.
 
-        A large lookup is joined on a salted key, which spreads the rows of a hot key over many
-        tasks. The salt is a hash of the ``spread`` columns and not random, so a task that is run
-        again sends each row the same way. Adaptive execution splits any part that stays too large.
+        A large lookup is joined by a shuffle in which only the hot keys are salted: those with
+        more rows than a task's even share. There are fewer of them than tasks, and only their rows
+        of the lookup are copied. The salt is a hash of the ``spread`` columns and not random, so a
+        task that is run again sends each row the same way.
         """
         if self.small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        salted = rows.withColumn("salt", _block_of(spread, SALTS))
-        copies = self.table.withColumn("salt", _every_block(SALTS)).hint("merge")
-        return salted.join(copies, [self.key, "salt"], how).drop("salt")
+        hot = F.broadcast(_hot_keys(rows, self.key))
+        salts = F.coalesce("salts", F.lit(1))
+        salted = rows.join(hot, self.key, "left").withColumn(
+            "salt", F.pmod(F.xxhash64(*spread), salts)
+        )
+        copies = self.table.join(hot, self.key, "left").withColumn(
+            "salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        )
+        joined = salted.drop("salts").join(copies.hint("merge"), [self.key, "salt"], how)
+        return joined.drop("salt", "salts")
 
 
 def attach(
@@ -87,6 +112,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that would overload a task, with the number of ``salts`` that each needs."""
+    counts = checkpoint(rows.groupBy(key).count())
+    (total,) = counts.agg(F.sum("count")).first()
+    shares = F.col("count") * shuffle_partitions(rows) / (total or 1)
+    return counts.where(shares > 1).select(key, F.ceil(shares * PARTS_PER_TASK).alias("salts"))
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in one of Spark's rows."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_width(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda size, item: size + _width(item, kind.elementType))
+    elif isinstance(kind, AtomicType):
+        content = F.lit(0)
+    else:
+        content = F.octet_length(F.to_json(F.struct(value)))
+    return 8 + F.coalesce(content.cast("long"), F.lit(0))
+
+
 def _block_of(columns: Sequence[str], blocks: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")
 

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelt out, for code that lacks Hadoop's defaults."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file rather than a folder or nothing."""
     file_system, location = _locate(spark, path)
@@ -95,6 +101,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller, and later steps read only their columns."""
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a few uses in a row. Lost parts are computed again."""
