@@ -1,0 +1,19 @@
+"""Reaching shared storage from inside a task, where Hadoop's file systems are not at hand."""
+
+from urllib.parse import urlsplit
+
+from pyarrow import fs
+
+# Hadoop's names for stores that Arrow knows under another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path or URI, and the path within it."""
+    scheme = urlsplit(location).scheme
+    if not scheme:
+        return fs.LocalFileSystem(), location
+    rest = location[len(scheme) + 1 :]
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
