@@ -1,26 +1,25 @@
 """Groups of similar stores, and the products that a store's group suggests for it."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from demandcast.functions.numbers import fallback, positive_or_zero
+from demandcast.functions.numbers import positive_or_zero
 from demandcast.layouts import KEY
-from demandcast.operators.joins import attach, shuffle_partitions
+from demandcast.operators.joins import Lookup, attach, shuffle_partitions
 from demandcast.operators.ranking import running_totals
 from demandcast.operators.series import volume
 from demandcast.sources.storage import checkpoint
 
-SEED = 7
-MAX_ITERATIONS = 50
-
-# The largest categories each get an axis of their own for clustering; any others share one.
-CATEGORY_AXES = 64
+log = logging.getLogger(__name__)
 
-# Products are hashed to this many axes, which bounds the size of a store's assortment vector.
-ASSORTMENT_AXES = 2**13
+SEED = 7
+MAX_ITERATIONS = 100
 
 # A group's taste counts as much as that of all stores once it has this many series.
 HALF_TRUST_SERIES = 5_000
@@ -39,20 +38,37 @@ def category_mixes(sales: DataFrame) -> DataFrame:
 def segment_mixes(mixes: DataFrame, segments: int) -> DataFrame:
     """Add each store's ``segment``, found by k-means on the mixes."""
     mixes = checkpoint(mixes)
-    by_size = mixes.groupBy("category").agg(F.sum("share").alias("size"))
-    largest = by_size.orderBy(F.desc("size"), "category").take(CATEGORY_AXES)
-    axes = [
-        fallback(F.sum(F.when(F.col("category").eqNullSafe(category), F.col("share"))))
-        for category, _ in largest
-    ]
-    shares = mixes.groupBy("store_id").agg(F.array(*axes).cast("array<double>").alias("shares"))
-    others = F.aggregate("shares", F.lit(1.0), lambda rest, share: rest - share)
-    vectors = shares.select(
-        "store_id", array_to_vector(F.array_append("shares", others)).alias("features")
-    )
+    vectors = store_vectors(mixes, "category", F.col("share")).drop("n_axes")
     return mixes.join(_cluster(vectors, segments), "store_id")
 
 
+def store_vectors(rows: DataFrame, item: str, value: Column) -> DataFrame:
+    """Each store's values as sparse ``features``, of which ``n_axes`` are set.
+
+    Every distinct ``item``, null included, has an axis of its own. Rows are one per store and item.
+    """
+    keyed = rows.select("store_id", F.struct(item).alias("item"), value.alias("value"))
+    axes = checkpoint(running_totals(keyed.select("item").distinct(), [], ["item"], axis=F.lit(1)))
+    entry = F.struct((F.col("axis") - 1).alias("index"), "value")
+    stores = (
+        Lookup.of_stored(axes, "item")
+        .attach_to(keyed, spread=["store_id"])
+        .groupBy("store_id")
+        .agg(F.max("axis_total"), F.sort_array(F.collect_list(entry)))
+        .toDF("store_id", "size", "entries")
+    )
+    # Spark has no function that makes a sparse vector, but it can parse one from its fields.
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        "size",
+        F.col("entries.index").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    parsed = F.from_json(F.to_json(F.struct(fields.alias("v"))), StructType().add("v", VectorUDT()))
+    n_axes = F.size("entries").cast("long").alias("n_axes")
+    return stores.select("store_id", n_axes, parsed["v"].alias("features"))
+
+
 def mean_mixes(segmented: DataFrame) -> DataFrame:
     """Each segment's ``n_stores`` and its plain mean share per category, as ``mean_share``."""
     sizes = segmented.groupBy("segment").agg(F.count_distinct("store_id").alias("n_stores"))
@@ -107,19 +123,14 @@ def new_series_candidates(series: DataFrame, count: int = 10, groups: int = 8) -
     compared with all products.
     """
     series = series.select(*KEY)
-    axis = F.pmod(F.xxhash64("product_id"), F.lit(ASSORTMENT_AXES))
-    assortments = series.groupBy("store_id").agg(
-        F.collect_set(axis).alias("axes"), F.count("*").alias("n_sold")
-    )
-    hashing = HashingTF(inputCol="axes", outputCol="sold", numFeatures=ASSORTMENT_AXES, binary=True)
-    scaling = Normalizer(inputCol="sold", outputCol="features")
-    vectors = scaling.transform(hashing.transform(assortments)).drop("axes", "sold")
-    stores = _cluster(vectors, groups)
+    sold = store_vectors(series, "product_id", F.lit(1.0)).withColumnRenamed("features", "sold")
+    scaled = Normalizer(inputCol="sold", outputCol="features").transform(sold)
+    stores = _cluster(scaled.drop("sold"), groups)
 
     grouped = attach(series, stores.select("store_id", "segment"), "store_id")
     place = F.struct("segment", "position").alias("place")
     charts = _product_charts(grouped, groups).select(place, "product_id", "score")
-    wanted = _chart_positions(stores, F.col("n_sold") + count).select("store_id", place)
+    wanted = _chart_positions(stores, F.col("n_axes") + count).select("store_id", place)
     in_store = Window.partitionBy("store_id").orderBy("place.position")
     return (
         attach(wanted, charts, "place", "inner", spread=["store_id"])
@@ -163,4 +174,7 @@ def _cluster(vectors: DataFrame, segments: int) -> DataFrame:
     if segments < 2 or vectors.isEmpty():
         return vectors.withColumn("segment", F.lit(0)).drop("features")
     k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, predictionCol="segment")
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    model = k_means.fit(vectors)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The segments were still moving after %d iterations", MAX_ITERATIONS)
+    return model.transform(vectors).drop("features")
