@@ -144,10 +144,10 @@ def _posterior_mode(products: np.ndarray, n_rows: int, prior_scale: float) -> np
         go_on = lower * prior_scale > MIN_VARIANCE
         go_on &= prior_cost + least_noise[live] < best_cost[live]
         if not go_on.any():
-            break
+            return best
         event = np.arange(len(live)), ends.argmax(axis=1)
         signs[event] = np.where(active[event], 0, np.sign(left[event]))
         live, gram, target, total, signs, upper = (
             values[go_on] for values in (live, gram, target, total, signs, lower)
         )
-    return best
+    raise ArithmeticError(f"{len(live)} lasso paths did not end within {MAX_PATH_STEPS} steps")

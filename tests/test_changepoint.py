@@ -107,3 +107,10 @@ def test_a_series_is_fitted_the_same_alone_and_in_a_batch():
     qty = np.random.default_rng(2).normal(0, 1, weeks.shape).cumsum(axis=1)
     together = np.column_stack(fit_trends(weeks, qty, 0.5))
     np.testing.assert_allclose(together, list(map(fit, weeks, qty)), atol=1e-10)
+
+
+def test_a_path_that_does_not_end_is_an_error(monkeypatch):
+    monkeypatch.setattr(changepoint, "MAX_PATH_STEPS", 1)
+    weeks = np.arange(30.0)[None]
+    with pytest.raises(ArithmeticError, match="did not end"):
+        changepoint.fit_trends(weeks, np.abs(weeks - 12), prior_scale=0.5)
