@@ -15,6 +15,7 @@ from demandcast.plans import (
     learning,
     panels,
     profiles,
+    releases,
     scorecards,
     trends,
     upkeep,
@@ -25,6 +26,7 @@ Job = Callable[..., DataFrame]
 
 MODULES = (
     end_to_end,
+    releases,
     ingest,
     panels,
     profiles,

@@ -7,14 +7,13 @@ longer it is; the rest comes from other series of its product, its store and the
 
 from datetime import date
 
-from pyspark.ml import Model
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import fallback, positive_or_zero
 from demandcast.layouts import KEY
-from demandcast.models.regression import fit_regression, predict
+from demandcast.models.regression import Regression, fit_regression, predict
 from demandcast.operators.features import by_week, latest_value, rolling_mean
 from demandcast.operators.joins import attach
 from demandcast.sources.storage import checkpoint
@@ -71,13 +70,14 @@ def demand_features(
     return _with_level(_with_level(rows, product_totals, "product"), store_totals, "store")
 
 
-def fit_demand_model(features: DataFrame) -> Model:
-    """Fit the model on the rows that have a label."""
+def fit_demand_model(features: DataFrame) -> Regression:
+    """Fit the model on the rows that have a label. Without any, it predicts no demand."""
     examples = features.where(F.col("label").isNotNull()).withColumn("weight", F.lit(1))
-    return fit_regression(GeneralizedLinearRegression(family="gaussian"), examples, FEATURES)
+    estimator = GeneralizedLinearRegression(family="gaussian")
+    return fit_regression(estimator, examples, FEATURES, if_empty=0.0)
 
 
-def predict_demand(model: Model, features: DataFrame) -> DataFrame:
+def predict_demand(model: Regression, features: DataFrame) -> DataFrame:
     """The predicted units as ``yhat``, beside the real ``qty`` and the ``baseline``."""
     yhat = positive_or_zero(F.expm1("prediction")).alias("yhat")
     return predict(model, features, FEATURES).select(*KEY, "week", "qty", "baseline", yhat)

@@ -1,39 +1,67 @@
 """Fitting and storing the Spark ML regressions of the pooled models."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.feature import VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.sources.sinks import write_json
+
+log = logging.getLogger(__name__)
+
 # Just enough to keep the fit determined when features are constant or repeat each other.
 RIDGE = 1e-6
 
 
-def fit_regression(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Model:
+@dataclass(frozen=True)
+class Constant:
+    """Stands in for a model where the examples leave nothing to learn."""
+
+    value: float
+
+
+Regression = Model | Constant
+
+
+def fit_regression(
+    estimator: Estimator, examples: DataFrame, features: Sequence[str], if_empty: float
+) -> Regression:
     """Regress ``label`` on the features, with ``weight`` as the number of equal examples.
 
-    Two neutral examples, labelled 0 and 1, are added, so that a model can be fitted even where the
-    real ones are missing or all alike.
+    If all labels are the same, that label is predicted, and without examples ``if_empty``. Both
+    cases are logged as warnings.
     """
-    neutral = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").alias("label"),
-        F.lit(1).alias("weight"),
-        *(F.lit(0.0).alias(name) for name in features),
-    )
-    training = _with_vector(examples.select(*neutral.columns).union(neutral), features)
-    return estimator.setWeightCol("weight").setRegParam(RIDGE).fit(training)
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest is None:
+        log.warning("There are no examples to train on; every prediction is %s", if_empty)
+        return Constant(if_empty)
+    if lowest == highest:
+        log.warning("All examples have the label %s, and so has every prediction", lowest)
+        return Constant(lowest)
+    return estimator.setWeightCol("weight").setRegParam(RIDGE).fit(_with_vector(examples, features))
 
 
-def predict(model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the model's output columns to rows that have its features."""
-    return model.transform(_with_vector(rows, features))
+def predict(model: Regression, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the label's expected value as ``prediction`` to rows that have the model's features."""
+    if isinstance(model, Constant):
+        return rows.withColumn("prediction", F.lit(model.value))
+    predicted = model.transform(_with_vector(rows, features))
+    if isinstance(model, ProbabilisticClassificationModel):
+        return predicted.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    return predicted
 
 
-def save_and_load(model: Model, path: str) -> Model:
+def save_and_load(spark: SparkSession, model: Regression, path: str) -> Regression:
     """Store a model and read it back, so that what predicts is what was stored."""
+    if isinstance(model, Constant):
+        row = spark.range(1, numPartitions=1).select(F.lit(model.value).alias("constant"))
+        return Constant(*write_json(row, path).first())
     model.write().overwrite().save(path)
     return type(model).load(path)
 

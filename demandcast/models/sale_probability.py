@@ -1,97 +1,101 @@
 """The chance that a series sells at all in a coming week, from how often and how lately it sold.
 
-The weeks in which a series sold are kept as the bits of one number, the latest week lowest. Going
-back to an earlier origin is then a shift, so training examples from many origins cost no join or
-window.
+A series' calendar lists the weeks in which it sold, counted from the cutoff. Every earlier week is
+an origin to learn from, and looking back from one is a filter on that array, so the training
+examples cost no join or window.
 """
 
 from datetime import date
 
-from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import shift_weeks, weeks_between
 from demandcast.layouts import KEY
-from demandcast.models.regression import fit_regression, predict
-from demandcast.operators.columns import expand_steps
+from demandcast.models.regression import Regression, fit_regression, predict
+from demandcast.operators.columns import evaluate_once, expand_steps, stack
+from demandcast.operators.joins import shuffle_partitions
 from demandcast.sources.storage import checkpoint
-from demandcast.weeks import WEEK
 
-# The weeks that fit in the bits of a positive 64-bit number.
-MEMORY_WEEKS = 63
+COUNTS = ("age", "idle", "sales", "sales_in_quarter", "sales_in_month")
+FEATURES = (*(f"log_{name}" for name in ("step", *COUNTS)), "rate", "overdue")
 
-# Training origins lie this many horizons before the cutoff.
-TRAINING_ORIGINS = (1, 2, 3, 4, 5, 6)
 
-COUNTS = ("step", "age", "idle", "sales", "sales_in_quarter", "sales_in_month")
-FEATURES = (*(f"log_{name}" for name in COUNTS), "rate", "overdue")
-
-
-def sale_calendars(panel: DataFrame, cutoff: date, steps: int) -> DataFrame:
-    """Per series with a row up to the cutoff, the weeks in which it sold, to the horizon's end."""
-    weeks_back = weeks_between(F.col("week"), F.lit(cutoff + steps * WEEK)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), weeks_back)
-    sold = F.when((F.col("qty") > 0) & (weeks_back < MEMORY_WEEKS), bit).otherwise(0)
+def sale_calendars(panel: DataFrame, cutoff: date, **aggregates: Column) -> DataFrame:
+    """Per series with a row up to the cutoff, its ``calendar`` and when it was ``first_seen``."""
+    week = weeks_between(F.lit(cutoff), F.col("week")).cast("int")
+    calendar = F.sort_array(F.collect_list(F.when(F.col("qty") > 0, week)))
+    named = {"calendar": calendar, "first_seen": F.min(week), **aggregates}
     return (
-        panel.where(weeks_back >= 0)
+        # A fixed number of tasks, since each of these small rows later fans out to all its origins.
+        panel.repartition(shuffle_partitions(panel), *KEY)
         .groupBy(*KEY)
-        .agg(F.bit_or(sold).alias("calendar"), F.max(weeks_back).alias("first_seen"))
-        .where(F.col("first_seen") >= steps)
+        .agg(*(aggregate.alias(name) for name, aggregate in named.items()))
+        .where(F.col("first_seen") <= 0)
     )
 
 
-def fit_sale_model(calendars: DataFrame, steps: int) -> Model:
-    """A logistic regression on earlier origins, whose horizons end by the cutoff.
+def fit_sale_model(calendars: DataFrame, steps: int) -> Regression:
+    """A logistic regression on :func:`training_examples`. Without any, every chance is even."""
+    examples = checkpoint(_with_features(training_examples(calendars, steps)))
+    return fit_regression(LogisticRegression(tol=1e-4), examples, FEATURES, if_empty=0.5)
+
 
-    Examples with equal counts are merged into one weighted example. The calendar bounds how many
+def training_examples(calendars: DataFrame, steps: int) -> DataFrame:
+    """Every origin of every series, with every ``step`` from it that ends by the cutoff.
+
+    Examples with equal counts are merged into one with a ``weight``. The calendar bounds how many
     kinds there are, so the iterations of the fit do not grow with the number of series.
     """
-    origins = F.explode(F.lit([steps * (1 + back) for back in TRAINING_ORIGINS]))
-    examples = _examples(calendars.withColumn("origin", origins), steps)
-    kinds = examples.groupBy(*COUNTS, F.col("sold").cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
+    origins = calendars.where(F.col("first_seen") < 0).withColumn(
+        "origin", F.explode(F.sequence("first_seen", F.lit(-1)))
     )
-    return fit_regression(LogisticRegression(tol=1e-4), checkpoint(_with_features(kinds)), FEATURES)
+
+    def outcomes(step: int) -> Column:
+        week = F.col("origin") + step
+        sold = F.array_contains("calendar", week)
+        counts = {"sold": (week <= 0) & sold, "silent": (week <= 0) & ~sold}
+        return F.struct(*(F.count_if(case).alias(name) for name, case in counts.items()))
+
+    per_step = F.array(*map(outcomes, range(1, steps + 1)))
+    kinds = _with_counts(origins).groupBy(*COUNTS).agg(per_step.alias("outcomes"))
+    outcome = F.element_at("outcomes", F.col("step"))
+    labels = stack("label", {1.0: {"weight": outcome["sold"]}, 0.0: {"weight": outcome["silent"]}})
+    return expand_steps(kinds, steps).select("step", *COUNTS, labels).where(F.col("weight") > 0)
 
 
-def predict_sales(model: Model, calendars: DataFrame, cutoff: date, steps: int) -> DataFrame:
-    """The ``probability`` of a sale in each week after the cutoff, and whether it ``sold``."""
-    examples = _with_features(_examples(calendars.withColumn("origin", F.lit(steps)), steps))
-    return predict(model, examples, FEATURES).select(
-        *KEY,
+def predict_sales(model: Regression, calendars: DataFrame, cutoff: date, steps: int) -> DataFrame:
+    """For each series and later ``week``, whether it ``sold`` and the ``probability`` of that."""
+    known = _with_counts(calendars.withColumn("origin", F.lit(0)))
+    return predict(model, _with_features(expand_steps(known, steps)), FEATURES).select(
+        *calendars.drop("calendar", "first_seen").columns,
         shift_weeks(F.lit(cutoff), F.col("step")).alias("week"),
-        "sold",
-        vector_to_array(F.col("probability"))[1].alias("probability"),
+        F.array_contains("calendar", F.col("step")).alias("sold"),
+        F.col("prediction").alias("probability"),
     )
 
 
-def _examples(calendars: DataFrame, steps: int) -> DataFrame:
-    """What was known ``origin`` weeks back, and whether a sale followed at each step."""
+def _with_counts(calendars: DataFrame) -> DataFrame:
+    """Add what was known in the week ``origin``."""
     origin = F.col("origin")
-    past = F.call_function("shiftright", F.col("calendar"), origin)
-    age = F.col("first_seen") - origin
 
     def sales_in(weeks: int) -> Column:
-        return F.bit_count(past.bitwiseAND((1 << weeks) - 1))
+        return F.size(F.filter("past", lambda week: week > origin - weeks))
 
-    trailing_zeros = F.bit_count((past - 1).bitwiseAND(F.bitwise_not(past)))
-    known = calendars.where((age >= 0) & (origin < MEMORY_WEEKS)).withColumns(
+    past = F.filter("calendar", lambda week: week <= origin).alias("past")
+    return calendars.select("*", evaluate_once(past)).withColumns(
         {
-            "age": age,
-            "idle": F.least(trailing_zeros, age + 1),
-            "sales": F.bit_count(past),
+            "age": origin - F.col("first_seen"),
+            "idle": origin - F.coalesce(F.array_max("past"), F.col("first_seen") - 1),
+            "sales": F.size("past"),
             "sales_in_quarter": sales_in(13),
             "sales_in_month": sales_in(4),
         }
     )
-    sold = F.getbit("calendar", origin - F.col("step")) == 1
-    return expand_steps(known, steps).select(*KEY, *COUNTS, sold.alias("sold"))
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
     rate = F.col("sales") / (F.col("age") + 4)
-    logs = {f"log_{name}": F.log1p(name) for name in COUNTS}
+    logs = {f"log_{name}": F.log1p(name) for name in ("step", *COUNTS)}
     return examples.withColumns({**logs, "rate": rate, "overdue": F.log1p(rate * F.col("idle"))})

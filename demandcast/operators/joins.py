@@ -80,12 +80,15 @@ def attach(
     return Lookup.measure(table, key).attach_to(rows, how, spread)
 
 
-def assortment_grid(stores: DataFrame, products: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def assortment_grid(
+    stores: DataFrame, products: DataFrame, on: Sequence[str] = (), cells: DataFrame | None = None
+) -> DataFrame:
     """One row per store and product that agree in ``on``, for results that must list them all.
 
-    The grid is cut into tiles by hashes of both ids and joined tile by tile. No task holds all
-    stores or all products, nothing is broadcast, and the output is spread evenly even though the
-    inputs are tiny beside it.
+    This is a cross join, and its size is the product of its sides. It is cut into tiles by hashes
+    of both ids, so no task holds all stores or all products and the output is spread evenly. The
+    other columns of ``cells``, which has some of the pairs, travel to their tile with their store.
+    The grid itself is thus never shuffled.
     """
     tasks = shuffle_partitions(stores)
     blocks = 2 * math.ceil(math.sqrt(tasks))
@@ -100,11 +103,21 @@ def assortment_grid(stores: DataFrame, products: DataFrame, on: Sequence[str] =
         _every_block(blocks).alias("store_block"),
         _block_of(["product_id"], blocks).alias("product_block"),
     )
-    return (
+    if cells is not None:
+        entry = F.struct("product_id", F.struct(*cells.drop(*KEY).columns))
+        product_block = _block_of(["product_id"], blocks).alias("product_block")
+        in_tile = cells.groupBy("store_id", product_block)
+        maps = in_tile.agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+        by_store = by_store.join(maps, ["store_id", "product_block"], "left")
+    grid = (
         by_store.repartition(tasks, *tile)
         .join(by_product.repartition(tasks, *tile).hint("merge"), tile)
         .drop("store_block", "product_block")
     )
+    if cells is None:
+        return grid
+    own = grid.withColumn("cells", F.try_element_at("cells", "product_id"))
+    return own.select("*", "cells.*").drop("cells")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

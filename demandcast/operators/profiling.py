@@ -45,14 +45,23 @@ def table_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def rollup_summary(daily: DataFrame) -> DataFrame:
-    """One row on a daily rollup with ``n_lines``: how far it shrank the lines and what it spans."""
-    n_lines = F.coalesce(F.sum("n_lines"), F.lit(0))
-    return daily.agg(
-        n_lines.alias("n_lines"),
-        F.count("*").alias("n_daily_rows"),
-        (n_lines - F.count("*")).alias("n_removed"),
+    """One row on a daily rollup with ``n_lines``: how far it shrank the lines and what it spans.
+
+    Two distinct counts triple their input, so that is first reduced to one row per series.
+    """
+    series = daily.groupBy(*KEY).agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.count("*").alias("n_days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
+    )
+    n_lines, n_days = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_lines", "n_days"))
+    return series.agg(
+        n_lines.alias("n_lines"),
+        n_days.alias("n_daily_rows"),
+        (n_lines - n_days).alias("n_removed"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
         F.count_distinct("store_id").alias("n_stores"),
         F.count_distinct("product_id").alias("n_products"),
     )

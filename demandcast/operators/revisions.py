@@ -1,4 +1,4 @@
-"""Changes to a forecast that is already published. Rows that would stay the same are left out."""
+"""Later editions of a forecast that is already published."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -17,34 +17,27 @@ def latest_plan(entries: DataFrame, horizon: Sequence[date]) -> DataFrame:
     return usable.groupBy(*KEY, "week").agg(F.max_by("yhat", "entry_id").alias("yhat"))
 
 
-def planner_overrides(published: DataFrame, plan: DataFrame) -> DataFrame:
-    """The plan in whole units, with ``source`` telling whether the model had forecast the row."""
-    current = published.withColumnsRenamed({"qty": "current_qty", "source": "current_source"})
-    had_model_row = F.col("current_source").isin("model", "updated")
-    source = F.when(had_model_row, "updated").otherwise("inserted")
-    qty = to_units(F.col("yhat"))
-    same = qty.eqNullSafe(F.col("current_qty")) & source.eqNullSafe(F.col("current_source"))
-    return (
-        plan.join(current, [*KEY, "week"], "left")
-        .where(~same)
-        .select(*KEY, "week", qty.alias("qty"), source.alias("source"))
-    )
+def with_overrides(base: DataFrame, plan: DataFrame) -> DataFrame:
+    """The plan in whole units where it has a row, else the ``qty`` of the base; see ``source``."""
+    planned, modelled = F.col("yhat").isNotNull(), F.col("source").isNotNull()
+    qty = F.when(planned, to_units(F.col("yhat"))).otherwise(F.col("qty"))
+    source = F.when(~planned, F.col("source")).when(modelled, "updated").otherwise("inserted")
+    both = base.join(plan, [*KEY, "week"], "full")
+    return both.select(*KEY, "week", qty.alias("qty"), source.alias("source"))
 
 
-def first_edition(levels: DataFrame) -> DataFrame:
-    """Each ``level`` in whole units, in the layout that :func:`revised_levels` revises."""
-    units = to_units(F.col("level"))
-    return levels.select(
-        *KEY, units.alias("old_qty"), units.alias("new_qty"), F.lit("unchanged").alias("action")
+def compare_editions(first: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each series' ``level`` in whole units in both editions, and the ``action`` between them."""
+    old, new = F.col("old_qty"), F.col("new_qty")
+    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
+    before, after = (
+        levels.select(*KEY, to_units(F.col("level")).alias(name))
+        for name, levels in (("old_qty", first), ("new_qty", latest))
     )
+    return after.join(before, list(KEY), "left").select(*KEY, old, new, action.alias("action"))
 
 
-def revised_levels(published: DataFrame, levels: DataFrame) -> DataFrame:
-    """Series whose units are not those published. ``action`` compares with the first edition."""
-    old, new = F.col("old_qty"), to_units(F.col("level"))
-    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    return (
-        levels.join(published, list(KEY), "left")
-        .where(~new.eqNullSafe(F.col("new_qty")))
-        .select(*KEY, old, new.alias("new_qty"), action.alias("action"))
-    )
+def first_edition(editions: DataFrame) -> DataFrame:
+    """What :func:`compare_editions` gave while the first edition was still the latest."""
+    published = editions.where(F.col("old_qty").isNotNull())
+    return published.withColumns({"new_qty": F.col("old_qty"), "action": F.lit("unchanged")})

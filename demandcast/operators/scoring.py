@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.numbers import error_ratio, fallback, positive_or_zero
+from demandcast.functions.numbers import error_ratio, fallback, positive_or_zero, snap_to_zero
 from demandcast.layouts import DATED_HEADER, KEY
 from demandcast.operators.joins import attach
 from demandcast.operators.ranking import running_totals
@@ -45,6 +45,12 @@ def forecast_coverage(forecasts: DataFrame, known: DataFrame, horizon: Sequence[
     ).drop("n_known")
 
 
+def mean_forecasts(forecasts: DataFrame) -> DataFrame:
+    """One ``yhat`` per ``model``, series and week: the mean of its repeats, floored at zero."""
+    mean = positive_or_zero(F.avg("yhat"))
+    return forecasts.groupBy("model", *SERIES_WEEK).agg(mean.alias("yhat"))
+
+
 def score_models(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """WMAPE per ``model`` and week, over all actuals and over only those that it forecast.
 
@@ -52,9 +58,7 @@ def score_models(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """
     actuals = checkpoint(actuals.select(*SERIES_WEEK, "qty"))
     weekly = actuals.groupBy("week").agg(F.sum(F.abs("qty")).alias("abs_qty"))
-    means = forecasts.groupBy("model", *SERIES_WEEK).agg(
-        positive_or_zero(F.avg("yhat")).alias("yhat")
-    )
+    means = mean_forecasts(forecasts)
     matched = _match(means, actuals, ["model", "week"]).join(weekly, "week", "left")
     return matched.select(
         "model",
@@ -105,20 +109,38 @@ def leaderboard(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
-def plan_accuracy(actuals: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per week, the series that sold, how many of them were planned, and the plan's WMAPE."""
-    error = F.abs(F.col("qty") - positive_or_zero(F.col("yhat")))
+def plan_totals(actuals: DataFrame, plan: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """Per week, the series that sold, how many of them were planned, and the sums behind a WMAPE.
+
+    Given the sums that were just ``added`` to the actuals, it returns by how much these changed the
+    totals. It then needs only the actuals of their series and weeks.
+    """
+    if added is None:
+        rows = actuals.withColumns({"added_qty": F.col("qty"), "added_rows": F.col("n_rows")})
+    else:
+        renamed = added.withColumnsRenamed({"qty": "added_qty", "n_rows": "added_rows"})
+        rows = actuals.join(renamed, SERIES_WEEK)
+    is_new = F.col("n_rows") == F.col("added_rows")
+    now, before = F.col("qty"), F.when(~is_new, F.col("qty") - F.col("added_qty"))
+    planned = positive_or_zero(F.col("yhat"))
     return (
-        actuals.join(plan, SERIES_WEEK, "left")
+        rows.join(plan, SERIES_WEEK, "left")
         .groupBy("week")
         .agg(
-            F.count("*").alias("n_series"),
-            F.count("yhat").alias("n_planned"),
-            error_ratio(F.sum(error), F.sum(F.abs("qty"))).alias("wmape"),
+            F.count_if(is_new).alias("n_series"),
+            F.count_if(is_new & F.col("yhat").isNotNull()).alias("n_planned"),
+            F.sum(F.abs(now - planned) - fallback(F.abs(before - planned))).alias("abs_error"),
+            F.sum(F.abs(now) - fallback(F.abs(before))).alias("abs_qty"),
         )
     )
 
 
+def plan_accuracy(totals: DataFrame) -> DataFrame:
+    """Each week's counts and WMAPE from its :func:`plan_totals`."""
+    wmape = error_ratio(snap_to_zero(F.col("abs_error")), snap_to_zero(F.col("abs_qty")))
+    return totals.select("week", "n_series", "n_planned", wmape.alias("wmape"))
+
+
 def forecast_outcome(forecast: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per week and ``method``, the units sold, forecast and forecast in vain, and the WMAPE."""
     qty, yhat = fallback(F.col("qty")), fallback(F.col("yhat"))

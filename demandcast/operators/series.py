@@ -8,7 +8,7 @@ from demandcast.layouts import KEY
 from demandcast.operators.ranking import running_totals
 from demandcast.sources.storage import checkpoint
 
-# Up to this many top series are ranked, and then fitted, by a single task.
+# Up to this many top series are ranked by a single task.
 SHORT_LIST = 5_000
 
 # Shares of the total volume that the classes A, and A and B together, are to cover.

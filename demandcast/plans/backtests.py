@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.layouts import KEY
-from demandcast.operators import backtests, baselines, metrics
-from demandcast.operators.splits import HOLDOUT_SPLITS, VALIDATION_WEEKS
+from demandcast.operators import backtests, baselines, metrics, resampling
+from demandcast.operators.splits import HOLDOUT_SPLITS, VAL4, VALIDATION_WEEKS
 from demandcast.plans import inputs
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.readers import table_path
@@ -91,6 +91,21 @@ def baseline_predictions_leak_free(
     return stored.select("model", *KEY, "week", "split", "qty", "yhat")
 
 
+def wmape_difference_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = YEAR,
+    coverage: float = 0.95,
+    replicates: int = resampling.REPLICATES,
+) -> DataFrame:
+    """Tell whether one leak-free baseline really beats another, by resampling the stores."""
+    labelled = inputs.labelled_panel(spark, data_dir, year)
+    predictions = backtests.baseline_predictions(labelled, include_current=False)
+    scored = predictions.where(F.col("split") == VAL4)
+    return resampling.difference_intervals(scored, backtests.ROW_BASELINES, coverage, replicates)
+
+
 def best_baseline_per_series(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Choose each series' best baseline on the first holdout and measure it on the second."""
     return backtests.best_baseline_per_series(inputs.labelled_panel(spark, data_dir, year))
@@ -130,7 +145,7 @@ def _fixed_origin(
     validation: Sequence[int] = VALIDATION_WEEKS,
 ) -> DataFrame:
     period = backtests.fixed_origin_period(year, windows, validation)
-    lines = inputs.sale_lines(spark, data_dir, period)
+    lines = inputs.daily_sales(spark, data_dir, period)
     return backtests.fixed_origin_predictions(lines, year, windows, validation)
 
 

@@ -5,19 +5,27 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import horizon_step, within
-from demandcast.layouts import INDEXED_HEADER
+from demandcast.functions.dates import horizon_step
+from demandcast.layouts import INDEXED_HEADER, SUBMISSION_SEPARATOR
 from demandcast.models.trend import MIN_OBSERVATIONS, PRIOR_SCALE, TrendKind, TrendModel
 from demandcast.operators.cleaning import clean_transactions
 from demandcast.operators.ensemble import ensemble_forecast
 from demandcast.operators.rollup import rollup_weekly
 from demandcast.operators.splits import label_holdout
 from demandcast.operators.submission import indexed_layout
+from demandcast.plans import inputs
 from demandcast.plans.exports import report_checks, write_submission
 from demandcast.plans.inputs import CLEAN_TRANSACTIONS, STEPS, TOP_N, YEAR
 from demandcast.plans.trends import store_trend_backtest
 from demandcast.sources.progress import Progress
-from demandcast.sources.readers import TRANSACTIONS, scan_by_signature, table_path
+from demandcast.sources.readers import (
+    SUFFIX,
+    TRANSACTIONS,
+    read_days,
+    scan_by_signature,
+    table_path,
+)
+from demandcast.sources.sinks import read_csv, write_by_month
 from demandcast.sources.storage import fingerprint, output_folder
 from demandcast.weeks import calendar_year, forecast_window
 
@@ -39,24 +47,27 @@ def raw_to_submission(
     """Clean, roll up, forecast, export and check, from a raw folder to the January submission.
 
     Run again with the same ``out_dir``, it resumes after the last complete stage. A changed input
-    or setting redoes the stages that depend on it. The backtest is only for information, so its
-    failure is a warning.
+    or setting redoes the stages that depend on it. The checks read the CSV as it was written, where
+    an empty id is a missing one. The backtest is only for information, so its failure is a warning.
     """
     out = output_folder(spark, out_dir)
     cutoff, horizon = forecast_window(year, steps)
     model = TrendModel(trend, prior_scale, min_obs)
-    (source,) = scan_by_signature(spark, data_dir, TRANSACTIONS)
+    source = scan_by_signature(spark, data_dir, TRANSACTIONS)
     source_path = table_path(data_dir, source.name)
     progress = Progress(spark, out)
 
-    lines = progress.table(
-        CLEAN_TRANSACTIONS,
-        lambda: clean_transactions(source.rows),
-        source=source_path,
-        **fingerprint(spark, source_path),
-    )
-    panel = rollup_weekly(lines.where(within(F.col("day"), calendar_year(year)))).drop("n_lines")
-    labelled = progress.table("labelled_panel", lambda: label_holdout(panel, year), year=year)
+    def store_lines() -> None:
+        write_by_month(clean_transactions(source.rows), table_path(out, CLEAN_TRANSACTIONS))
+
+    def weekly_sums() -> DataFrame:
+        lines = read_days(spark, out, CLEAN_TRANSACTIONS, calendar_year(year))
+        return rollup_weekly(lines).drop("n_lines")
+
+    delivery = {"source": source_path, **fingerprint(spark, source_path)}
+    progress.run([CLEAN_TRANSACTIONS + SUFFIX], store_lines, **delivery)
+    panel = progress.table(inputs.WEEKLY_PANEL, weekly_sums, year=year)
+    labelled = progress.table(inputs.LABELLED_PANEL, lambda: label_holdout(panel, year))
     forecast = progress.table(
         "forecast",
         lambda: ensemble_forecast(labelled, cutoff, horizon, top_n, model),
@@ -66,13 +77,18 @@ def raw_to_submission(
     )
     stepped = forecast.withColumn("step", horizon_step(F.col("week"), horizon))
     submission = indexed_layout(stepped)
-    progress.run("submission.csv", lambda: write_submission(submission, f"{out}/submission"))
-    checks = "submission_checks.json"
-    progress.run(checks, lambda: report_checks(submission, horizon, f"{out}/{checks}", dated=False))
+
+    def check_delivered() -> None:
+        types = dict(submission.dtypes)
+        delivered = read_csv(spark, f"{out}/submission.csv", types, SUBMISSION_SEPARATOR)
+        report_checks(delivered, horizon, f"{out}/submission_checks.json", dated=False)
+
+    files = ["submission.csv", "submission.csv.gz"]
+    progress.run(files, lambda: write_submission(submission, f"{out}/submission"))
+    progress.run(["submission_checks.json"], check_delivered)
     try:
-        progress.run(
-            "trend_backtest_scores.csv", lambda: store_trend_backtest(labelled, top_n, model, out)
-        )
+        files = ["trend_backtest_predictions.parquet", "trend_backtest_scores.csv"]
+        progress.run(files, lambda: store_trend_backtest(labelled, top_n, model, out))
     except Exception:
         log.warning("The backtest failed; the submission is not affected", exc_info=True)
 

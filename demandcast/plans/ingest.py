@@ -3,13 +3,12 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandcast.operators import cleaning
 from demandcast.plans import inputs
 from demandcast.sources import readers
 from demandcast.sources.readers import read_table, scan_by_signature, table_path
-from demandcast.sources.sinks import preview, write_parquet, write_report
+from demandcast.sources.sinks import preview, write_by_month, write_parquet, write_report
 from demandcast.sources.storage import output_folder
 
 
@@ -17,7 +16,7 @@ def ingest_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Find the transactions in a raw folder by their columns and write their readable lines."""
-    (source,) = scan_by_signature(spark, data_dir, readers.TRANSACTIONS)
+    source = scan_by_signature(spark, data_dir, readers.TRANSACTIONS)
     return _store(cleaning.clean_transactions(source.rows), out_dir, inputs.CLEAN_TRANSACTIONS)
 
 
@@ -26,25 +25,26 @@ def ingest_all_transaction_files(
 ) -> DataFrame:
     """Clean every transactions data set of a raw folder into one table, tagged by ``source``.
 
-    Each is read in its own layout, so they may differ in types and in their date column.
+    They may differ in types and in their date column. Those that share a layout share a scan.
     """
-    sources = scan_by_signature(spark, data_dir, readers.TRANSACTIONS, first_only=False)
+    source = readers.data_set_name(spark, data_dir)
     lines = [
-        cleaning.clean_transactions(rows).select(F.lit(name).alias("source"), "*")
-        for name, rows in sources
+        cleaning.clean_transactions(rows.withColumn("source", source), keep=["source"])
+        for rows in readers.scan_all_by_signature(spark, data_dir, readers.TRANSACTIONS)
     ]
-    return _store(reduce(DataFrame.unionByName, lines), out_dir, inputs.CLEAN_TRANSACTIONS)
+    stacked = reduce(DataFrame.unionByName, lines).select("source", *cleaning.LINE)
+    return _store(stacked, out_dir, inputs.CLEAN_TRANSACTIONS)
 
 
 def ingest_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the store register in a raw folder and write the first record of each store."""
-    (source,) = scan_by_signature(spark, data_dir, readers.STORES)
+    source = scan_by_signature(spark, data_dir, readers.STORES)
     return _store(cleaning.clean_stores(source.rows), out_dir, inputs.CLEAN_STORES)
 
 
 def ingest_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the catalogue in a raw folder and write each product with its first category."""
-    (source,) = scan_by_signature(spark, data_dir, readers.PRODUCTS)
+    source = scan_by_signature(spark, data_dir, readers.PRODUCTS)
     return _store(cleaning.clean_products(source.rows), out_dir, inputs.CLEAN_PRODUCTS)
 
 
@@ -85,7 +85,8 @@ def clean_long_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     spark = rows.sparkSession
     out = output_folder(spark, out_dir)
-    stored = write_parquet(rows, table_path(out, name))
+    write = write_by_month if "day" in rows.columns else write_parquet
+    stored = write(rows, table_path(out, name))
     shape = {"n_rows": stored.count(), "columns": stored.columns}
     write_report(spark, f"{out}/{name}_report.json", shape)
     preview(stored, 5)

@@ -1,7 +1,7 @@
 """The tables that jobs start from, and the settings they share.
 
-Sale lines, stores and products are cleaned on the fly from a raw folder. A folder that holds the
-output of the ingest jobs instead is read as it is, so that many jobs can share one cleaning.
+Each is derived on the fly from a raw folder. A folder that holds the stored output of an earlier
+job instead is read as it is, so that many jobs can share one cleaning, rollup or labelling.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,9 @@ from demandcast.operators import cleaning
 from demandcast.operators.joins import attach
 from demandcast.operators.rollup import rollup_observations
 from demandcast.operators.splits import label_holdout
-from demandcast.sources.readers import read_table, table_path
-from demandcast.sources.storage import exists
-from demandcast.weeks import ALL_TIME, Period, calendar_year
+from demandcast.sources.readers import read_days, read_table, table_path
+from demandcast.sources.storage import checkpoint, exists
+from demandcast.weeks import ALL_TIME, Period, calendar_year, days_of, weeks_in
 
 # The year of sales to learn from, the weeks to forecast, and how many series get a trend.
 YEAR = 2022
@@ -24,17 +24,34 @@ STEPS = 4
 TOP_N = 200
 
 CLEAN_TRANSACTIONS, CLEAN_STORES, CLEAN_PRODUCTS = "transactions", "stores", "products"
+RAW_TRANSACTIONS, DAILY = "raw_transactions", "daily"
+LONG_SERIES, WEEKLY_PANEL, LABELLED_PANEL = "long_series", "weekly_panel", "labelled_panel"
+
+LINE_TABLES = (RAW_TRANSACTIONS, CLEAN_TRANSACTIONS)
+
+
+def first_table(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """The first of these tables that a folder has. If it has none, the error names them."""
+    for name in names:
+        if exists(spark, table_path(data_dir, name)):
+            return name
+    raise FileNotFoundError(f"{data_dir} has none of the tables {', '.join(names)}")
 
 
 def sale_lines(
     spark: SparkSession, data_dir: str, period: Period = ALL_TIME, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The clean sale lines of a period. Further columns to ``keep`` need the raw table."""
-    if not keep and _holds_only_clean(spark, data_dir, CLEAN_TRANSACTIONS):
-        lines = read_table(spark, data_dir, CLEAN_TRANSACTIONS).select(*cleaning.LINE)
-        return lines.where(within(F.col("day"), period))
-    raw = read_table(spark, data_dir, "raw_transactions")
-    return cleaning.clean_transactions(raw, period, keep)
+    if not keep and first_table(spark, data_dir, *LINE_TABLES) == CLEAN_TRANSACTIONS:
+        return read_days(spark, data_dir, CLEAN_TRANSACTIONS, period).select(*cleaning.LINE)
+    return cleaning.clean_transactions(read_table(spark, data_dir, RAW_TRANSACTIONS), period, keep)
+
+
+def daily_sales(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+    """Sale lines, or their stored daily sums, for jobs that only add up quantities."""
+    if first_table(spark, data_dir, RAW_TRANSACTIONS, DAILY, CLEAN_TRANSACTIONS) == DAILY:
+        return read_days(spark, data_dir, DAILY, period).select(*cleaning.LINE)
+    return sale_lines(spark, data_dir, period)
 
 
 def stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,27 +77,45 @@ def with_categories(rows: DataFrame, data_dir: str) -> DataFrame:
 
 def observed_lines(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The long table's observations in a period, as sale lines."""
-    return cleaning.clean_long_series(read_table(spark, data_dir, "long_series"), period)
+    return cleaning.clean_long_series(read_table(spark, data_dir, LONG_SERIES), period)
 
 
 def weekly_sums(
     spark: SparkSession, data_dir: str, period: Period, first_day: str = "MON"
 ) -> DataFrame:
     """The long table's observations in a period, summed per series and week."""
-    observations = cleaning.clean_observations(read_table(spark, data_dir, "long_series"), period)
+    observations = cleaning.clean_observations(read_table(spark, data_dir, LONG_SERIES), period)
     return rollup_observations(observations, first_day).drop("n_lines")
 
 
 def panel(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The weekly sums of one calendar year. Its first and last week are partial."""
-    return weekly_sums(spark, data_dir, calendar_year(year))
+    table = first_table(spark, data_dir, LONG_SERIES, WEEKLY_PANEL, LABELLED_PANEL)
+    if table == LONG_SERIES:
+        return weekly_sums(spark, data_dir, calendar_year(year))
+    return _stored_panel(spark, data_dir, table, year).drop("split")
+
+
+def labelled_panel(spark: SparkSession, data_dir: str, year: int, anew: bool = False) -> DataFrame:
+    """The panel of one calendar year with its holdout ``split``, as stored unless wanted ``anew``.
+
+    Labelling looks at the panel twice. Its sums are kept, so the long table is scanned only once.
+    """
+    tables = [LONG_SERIES, WEEKLY_PANEL] if anew else [LONG_SERIES, LABELLED_PANEL, WEEKLY_PANEL]
+    table = first_table(spark, data_dir, *tables)
+    if table == LABELLED_PANEL:
+        return _stored_panel(spark, data_dir, table, year)
+    weekly = panel(spark, data_dir, year)
+    return label_holdout(checkpoint(weekly) if table == LONG_SERIES else weekly, year)
 
 
-def labelled_panel(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """The panel of one calendar year with its holdout ``split``."""
-    return label_holdout(panel(spark, data_dir, year), year)
+def _stored_panel(spark: SparkSession, data_dir: str, table: str, year: int) -> DataFrame:
+    """Parquet's statistics answer the test of the year without reading the rows."""
+    rows = read_table(spark, data_dir, table)
+    if not rows.where(~within(F.col("week"), days_of(weeks_in(calendar_year(year))))).isEmpty():
+        raise ValueError(f"{table_path(data_dir, table)} is not the panel of {year}")
+    return rows
 
 
 def _holds_only_clean(spark: SparkSession, data_dir: str, name: str) -> bool:
-    raw, clean = (exists(spark, table_path(data_dir, table)) for table in (f"raw_{name}", name))
-    return clean and not raw
+    return first_table(spark, data_dir, f"raw_{name}", name) == name

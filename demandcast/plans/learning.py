@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.dates import week_start
 from demandcast.layouts import KEY
-from demandcast.models import demand, lag_regression, peers, sale_probability
+from demandcast.models import demand, expected_demand, lag_regression, peers, sale_probability
 from demandcast.models.regression import save_and_load
+from demandcast.models.trend import TrendModel
 from demandcast.operators.columns import stack_forecasts
+from demandcast.operators.ensemble import ensemble_forecast
 from demandcast.operators.joins import attach
 from demandcast.operators.metrics import score_table
+from demandcast.operators.scoring import SERIES_WEEK
 from demandcast.operators.series import series_volume
 from demandcast.plans import inputs
-from demandcast.plans.inputs import STEPS, YEAR
+from demandcast.plans.inputs import STEPS, TOP_N, YEAR
 from demandcast.sources.readers import table_path
 from demandcast.sources.sinks import write_csv, write_parquet, write_report
 from demandcast.sources.storage import checkpoint, output_folder
-from demandcast.weeks import backtest_window, calendar_year
+from demandcast.weeks import backtest_window, calendar_year, days_of, forecast_window
 
 
 def pooled_lag_regression(
@@ -53,7 +56,7 @@ def global_demand_model(
         inputs.products(spark, data_dir),
         cutoff,
     )
-    model = save_and_load(demand.fit_demand_model(features), f"{out}/demand_model")
+    model = save_and_load(spark, demand.fit_demand_model(features), f"{out}/demand_model")
     predictions = demand.predict_demand(model, features.where(F.col("week") > cutoff))
     stored = write_parquet(predictions, table_path(out, "demand_model_predictions"))
     forecasts = {"global": F.col("yhat"), "baseline": F.col("baseline")}
@@ -73,12 +76,46 @@ def sale_probability_model(
     """Predict for each holdout week the chance that a series sells at all."""
     cutoff, _ = backtest_window(year, steps)
     panel = inputs.panel(spark, data_dir, year)
-    calendars = checkpoint(sale_probability.sale_calendars(panel, cutoff, steps))
+    calendars = checkpoint(sale_probability.sale_calendars(panel, cutoff))
     model = sale_probability.fit_sale_model(calendars, steps)
-    model = save_and_load(model, f"{output_folder(spark, out_dir)}/sale_probability_model")
+    model = save_and_load(spark, model, f"{output_folder(spark, out_dir)}/sale_probability_model")
     return sale_probability.predict_sales(model, calendars, cutoff, steps)
 
 
+def expected_demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    year: int = YEAR,
+    steps: int = STEPS,
+) -> DataFrame:
+    """Forecast January as each series' chance of a sale times its size, and score it on all weeks.
+
+    The stored forecast rests on the year alone. The result adds the ``qty`` sold since, which is 0
+    where nothing is known yet. The scores also charge for silent weeks and for unknown series, and
+    stand beside those of the ensemble.
+    """
+    out = output_folder(spark, out_dir)
+    cutoff, horizon = forecast_window(year, steps)
+    labelled = inputs.labelled_panel(spark, data_dir, year)
+    series = checkpoint(expected_demand.describe_series(labelled, cutoff))
+    model = sale_probability.fit_sale_model(series, steps)
+    model = save_and_load(spark, model, f"{out}/expected_demand_model")
+    forecast = expected_demand.predict_demand(model, series, cutoff, steps)
+    forecast = write_parquet(forecast, table_path(out, "expected_demand"))
+
+    actuals = checkpoint(inputs.weekly_sums(spark, data_dir, days_of(horizon)))
+    rival = ensemble_forecast(labelled, cutoff, horizon, TOP_N, TrendModel())
+    both = forecast.join(rival.select(*SERIES_WEEK, F.col("qty").alias("units")), SERIES_WEEK)
+    outcomes = both.join(actuals, SERIES_WEEK, "full").fillna(0)
+    models = {"expected_demand": F.col("yhat"), "ensemble": F.col("units").cast("double")}
+    scores = score_table(outcomes.select("qty", stack_forecasts(models)), {"model": models})
+    write_csv(scores, f"{out}/expected_demand_scores.csv")
+    with_sales = forecast.join(actuals, SERIES_WEEK, "left").fillna({"qty": 0.0})
+    return with_sales.select(*SERIES_WEEK, "probability", "sale_size", "yhat", "qty", "baseline")
+
+
 def new_series_candidates(
     spark: SparkSession, data_dir: str, *, year: int = YEAR, holdout_weeks: int = 8, count: int = 10
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.layouts import KEY
-from demandcast.operators import features, profiling, rollup, splits
+from demandcast.operators import features, profiling, returns, rollup, splits
 from demandcast.plans import inputs
 from demandcast.plans.inputs import YEAR
 from demandcast.sources.readers import table_path
-from demandcast.sources.sinks import preview, write_parquet, write_report
+from demandcast.sources.sinks import preview, write_by_month, write_parquet, write_report
 from demandcast.sources.storage import output_folder
 from demandcast.weeks import calendar_year, iso_weeks, last_monday
 
@@ -16,25 +16,34 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write net units per day, store and product, and report how far that shrinks the lines."""
     out = output_folder(spark, out_dir)
     daily = rollup.rollup_daily(inputs.sale_lines(spark, data_dir))
-    stored = write_parquet(daily, table_path(out, "daily"))
+    stored = write_by_month(daily, table_path(out, inputs.DAILY))
     summary = profiling.rollup_summary(stored).first()
     write_report(spark, f"{out}/daily_report.json", summary.asDict())
     preview(stored, 5)
     return stored.drop("n_lines")
 
 
+def match_returns_to_sales(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write daily demand with each return booked against the latest earlier sales of its series."""
+    daily = rollup.rollup_daily(inputs.daily_sales(spark, data_dir))
+    path = table_path(output_folder(spark, out_dir), "daily_demand")
+    return write_by_month(returns.cancel_returns(daily), path)
+
+
 def build_long_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write daily sums of the sale lines as the long table that the modelling jobs read."""
-    long_series = rollup.to_long_series(inputs.sale_lines(spark, data_dir))
-    return write_parquet(long_series, table_path(output_folder(spark, out_dir), "long_series"))
+    long_series = rollup.to_long_series(inputs.daily_sales(spark, data_dir))
+    return write_parquet(long_series, table_path(output_folder(spark, out_dir), inputs.LONG_SERIES))
 
 
 def weekly_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: int = YEAR
 ) -> DataFrame:
     """Write a calendar year of the long table as sums per series and Monday week."""
-    panel = inputs.panel(spark, data_dir, year).orderBy("week", *KEY)
-    return write_parquet(panel, table_path(output_folder(spark, out_dir), "weekly_panel"))
+    panel = inputs.weekly_sums(spark, data_dir, calendar_year(year)).orderBy("week", *KEY)
+    return write_parquet(panel, table_path(output_folder(spark, out_dir), inputs.WEEKLY_PANEL))
 
 
 def weekly_panel_tuesday(
@@ -48,13 +57,13 @@ def holdout_splits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: int = YEAR
 ) -> DataFrame:
     """Write the panel with its last four weeks labelled ``val4`` and the four before ``val8``."""
-    labelled = inputs.labelled_panel(spark, data_dir, year)
-    return write_parquet(labelled, table_path(output_folder(spark, out_dir), "labelled_panel"))
+    labelled = inputs.labelled_panel(spark, data_dir, year, anew=True)
+    return write_parquet(labelled, table_path(output_folder(spark, out_dir), inputs.LABELLED_PANEL))
 
 
 def iso_weekly_splits(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Sum sale lines per ISO week, with weeks 1 to 48 as ``train`` and 49 to 52 as ``val``."""
-    weekly = rollup.rollup_iso_weekly(inputs.sale_lines(spark, data_dir, iso_weeks(year)), year)
+    weekly = rollup.rollup_iso_weekly(inputs.daily_sales(spark, data_dir, iso_weeks(year)), year)
     return splits.split_by_iso_week(weekly.select(*KEY, "iso_week", "qty"))
 
 

@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.operators import scoring, submission, validation
+from demandcast.operators import blending, scoring, submission, validation
 from demandcast.plans import inputs
 from demandcast.plans.inputs import STEPS, YEAR
-from demandcast.sources.readers import read_table
-from demandcast.sources.sinks import write_csv
-from demandcast.sources.storage import output_folder
+from demandcast.sources.readers import read_table, table_path
+from demandcast.sources.sinks import write_csv, write_parquet
+from demandcast.sources.storage import checkpoint, output_folder
 from demandcast.weeks import calendar_year, days_of, forecast_window
 
 
@@ -56,6 +56,23 @@ def score_partner_forecasts(
     return scoring.score_models(_partner_forecasts(spark, data_dir, horizon), actuals)
 
 
+def blend_partner_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    year: int = YEAR,
+    steps: int = STEPS,
+) -> DataFrame:
+    """Combine the outside models, weighting each by its accuracy in the weeks already past."""
+    out = output_folder(spark, out_dir)
+    _, horizon = forecast_window(year, steps)
+    forecasts = checkpoint(scoring.mean_forecasts(_partner_forecasts(spark, data_dir, horizon)))
+    errors = blending.past_errors(forecasts, inputs.weekly_sums(spark, data_dir, days_of(horizon)))
+    errors = write_parquet(errors, table_path(out, "partner_past_errors"))
+    return write_parquet(blending.consensus(forecasts, errors), table_path(out, "consensus"))
+
+
 def _partner_forecasts(spark: SparkSession, data_dir: str, horizon: Sequence[date]) -> DataFrame:
     forecasts = submission.model_forecasts(read_table(spark, data_dir, "partner_forecasts"))
     return submission.in_horizon(forecasts, horizon)

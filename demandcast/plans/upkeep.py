@@ -1,24 +1,27 @@
 """Jobs that keep stored tables current by merging changes instead of rebuilding them.
 
-Run again with the same ``out_dir``, each continues where it stopped and changes nothing twice.
+Run again with the same ``out_dir``, each continues where it stopped and takes in whatever has
+arrived since. The result is then that of a fresh run.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import to_units
 from demandcast.layouts import KEY
-from demandcast.operators import baselines, revisions
+from demandcast.operators import baselines, metrics, revisions, vintages
 from demandcast.operators.cleaning import clean_transactions
 from demandcast.plans import inputs
 from demandcast.plans.inputs import STEPS, YEAR
+from demandcast.sources.deliveries import open_deliveries
 from demandcast.sources.readers import read_table, table_path
-from demandcast.sources.storage import output_folder
-from demandcast.sources.stored_table import BUCKETS, Grain, StoredTable, by_bucket, by_date
-from demandcast.weeks import DAY, closing_iso_weeks, forecast_window
+from demandcast.sources.sinks import replace_dates, stored_dates, write_csv
+from demandcast.sources.storage import checkpoint, materialize, output_folder
+from demandcast.sources.stored_table import StoredTable, sums
+from demandcast.weeks import DAY, WEEK, Period, closing_iso_weeks, days_of, forecast_window
 
 
 def incremental_daily_merge(
@@ -27,13 +30,12 @@ def incremental_daily_merge(
     out_dir: str | None = None,
     *,
     monthly_from: date = date(YEAR, 12, 1),
-    partition_by: Grain = "month",
 ) -> DataFrame:
     """Merge the sale lines into the daily table load by load, however old their days are.
 
     All that was loaded before the month of ``monthly_from`` is the first load, and each month of
-    ``loaded_at`` from then on is another. Only rows loaded after the last applied load are
-    taken, so a month that was still running is continued by the next run.
+    ``loaded_at`` from then on is another. A later run reads only the files that are new, whatever
+    their lines' ``loaded_at``. If a file that was merged has changed, the table is built anew.
     """
     table = StoredTable(
         spark,
@@ -41,23 +43,47 @@ def incremental_daily_merge(
         "day date, store_id string, product_id string, "
         "qty double, n_lines bigint, last_loaded_at timestamp_ntz",
         keys=["day", *KEY],
-        partition=by_date("day", partition_by),
+        totals={**sums("qty", "n_lines"), "last_loaded_at": "max(last_loaded_at)"},
     )
-    raw = read_table(spark, data_dir, "raw_transactions")
-    for name, load in _new_loads(raw, monthly_from, table.applied_loads()):
-        subtotals = (
-            clean_transactions(load, keep=["loaded_at"])
-            .groupBy("day", *KEY)
-            .agg(
-                F.sum("qty").alias("qty"),
-                F.count("*").alias("n_lines"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
-        )
-        table.accumulate(subtotals, name, qty=F.sum, n_lines=F.sum, last_loaded_at=F.max)
+    source = table_path(data_dir, inputs.RAW_TRANSACTIONS)
+    for delivery in open_deliveries(spark, source, f"{table.path}.deliveries"):
+        # A delivery that was begun is cut into the same loads again, even if the option changed.
+        cut = (table.note() or {}).get(delivery.name, monthly_from.isoformat())
+        for number, (month, subtotals) in enumerate(_loads(delivery.rows, date.fromisoformat(cut))):
+            apply = table.replace if delivery.whole and number == 0 else table.merge
+            apply(subtotals, load=f"{delivery.name}-{month}", note={delivery.name: cut})
     return table.read()
 
 
+def forecast_archive_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_run: date = date.fromisocalendar(YEAR, 1, 1),
+    last_run: date = date.fromisocalendar(YEAR + 1, STEPS, 1),
+    weeks: int = 8,
+) -> DataFrame:
+    """Archive each Monday's mean forecast from the lines that had arrived by then, and score it.
+
+    The runs from ``first_run`` to ``last_run`` are replaced, and others stay. The result and the
+    scores set all runs of the archive against the sales that are known now.
+    """
+    out = output_folder(spark, out_dir)
+    path = table_path(out, "forecast_archive")
+    period = days_of([first_run - weeks * WEEK, last_run, *stored_dates(spark, path, "run_date")])
+    lines = inputs.sale_lines(spark, data_dir, period, keep=["loaded_at"])
+    weekly = checkpoint(vintages.sums_by_arrival(lines, weeks))
+    runs = vintages.forecast_runs(weekly, first_run, last_run, weeks)
+    archive = replace_dates(runs, path, "run_date", Period(first_run, last_run))
+
+    outcomes = checkpoint(vintages.with_actuals(archive, weekly))
+    scored = outcomes.withColumnsRenamed({"units": "yhat", "actual_qty": "qty"})
+    scores = metrics.wmape(scored, ["run_date"]).select("run_date", "n_rows", "wmape")
+    write_csv(scores.orderBy("run_date"), f"{out}/forecast_archive_scores.csv")
+    return outcomes
+
+
 def refresh_forecast_late_lines(
     spark: SparkSession,
     data_dir: str,
@@ -66,7 +92,6 @@ def refresh_forecast_late_lines(
     year: int = YEAR,
     weeks: int = 8,
     published_on: date | None = None,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Revise the year-end mean forecast for lines that came after it, and show what changed.
 
@@ -81,11 +106,12 @@ def refresh_forecast_late_lines(
         table_path(output_folder(spark, out_dir), f"revised_forecast_{year}"),
         "store_id string, product_id string, old_qty bigint, new_qty bigint, action string",
         keys=KEY,
-        partition=by_bucket(KEY, buckets),
     )
     on_time = baselines.year_end_levels(lines.where(F.col("loaded_at") < published_on), weeks)
-    table.upsert(revisions.first_edition(on_time), load="first-edition")
-    table.upsert(revisions.revised_levels(table.read(), baselines.year_end_levels(lines, weeks)))
+    latest = baselines.year_end_levels(lines, weeks)
+    editions = checkpoint(revisions.compare_editions(on_time, latest))
+    table.merge(revisions.first_edition(editions), load="first-edition")
+    table.revise(editions)
     return table.read()
 
 
@@ -96,40 +122,40 @@ def merge_planner_overrides(
     *,
     year: int = YEAR,
     steps: int = STEPS,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Store the moving-average forecast once, then upsert the planners' latest entries into it."""
+    """Store the moving-average forecast, then upsert the planners' latest entries into it.
+
+    A later run writes just the rows that newer sales or entries have changed.
+    """
     cutoff, horizon = forecast_window(year, steps)
     table = StoredTable(
         spark,
         table_path(output_folder(spark, out_dir), f"planned_forecast_{year}"),
         "store_id string, product_id string, week date, qty bigint, source string",
         keys=[*KEY, "week"],
-        partition=by_bucket(KEY, buckets),
     )
     base = baselines.moving_average_forecast(inputs.panel(spark, data_dir, year), cutoff, horizon)
     qty, source = to_units(F.col("yhat")).alias("qty"), F.lit("model").alias("source")
-    table.upsert(base.select(*KEY, "week", qty, source), load="model")
+    base = checkpoint(base.select(*KEY, "week", qty, source))
+    table.merge(base, load="first-edition")
     plan = revisions.latest_plan(read_table(spark, data_dir, "weekly_plans"), horizon)
-    table.upsert(revisions.planner_overrides(table.read(), plan))
+    table.revise(revisions.with_overrides(base, plan))
     return table.read()
 
 
-def _new_loads(
-    raw: DataFrame, monthly_from: date, applied: Sequence[str]
-) -> Iterator[tuple[str, DataFrame]]:
-    """The name and raw rows of each load still to apply, in order.
-
-    A load is named by its latest ``loaded_at``, in a form that can be a file name.
-    """
-    loaded_at = F.col("loaded_at")
-
-    def end_of(load: str) -> Column:
-        return F.lit(load.replace("_", ":")).cast("timestamp_ntz")
-
-    remaining = raw.where(loaded_at > end_of(max(applied))) if applied else raw
-    month = F.when(loaded_at >= monthly_from.replace(day=1), F.trunc(loaded_at, "month"))
-    name = F.translate(F.max(loaded_at).cast("string"), " :", "T_").alias("name")
-    for (load,) in sorted(remaining.groupBy(month).agg(name).select("name").collect()):
-        yield load, remaining.where(loaded_at <= end_of(load))
-        remaining = raw.where(loaded_at > end_of(load))
+def _loads(raw: DataFrame, monthly_from: date) -> Iterator[tuple[date, DataFrame]]:
+    """The month and the daily subtotals of each load, in order, from one scan of the lines."""
+    before = (monthly_from.replace(day=1) - DAY).replace(day=1)
+    month = F.greatest(F.trunc("loaded_at", "month"), F.lit(before))
+    subtotals = materialize(
+        clean_transactions(raw, keep=["loaded_at"])
+        .groupBy(month.alias("load"), "day", *KEY)
+        .agg(
+            F.sum("qty").alias("qty"),
+            F.count("*").alias("n_lines"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .sortWithinPartitions("load")
+    )
+    for (load,) in sorted(subtotals.select("load").distinct().collect()) or [(before,)]:
+        yield load, subtotals.where(F.col("load") == load).drop("load")

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ class Progress:
     """Notes each finished stage and its settings in the output folder, one per line.
 
     A stage is skipped if it and all stages before it were finished with the same settings and its
-    output is still there. Once one stage runs, all later ones do.
+    outputs are still there. Once one stage runs, all later ones do.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -26,12 +26,12 @@ class Progress:
         self._finished = (read_text(spark, self._path) or "").splitlines()
         self._position = 0
 
-    def run(self, output: str, write: Callable[[], object], **settings: object) -> None:
-        """Call ``write``, which makes the file or folder ``output``, unless that is done."""
-        note = json.dumps({"output": output, **settings}, default=str)
+    def run(self, outputs: Sequence[str], write: Callable[[], object], **settings: object) -> None:
+        """Call ``write``, which makes the files or folders ``outputs``, unless that is done."""
+        note = json.dumps({"outputs": outputs, **settings}, default=str)
         noted = self._finished[self._position : self._position + 1] == [note]
-        if noted and exists(self._spark, f"{self._folder}/{output}"):
-            log.info("Keeping %s from an earlier run", output)
+        if noted and all(exists(self._spark, f"{self._folder}/{name}") for name in outputs):
+            log.info("Keeping %s from an earlier run", ", ".join(outputs))
         else:
             self._save(self._finished[: self._position])
             write()
@@ -40,9 +40,9 @@ class Progress:
 
     def table(self, name: str, build: Callable[[], DataFrame], **settings: object) -> DataFrame:
         """A stage that writes one Parquet table. Returns the stored table."""
-        path = table_path(self._folder, name)
-        self.run(name + SUFFIX, lambda: write_parquet(build(), path), **settings)
-        return read_table(self._spark, self._folder, name)
+        path, written = table_path(self._folder, name), []
+        self.run([name + SUFFIX], lambda: written.append(write_parquet(build(), path)), **settings)
+        return written[0] if written else read_table(self._spark, self._folder, name)
 
     def _save(self, finished: list[str]) -> None:
         self._finished = finished

@@ -1,19 +1,29 @@
 """Reading Parquet data sets by name, or by the columns they have."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast import layouts
-from demandcast.sources.storage import list_names
+from demandcast.functions.dates import within
+from demandcast.sources.storage import is_file, list_names, qualified
+from demandcast.sources.stored_table import StoredTable
+from demandcast.sources.task_files import layout_of
+from demandcast.weeks import Period
 
 SUFFIX = ".parquet"
 
+# The partition column of tables with a row per day.
+MONTH = "month"
+
 # Each schema costs a one-task Spark job, so several are read at a time.
 SCHEMA_READERS = 8
 
@@ -63,30 +73,70 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of a folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """The table ``name`` of a folder, be it plain Parquet or kept current by merges."""
+    path = table_path(folder, name)
+    stored = StoredTable.find(spark, path)
+    return stored.read() if stored else spark.read.parquet(path)
+
+
+def read_days(spark: SparkSession, folder: str, name: str, period: Period) -> DataFrame:
+    """The rows whose ``day`` lies in a period. Of a table stored by month, no other is opened."""
+    rows = read_table(spark, folder, name).where(within(F.col("day"), period))
+    if MONTH not in rows.columns:
+        return rows
+    months = Period(period.first and period.first.replace(day=1), period.last)
+    return rows.where(within(F.col(MONTH).cast("date"), months)).drop(MONTH)
+
+
+def read_paths(spark: SparkSession, paths: Sequence[str], base: str | None = None) -> DataFrame:
+    """Exactly these Parquet paths, none taken as a pattern. ``base`` is the table they are from."""
+    reader = spark.read
+    if base and not is_file(spark, base):
+        reader = reader.option("basePath", base)
+    return reader.parquet(*(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths))
 
 
-def scan_by_signature(
-    spark: SparkSession, folder: str, signature: Signature, first_only: bool = True
-) -> list[DataSet]:
-    """The data sets of a mixed folder that have a role, or only the first of them, in name order.
+def scan_by_signature(spark: SparkSession, folder: str, signature: Signature) -> DataSet:
+    """The first data set of a mixed folder, in name order, that has a role.
 
     Raises ``FileNotFoundError`` if the folder holds no Parquet data, and ``LookupError``, listing
     the schemas seen, if none fits.
     """
-    matches, others = [], []
-    for data_set in _data_sets(spark, folder):
-        (matches if signature.matches(data_set.rows.columns) else others).append(data_set)
-        if matches and first_only:
-            break
-    if not matches:
-        seen = "".join(f"\n  {name}: {', '.join(rows.columns)}" for name, rows in others)
-        raise LookupError(f"No {signature.role} data set in {folder}. Schemas seen:{seen}")
-    return matches
+    singles = [[name] for name in _data_set_names(spark, folder)]
+    return next(_matching(spark, folder, singles, signature))
+
+
+def scan_all_by_signature(
+    spark: SparkSession, folder: str, signature: Signature
+) -> list[DataFrame]:
+    """All data sets of a mixed folder that have a role, as one scan for each layout among them.
+
+    Their footers are read by the tasks of a single job. Fails like :func:`scan_by_signature`.
+    """
+    names, location = _data_set_names(spark, folder), qualified(spark, folder)
+    paths = pa.table({"name": names, "path": [table_path(location, name) for name in names]})
+
+    @F.arrow_udf("string")
+    def read_layouts(paths: pa.Array) -> pa.Array:
+        return pa.array(map(layout_of, paths.to_pylist()), pa.string())
+
+    tasks = min(len(names) // SCHEMA_READERS + 1, spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame(paths).repartition(tasks)
+    alike = {}
+    for name, layout in sorted(listed.select("name", read_layouts("path")).collect()):
+        alike.setdefault(layout or name, []).append(name)
+    return [rows for _, rows in _matching(spark, folder, list(alike.values()), signature)]
+
+
+def data_set_name(spark: SparkSession, folder: str) -> Column:
+    """For rows scanned from a folder, the name of the data set that each is from."""
+    depth = len(re.split("/+", qualified(spark, folder).rstrip("/")))
+    escaped = F.split("_metadata.file_path", "/+")[depth]
+    entry = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.left(entry, F.length(entry) - len(SUFFIX))
 
 
-def _data_sets(spark: SparkSession, folder: str) -> Iterator[DataSet]:
+def _data_set_names(spark: SparkSession, folder: str) -> list[str]:
     names = [
         entry.removesuffix(SUFFIX)
         for entry in list_names(spark, folder)
@@ -94,10 +144,27 @@ def _data_sets(spark: SparkSession, folder: str) -> Iterator[DataSet]:
     ]
     if not names:
         raise FileNotFoundError(f"No Parquet data set in {folder}")
+    return names
 
-    @inheritable_thread_target(spark)
-    def open_data_set(name: str) -> DataSet:
-        return DataSet(name, read_table(spark, folder, name))
 
-    with ThreadPoolExecutor(SCHEMA_READERS) as pool:
-        yield from pool.map(open_data_set, names)
+def _matching(
+    spark: SparkSession, folder: str, groups: Sequence[Sequence[str]], signature: Signature
+) -> Iterator[DataSet]:
+    """Each group of names that has the role, read as one data set under its first name."""
+
+    @inheritable_thread_target(spark)
+    def open_group(names: Sequence[str]) -> DataSet:
+        return DataSet(names[0], read_paths(spark, [table_path(folder, name) for name in names]))
+
+    others = []
+    for start in range(0, len(groups), SCHEMA_READERS):
+        with ThreadPoolExecutor(SCHEMA_READERS) as pool:
+            opened = list(pool.map(open_group, groups[start : start + SCHEMA_READERS]))
+        for data_set in opened:
+            if signature.matches(data_set.rows.columns):
+                yield data_set
+            else:
+                others.append(f"\n  {data_set.name}: {', '.join(data_set.rows.columns)}")
+    if len(others) == len(groups):
+        seen = "".join(others)
+        raise LookupError(f"No {signature.role} data set in {folder}. Schemas seen:{seen}")

@@ -7,11 +7,15 @@ steps see exactly what was stored and do not compute it again.
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandcast.sources.storage import read_text, write_text
+from demandcast.sources.readers import MONTH
+from demandcast.sources.storage import checkpoint, list_names, read_text, write_text
+from demandcast.weeks import Period
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +40,40 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_by_month(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet table with a folder for each month of its ``day``."""
+    spark, with_month = rows.sparkSession, rows.withColumn(MONTH, F.trunc("day", "month"))
+    writer = with_month.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=MONTH)
+    if not any(name.startswith(f"{MONTH}=") for name in list_names(spark, path)):
+        # Without rows there is no folder, and so no file from which readers could learn the schema.
+        return write_parquet(rows.limit(0), path)
+    log.info("Wrote %s", path)
+    return spark.read.schema(with_month.schema).parquet(path).drop(MONTH)
+
+
+def stored_dates(spark: SparkSession, path: str, column: str) -> list[date]:
+    """The dates for which a table that is partitioned by a date column has a folder."""
+    names = (name.partition("=") for name in list_names(spark, path))
+    return [date.fromisoformat(value) for key, _, value in names if key == column]
+
+
+def replace_dates(rows: DataFrame, path: str, column: str, period: Period) -> DataFrame:
+    """Replace the partitions of a closed period by these rows, and leave all others as they are.
+
+    Spark stages the new folders and moves each into place whole.
+    """
+    spark, rows = rows.sparkSession, checkpoint(rows.hint("rebalance", column))
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+    filled = {day for (day,) in rows.select(column).distinct().collect()}
+    for day in set(stored_dates(spark, path, column)) - filled:
+        if period.first <= day <= period.last:
+            rows.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
+    log.info("Wrote %d partitions of %s", len(filled), path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_csv(
     rows: DataFrame,
     path: str,
@@ -58,6 +96,15 @@ def write_csv(
     return reader.csv(path, sep=sep, multiLine=True)
 
 
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], sep: str = ",") -> DataFrame:
+    """An export as its receiver sees it: with the columns that its header names, in that order.
+
+    A field that is empty, or not of the type given for its column, is null.
+    """
+    text = spark.read.options(**CSV_DIALECT).csv(path, sep=sep, multiLine=True)
+    return text.select(*(text[name].try_cast(types.get(name, "string")) for name in text.columns))
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of JSON lines."""
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)

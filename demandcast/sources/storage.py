@@ -50,14 +50,20 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
     }
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, such as a report or a progress marker."""
-    file_system, location = _locate(spark, path)
+def write_text(spark: SparkSession, path: str, text: str, atomic: bool = False) -> None:
+    """Write a small UTF-8 file, such as a report or a progress marker.
+
+    An ``atomic`` file must be new, and gets its name only once it is complete.
+    """
+    folder, slash, name = str(path).rpartition("/")
+    file_system, location = _locate(spark, f"{folder}{slash}.{name}" if atomic else path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if atomic and not file_system.rename(location, _locate(spark, path)[1]):
+        raise FileExistsError(f"{path} could not be put in place")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -1,135 +1,157 @@
-"""Merging changes into a partitioned Parquet table."""
+"""A table that is kept current by adding each load as a small Parquet folder of its own."""
 
-import uuid
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import reduce
+from itertools import count
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from demandcast.sources.storage import cached, exists, list_names, read_text, write_text
+from demandcast.sources.storage import (
+    checkpoint,
+    exists,
+    fingerprint,
+    list_names,
+    read_text,
+    write_text,
+)
 
-PARTITION = "part"
+DEFINITION = "_table.json"
 
-BUCKETS = 8
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-Grain = Literal["day", "week", "month"]
-
-
-def by_date(column: str, grain: Grain) -> str:
-    """Partition by a date column. A finer grain rewrites less per merge, but makes more files."""
-    return column if grain == "day" else f"trunc({column}, '{grain}')"
-
-
-def by_bucket(keys: Sequence[str], buckets: int) -> str:
-    """Partition by a hash of the keys, for tables without a date."""
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+# Beyond this many layers the newest are folded into one, and with them each older layer that is at
+# most twice their size. A row is so rewritten a logarithmic number of times.
+MAX_LAYERS = 12
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A plain Parquet table with one row per ``keys``, kept current by one writer at a time.
-
-    A merge rewrites only the partitions that its changes fall in. Replacing partitions is not
-    atomic, so the merged rows are first staged beside the table, in ``<path>.merges``. A merge that
-    stopped halfway is finished from there, and a named load that was finished is never applied
-    again.
+    """One row per ``keys``, stored as layers of changes that are resolved when it is read.
 
-    Changes have the table's columns and one row per key. ``partition`` is a SQL expression of the
-    keys alone, so that a row never changes partition.
+    ``totals`` gives, for each other column, the SQL aggregate that combines a key's rows. Without
+    it a key's latest row counts. A load takes effect when a small version file lists its layer, so
+    a stop leaves it either whole or absent. There may be one writer at a time. The folders of
+    folded layers are used again, so a reader must not outlast the next two loads.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    partition: str
-
-    def read(self) -> DataFrame:
-        """The current rows, after finishing any merge that was stopped. None before the first."""
-        self._publish_staged()
-        if self._is_new():
-            return self.spark.createDataFrame([], self.schema)
-        return self._read_files(self.path).drop(PARTITION)
-
-    def applied_loads(self) -> list[str]:
-        """The sorted names of the loads that are in the table."""
-        self._publish_staged()
-        return list_names(self.spark, self._journal("applied"))
-
-    def upsert(self, changes: DataFrame, load: str | None = None) -> None:
-        """Insert rows with new keys and replace those with known keys."""
-
-        def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
-            return stored.join(changed, same_key, "left_anti").unionByName(changed)
-
-        self._merge(changes, replace, load or uuid.uuid4().hex)
-
-    def accumulate(self, changes: DataFrame, load: str, **totals: Callable[[str], Column]) -> None:
-        """Add a load's subtotals. ``totals`` gives the aggregate that combines each column."""
-
-        def add(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            aggregates = [total(name).alias(name) for name, total in totals.items()]
-            return stored.unionByName(changed).groupBy(*self.keys).agg(*aggregates)
-
-        self._merge(changes, add, load)
-
-    def _merge(self, changes: DataFrame, combine: Combine, load: str) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``, once per load."""
-        self._publish_staged()
-        if self._has_applied(load):
-            return
-        if self._is_new():
-            self._create(changes, load)
-            return
-        made_with = read_text(self.spark, self._journal("partition"))
-        if made_with != self.partition:
-            raise ValueError(f"{self.path} is partitioned by {made_with}, not by {self.partition}")
-        with cached(changes):
-            touched = changes.select(F.expr(self.partition).alias(PARTITION)).distinct()
-            names = [name for (name,) in touched.select(F.col(PARTITION).cast("string")).collect()]
-            if not names:
-                return
-            stored = self._read_files(self.path).where(F.col(PARTITION).isin(names))
-            merged = self._laid_out(combine(stored.drop(PARTITION), changes))
-            merged.write.parquet(self._journal("staged"), mode="overwrite")
-        write_text(self.spark, self._journal("staged_load"), f"{load}\n")
-        self._publish_staged()
-
-    def _create(self, rows: DataFrame, load: str) -> None:
-        """The first load has nothing to lose, so it needs no staging."""
-        if exists(self.spark, self.path) and not exists(self.spark, self._journal("partition")):
-            raise FileExistsError(f"{self.path} exists, but was not made by merges")
-        write_text(self.spark, self._journal("partition"), self.partition)
-        self._publish(self._laid_out(rows), load, "static")
-
-    def _publish_staged(self) -> None:
-        noted = read_text(self.spark, self._journal("staged_load")) or ""
-        load, fully_written, _ = noted.partition("\n")
-        if fully_written and not self._has_applied(load):
-            self._publish(self._read_files(self._journal("staged")), load, "dynamic")
-
-    def _publish(self, rows: DataFrame, load: str, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=PARTITION)
-        write_text(self.spark, self._journal(f"applied/{load}"), "")
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives small partitions one file and spreads large ones over many tasks."""
-        named = rows.withColumn(PARTITION, F.expr(self.partition)).hint("rebalance", PARTITION)
-        return named.withColumn(PARTITION, F.col(PARTITION).cast("string"))
-
-    def _read_files(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {PARTITION} string").parquet(path)
-
-    def _has_applied(self, load: str) -> bool:
-        return exists(self.spark, self._journal(f"applied/{load}"))
-
-    def _is_new(self) -> bool:
-        return not exists(self.spark, self._journal("applied"))
-
-    def _journal(self, name: str) -> str:
-        return f"{self.path}.merges/{name}"
+    totals: Mapping[str, str] | None = None
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "StoredTable | None":
+        """The stored table at a path, or ``None`` if there is nothing or plain Parquet."""
+        definition = read_text(spark, f"{path}/{DEFINITION}")
+        return cls(spark, path, **json.loads(definition)) if definition else None
+
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those with the keys of some other rows."""
+        return self._current(self._resolve(self._latest()["layers"], keys_of))
+
+    def loads(self) -> list[str]:
+        """The names of the loads that are in the table, oldest first."""
+        return [version.partition("-")[2] for version in self._versions()]
+
+    def note(self) -> Any:
+        """What the latest load was given to remember."""
+        return self._latest()["note"]
+
+    def merge(self, changes: DataFrame, load: str = "", note: Any = None) -> None:
+        """Apply changes with one row per key. A load that has a name is applied only once."""
+        if not load or load not in self.loads():
+            self._add(changes, self._latest()["layers"], load, note)
+
+    def replace(self, rows: DataFrame, load: str = "", note: Any = None) -> None:
+        """Like :meth:`merge`, but on an empty table."""
+        if not load or load not in self.loads():
+            self._add(rows, [], load, note)
+
+    def revise(self, wanted: DataFrame) -> None:
+        """Make a table without ``totals`` equal to these rows, writing only those that differ."""
+        old, new = (
+            rows.select(F.struct(*self.keys).alias("key"), F.struct(*self._columns()).alias(side))
+            for side, rows in (("old", self.read()), ("new", wanted))
+        )
+        differing = old.join(new, "key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        marked = differing.withColumns({"row": F.coalesce("new", "old"), "gone": F.isnull("new")})
+        changes = checkpoint(marked.select("row.*", "gone"))
+        if not changes.isEmpty():
+            self.merge(changes)
+
+    def _add(self, rows: DataFrame, layers: list[dict], load: str, note: Any) -> None:
+        self._define()
+        in_use = {layer["folder"] for layer in self._latest()["layers"]}
+        free = (folder for folder in map("layer-{}".format, count()) if folder not in in_use)
+        layers = [*layers, self._write(rows, next(free))]
+        if len(layers) > MAX_LAYERS:
+            sizes, first = [layer["bytes"] for layer in layers], len(layers) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            folded = self._resolve(layers[first:])
+            layers[first:] = [self._write(folded if first else self._current(folded), next(free))]
+        version = f"{self.path}/_versions/{len(self._versions()):010d}-{load}"
+        write_text(self.spark, version, json.dumps({"layers": layers, "note": note}), atomic=True)
+
+    def _define(self) -> None:
+        definition = json.dumps({"schema": self.schema, "keys": self.keys, "totals": self.totals})
+        if not self._versions():
+            if list_names(self.spark, self.path) and not exists(self.spark, self._definition()):
+                raise FileExistsError(f"{self.path} exists, but was not made by merges")
+            write_text(self.spark, self._definition(), definition)
+        elif (made_with := read_text(self.spark, self._definition())) != definition:
+            raise ValueError(f"{self.path} was made as {made_with}, not as {definition}")
+
+    def _write(self, rows: DataFrame, folder: str) -> dict:
+        """Sorted files let a filter on the first key skip most of a layer."""
+        path = f"{self.path}/{folder}"
+        rows.sortWithinPartitions(*self.keys).write.parquet(path, mode="overwrite")
+        return {"folder": folder, "bytes": fingerprint(self.spark, path)["bytes"]}
+
+    def _resolve(self, layers: Sequence[dict], keys_of: DataFrame | None = None) -> DataFrame:
+        """One row per key of the layers, with ``gone`` for those that were removed."""
+        schema = f"{self.schema}, gone boolean"
+        parts = [
+            self.spark.read.schema(schema).parquet(f"{self.path}/{layer['folder']}")
+            for layer in layers
+        ] or [self.spark.createDataFrame([], schema)]
+        aged = (part.withColumn("age", F.lit(age)) for age, part in enumerate(reversed(parts)))
+        rows = reduce(DataFrame.union, aged)
+        if keys_of is not None:
+            same_key = [rows[key].eqNullSafe(keys_of[key]) for key in self.keys]
+            rows = rows.join(keys_of, same_key, "left_semi")
+        if len(parts) == 1:
+            return rows.drop("age")
+        by_key = rows.groupBy(*self.keys)
+        if self.totals:
+            totals = [F.expr(total).alias(name) for name, total in self.totals.items()]
+            return by_key.agg(*totals, F.lit(False).alias("gone"))
+        latest = F.min_by(F.struct(*self._columns(), "gone"), "age")
+        return by_key.agg(latest.alias("row")).select("row.*")
+
+    def _current(self, resolved: DataFrame) -> DataFrame:
+        return resolved.where(~F.col("gone").eqNullSafe(True)).select(*self._columns())
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _definition(self) -> str:
+        return f"{self.path}/{DEFINITION}"
+
+    def _versions(self) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/_versions")
+        return [name for name in names if name[0].isdigit()]
+
+    def _latest(self) -> dict:
+        if versions := self._versions():
+            return json.loads(read_text(self.spark, f"{self.path}/_versions/{versions[-1]}"))
+        return {"layers": [], "note": None}
+
+
+def sums(*columns: str) -> dict[str, str]:
+    """The ``totals`` of columns that add up."""
+    return {column: f"sum({column})" for column in columns}

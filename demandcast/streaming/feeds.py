@@ -1,21 +1,22 @@
-"""Reading a growing table as a stream, running queries on it, and logging their batches."""
+"""Reading a growing table as a stream, and running queries on it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from demandcast.layouts import FEED_SCHEMAS
-from demandcast.operators.cleaning import dedupe_first
 from demandcast.sources.readers import table_path
-from demandcast.sources.storage import exists, is_file
+from demandcast.sources.storage import is_file
 
 # By default, a file that is moved in with a date a week older than the newest is silently skipped.
 MAX_FILE_AGE = "36500d"
 
+# A backlog is taken in batches of this size, so that a stop repeats no more than that.
+BATCH_SETTING = "spark.demandcast.batchBytes"
+BATCH_BYTES = 32 * 1024**3
+
 HandleBatch = Callable[[DataFrame, int], None]
 
 
@@ -23,8 +24,8 @@ HandleBatch = Callable[[DataFrame, int], None]
 class Feed:
     """A table whose files are taken in the order in which they landed.
 
-    A batch holds up to ``files_per_batch`` files, by default all new ones. Queries stop once they
-    have caught up, unless ``poll_seconds`` tells them to keep looking for more.
+    A batch holds up to ``files_per_batch`` files, by default as many as fit the session's batch
+    size. Queries stop once they have caught up, unless ``poll_seconds`` tells them to keep looking.
     """
 
     spark: SparkSession
@@ -39,6 +40,9 @@ class Feed:
         reader = reader.option("maxFileAge", MAX_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            size = self.spark.conf.get(BATCH_SETTING, str(BATCH_BYTES))
+            reader = reader.option("maxBytesPerTrigger", size)
         path = table_path(self.data_dir, self.name)
         # A stream's source must be a folder or a pattern, so a lone file is given as a pattern.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(self.spark, path) else path)
@@ -77,22 +81,3 @@ class Feed:
         finally:
             for query in queries:
                 query.stop()
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """A Parquet table with a partition per ``batch``. A batch that comes again replaces its own."""
-
-    spark: SparkSession
-    path: str
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
-
-    def latest(self, schema: StructType, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that has one."""
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(StructType([*schema]).add("batch", "long")).parquet(self.path)
-        return dedupe_first(rows.withColumn("batch", -F.col("batch")), keys, "batch").drop("batch")

@@ -1,23 +1,25 @@
 """The streaming jobs. Run again with the same ``out_dir``, each resumes where it stopped.
 
 Lines arrive months late and some are dated in the future, so a watermark would lose rows. Where
-the state would then grow with time, the stored table is the state: each batch is summed and merged
-into the partitions it touches, once. Results do not depend on the order of arrival or on where
-batches begin and end.
+the state would then grow with time, the stored table is the state: each batch is summed and added
+to it, once. What a batch writes is in proportion to the batch, and results do not depend on the
+order of arrival or on where batches begin and end.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.layouts import KEY, STORE_ATTRIBUTES
 from demandcast.operators import cleaning, rollup
+from demandcast.operators.joins import broadcast_if_small
 from demandcast.operators.revisions import latest_plan
-from demandcast.operators.scoring import plan_accuracy
+from demandcast.operators.scoring import SERIES_WEEK, plan_accuracy, plan_totals
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.readers import read_table, table_path
-from demandcast.sources.storage import output_folder
-from demandcast.sources.stored_table import BUCKETS, Grain, StoredTable, by_bucket, by_date
-from demandcast.streaming.feeds import BatchLog, Feed
+from demandcast.sources.sinks import write_parquet
+from demandcast.sources.storage import cached, fingerprint, materialize, output_folder
+from demandcast.sources.stored_table import StoredTable, sums
+from demandcast.streaming.feeds import Feed
 from demandcast.streaming.moving_average import running_forecast
 from demandcast.weeks import calendar_year, days_of, forecast_window
 
@@ -46,7 +48,6 @@ def stream_daily_rollup(
     out_dir: str | None = None,
     *,
     open_days: int = 14,
-    partition_by: Grain = "month",
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -60,15 +61,15 @@ def stream_daily_rollup(
         table_path(out, "live_daily"),
         "day date, store_id string, product_id string, qty double, n_lines bigint",
         keys=["day", *KEY],
-        partition=by_date("day", partition_by),
+        totals=sums("qty", "n_lines"),
     )
-    late_lines = BatchLog(spark, table_path(out, "late_lines"))
+    late_lines = table_path(out, "late_lines")
     too_late = F.datediff(F.col("loaded_at").cast("date"), "day") > open_days
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        late_lines.write(lines.where(too_late), batch_id)
-        totals = rollup.rollup_daily(lines.where(~too_late))
-        table.accumulate(totals, str(batch_id), qty=F.sum, n_lines=F.sum)
+        with cached(lines):
+            lines.where(too_late).write.parquet(f"{late_lines}/batch={batch_id}", mode="overwrite")
+            table.merge(rollup.rollup_daily(lines.where(~too_late)), str(batch_id))
 
     feed = Feed(spark, data_dir, "raw_transactions", files_per_batch, poll_seconds)
     stream = cleaning.clean_transactions(feed.rows(), keep=["loaded_at"])
@@ -81,16 +82,14 @@ def stream_weekly_panel(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    partition_by: Grain = "month",
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the weekly panel of all years current, however late an observation comes."""
-    path = table_path(output_folder(spark, out_dir), "live_panel")
-    table = _weekly_table(spark, path, partition_by)
+    table = _weekly_table(spark, table_path(output_folder(spark, out_dir), "live_panel"))
 
     def handle(observations: DataFrame, batch_id: int) -> None:
-        _add_weekly_sums(table, observations, batch_id)
+        table.merge(_weekly_sums(observations), str(batch_id))
 
     feed = Feed(spark, data_dir, "long_series", files_per_batch, poll_seconds)
     feed.each_batch(cleaning.clean_observations(feed.rows()), handle, table.path)
@@ -114,9 +113,21 @@ def stream_moving_average(
     period = calendar_year(year)
     feed = Feed(spark, data_dir, "raw_transactions", files_per_batch, poll_seconds)
     forecasts = running_forecast(cleaning.clean_transactions(feed.rows(), period), period)
-    updates = BatchLog(spark, table_path(output_folder(spark, out_dir), f"forecast_updates_{year}"))
-    feed.each_batch(forecasts, updates.write, updates.path)
-    return updates.latest(forecasts.schema, KEY)
+    table = StoredTable(
+        spark,
+        table_path(output_folder(spark, out_dir), f"live_forecast_{year}"),
+        "store_id string, product_id string, last_week date, n_weeks int, ma4 double, units bigint",
+        keys=KEY,
+    )
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in table.loads():
+            # A batch that comes again must still be computed, for Spark to save its state.
+            changed.write.format("noop").mode("overwrite").save()
+        table.merge(changed, str(batch_id))
+
+    feed.each_batch(forecasts, handle, table.path)
+    return table.read()
 
 
 def stream_plan_accuracy(
@@ -129,26 +140,42 @@ def stream_plan_accuracy(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the weekly plan's WMAPE current while the sales of the planned weeks arrive."""
+    """Keep the weekly plan's WMAPE current while the sales of the planned weeks arrive.
+
+    The plan is prepared once per run, and a batch adjusts the weekly totals by the series that it
+    touches. All sales are scored again only if the plan has changed since the last run.
+    """
     out = output_folder(spark, out_dir)
     _, horizon = forecast_window(year, steps)
-    actuals = _weekly_table(spark, table_path(out, f"live_actuals_{year}"), "week")
-    scores = StoredTable(
+    actuals = _weekly_table(spark, table_path(out, f"live_actuals_{year}"))
+    totals = StoredTable(
         spark,
-        table_path(out, f"live_plan_accuracy_{year}"),
-        "week date, n_series bigint, n_planned bigint, wmape double",
+        table_path(out, f"live_plan_totals_{year}"),
+        "week date, n_series bigint, n_planned bigint, abs_error double, abs_qty double",
         keys=["week"],
-        partition=by_date("week", "month"),
+        totals=sums("n_series", "n_planned", "abs_error", "abs_qty"),
     )
+    edition = {"steps": steps, **fingerprint(spark, table_path(data_dir, "weekly_plans"))}
+    plan = materialize(latest_plan(read_table(spark, data_dir, "weekly_plans"), horizon))
+
+    def refresh_scores(added: DataFrame | None = None) -> DataFrame:
+        n_loads, scored = len(actuals.loads()), totals.note()
+        if added is not None and scored == [edition, n_loads - 1]:
+            touched = plan.join(added, SERIES_WEEK, "left_semi")
+            totals.merge(plan_totals(actuals.read(added), touched, added), note=[edition, n_loads])
+        elif scored != [edition, n_loads]:
+            totals.replace(plan_totals(actuals.read(), plan), note=[edition, n_loads])
+        path = table_path(out, f"live_plan_accuracy_{year}")
+        return write_parquet(plan_accuracy(totals.read()), path)
 
     def handle(observations: DataFrame, batch_id: int) -> None:
-        _add_weekly_sums(actuals, observations, batch_id)
-        plan = latest_plan(read_table(spark, data_dir, "weekly_plans"), horizon)
-        scores.upsert(plan_accuracy(actuals.read(), plan), str(batch_id))
+        with cached(_weekly_sums(observations)) as added:
+            actuals.merge(added, str(batch_id))
+            refresh_scores(broadcast_if_small(added))
 
     feed = Feed(spark, data_dir, "long_series", files_per_batch, poll_seconds)
-    feed.each_batch(cleaning.clean_observations(feed.rows(), days_of(horizon)), handle, scores.path)
-    return scores.read()
+    feed.each_batch(cleaning.clean_observations(feed.rows(), days_of(horizon)), handle, totals.path)
+    return refresh_scores()
 
 
 def stream_store_upsert(
@@ -156,40 +183,35 @@ def stream_store_upsert(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    buckets: int = BUCKETS,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each store's record with the lowest ``row_no``, even if that one arrives last."""
+    from_first = {name: f"min_by({name}, row_no)" for name in STORE_ATTRIBUTES}
+    totals = {"row_no": "min(row_no)", **from_first, **sums("n_records")}
     table = StoredTable(
         spark,
         table_path(output_folder(spark, out_dir), "live_stores"),
         "store_id string, row_no bigint, store_category string, premise string, zipcode string, "
         "n_records bigint",
         keys=["store_id"],
-        partition=by_bucket(["store_id"], buckets),
+        totals=totals,
     )
 
-    def from_first(name: str) -> Column:
-        return F.min_by(name, "row_no")
-
-    totals = {"row_no": F.min, **dict.fromkeys(STORE_ATTRIBUTES, from_first), "n_records": F.sum}
-
     def handle(records: DataFrame, batch_id: int) -> None:
         arrived = records.withColumn("n_records", F.lit(1)).groupBy("store_id")
-        subtotals = arrived.agg(*(total(name).alias(name) for name, total in totals.items()))
-        table.accumulate(subtotals, str(batch_id), **totals)
+        subtotals = arrived.agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+        table.merge(subtotals, str(batch_id))
 
     feed = Feed(spark, data_dir, "raw_stores", files_per_batch, poll_seconds)
     feed.each_batch(cleaning.store_records(feed.rows()), handle, table.path)
     return table.read()
 
 
-def _weekly_table(spark: SparkSession, path: str, grain: Grain) -> StoredTable:
+def _weekly_table(spark: SparkSession, path: str) -> StoredTable:
     schema = "week date, store_id string, product_id string, qty double, n_rows bigint"
-    return StoredTable(spark, path, schema, keys=["week", *KEY], partition=by_date("week", grain))
+    return StoredTable(spark, path, schema, keys=["week", *KEY], totals=sums("qty", "n_rows"))
 
 
-def _add_weekly_sums(table: StoredTable, observations: DataFrame, batch_id: int) -> None:
-    sums = rollup.rollup_observations(observations).withColumnRenamed("n_lines", "n_rows")
-    table.accumulate(sums, str(batch_id), qty=F.sum, n_rows=F.sum)
+def _weekly_sums(observations: DataFrame) -> DataFrame:
+    return rollup.rollup_observations(observations).withColumnRenamed("n_lines", "n_rows")

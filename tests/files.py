@@ -27,7 +27,11 @@ def read_csv(folder: Path, sep: str = ",") -> tuple[list[str], list[list[str]]]:
 
 
 def read_parquet(folder: Path) -> pa.Table:
-    return pa.concat_tables(pq.ParquetFile(part).read() for part in parts(folder))
+    return pa.concat_tables(pq.ParquetFile(part).read() for part in sorted(data_files(folder)))
+
+
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
 def read_json(path: Path) -> dict | list[dict]:

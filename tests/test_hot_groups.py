@@ -77,12 +77,17 @@ def test_a_large_lookup_spreads_a_hot_key(one_product, frame, as_on_a_cluster):
     assert largest_share(joined) < 0.4
 
 
+def test_only_the_hot_keys_of_a_large_lookup_are_copied(frame):
+    sales = frame([(f"s{n}", "hot" if n % 2 else f"p{n}", 1.0) for n in range(2000)], SCHEMA)
+    assert joins._hot_keys(sales, "product_id").collect() == [("hot", 16)]
+
+
 def test_spark_splits_salted_parts_that_stay_large(spark, as_on_a_cluster, configure, capsys):
     configure("spark.sql.shuffle.partitions", "64")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
-    stores = spark.range(40_000, numPartitions=8).toDF("store_id")
-    sales = stores.withColumn("product_id", F.floor(F.col("store_id") / 39_000))
+    one_series = dict.fromkeys(["store_id", "product_id"], F.floor(F.col("id") / 39_000))
+    sales = spark.range(40_000, numPartitions=8).withColumns(one_series)
     joined = joins.attach(sales, spark.range(2).toDF("product_id"), "product_id", "inner")
     assert len(joined.collect()) == 40_000
     joined.explain()

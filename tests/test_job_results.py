@@ -17,6 +17,7 @@ SIZE_DEPENDENT = [
     "abc_classes",
     "accuracy_by_segment",
     "baseline_grid_forecast",
+    "blend_partner_forecasts",
     "cold_start_forecast",
     "evaluate_fixed_origin",
     "export_smoothed_submission",
@@ -46,5 +47,5 @@ def test_result_is_the_same_when_spread_out(spark, odd_dir, as_on_a_cluster, nam
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_models_and_estimates_cope_with_empty_tables(spark, empty_dir, name):
-    grid_size = 9 if name.startswith("tune_") else 0
-    assert len(JOBS[name](spark, empty_dir).collect()) == grid_size
+    fixed = {"tune_trend_grid": 9, "tune_trend_grid_holdout": 9, "wmape_difference_intervals": 6}
+    assert len(JOBS[name](spark, empty_dir).collect()) == fixed.get(name, 0)

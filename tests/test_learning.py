@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
-from demandcast.models import demand, lag_regression, peers
+from demandcast.models import demand, lag_regression, peers, sale_probability
+from demandcast.models.regression import Constant, save_and_load
 from demandcast.plans import learning
 from demandcast.statements import statement
 from demandcast.weeks import backtest_window, weeks_until
@@ -97,6 +98,76 @@ def test_held_out_quantities_never_reach_a_prediction(spark, small_dir, tmp_path
     assert_same_rows(job(spark, str(tmp_path)).drop(outcome), job(spark, small_dir).drop(outcome))
 
 
+def calendars(frame, quantities):
+    weeks = weeks_until(CUTOFF, len(quantities))
+    rows = [(week, "s", "p", float(qty)) for week, qty in zip(weeks, quantities)]
+    panel = frame(rows, "week date, store_id string, product_id string, qty double")
+    return sale_probability.sale_calendars(panel, CUTOFF)
+
+
+def test_every_origin_and_every_old_sale_is_learnt_from(frame):
+    examples = sale_probability.training_examples(calendars(frame, [1] * 100), steps=2).toPandas()
+    assert examples.groupby("step").weight.sum().to_dict() == {1: 99, 2: 98}
+    assert examples.sales.max() == 99
+
+
+@pytest.mark.parametrize(
+    ("quantities", "chance", "warning"), [([3], 0.5, "no examples"), ([3, 1, 2], 1, "All examples")]
+)
+def test_nothing_to_learn_is_reported(spark, frame, tmp_path, caplog, quantities, chance, warning):
+    known = calendars(frame, quantities)
+    model = save_and_load(spark, sale_probability.fit_sale_model(known, 2), str(tmp_path / "model"))
+    assert model == Constant(chance) and warning in caplog.text
+    assert sale_probability.predict_sales(model, known, CUTOFF, 2).first().probability == chance
+
+
+@pytest.mark.parametrize("data_dir", ["odd_dir", "medium_dir", "large_dir"], indirect=True)
+def test_expected_demand_beats_forecasts_that_ignore_silent_weeks(spark, data_dir, tmp_path):
+    result = learning.expected_demand_forecast(spark, data_dir, tmp_path)
+    expected = (
+        "SELECT store_id, product_id, week, coalesce(qty, 0) AS qty, yhat AS baseline "
+        f"FROM ({statement('moving_average_forecast')}) LEFT JOIN ({statement('weekly_sums')}) "
+        "USING (store_id, product_id, week)"
+    )
+    assert_same_rows(result.select(*KEY, "week", "qty", "baseline"), run_sql(expected, data_dir))
+    rows = result.toPandas()
+    assert rows.probability.between(0, 1).all() and rows.sale_size.between(0, 1e12).all()
+    np.testing.assert_allclose(rows.yhat, rows.probability * rows.sale_size)
+    if len(rows) >= 10_000:
+        sold = rows.qty > 0
+        errors = rows[["yhat", "baseline", "sale_size"]].sub(rows.qty, axis=0).abs()
+        assert rows.yhat.sum() == pytest.approx(rows.qty.sum(), rel=0.4)
+        assert errors.yhat.sum() <= errors.baseline.sum() / 3
+        assert ((rows.probability - sold) ** 2).mean() <= 0.92 * sold.var(ddof=0)
+        assert errors.sale_size[sold].sum() <= 1.15 * errors.baseline[sold].sum()
+        _, scores = read_csv(tmp_path / "expected_demand_scores.csv")
+        wmape = {model: float(score) for model, _, score in scores}
+        assert wmape["expected_demand"] < wmape["ensemble"] / 2
+
+
+def test_expected_demand_needs_no_january_sales(spark, small_dir, tmp_path):
+    observations = spark.read.parquet(f"{small_dir}/long_series.parquet")
+    observations.where("year(ds) <= 2022").write.parquet(str(tmp_path / "long_series.parquet"))
+    early, late = (learning.expected_demand_forecast(spark, d) for d in (str(tmp_path), small_dir))
+    assert_same_rows(early.drop("qty"), late.drop("qty"))
+
+
+def test_small_categories_of_a_wide_catalogue_decide_the_segments(frame):
+    common = [(f"s{n}", f"common{k}", 3.0) for n in range(160) for k in range(70)]
+    own = [(f"s{n}", f"own{n % 8}-{k}", 9.0 + n % 3) for n in range(160) for k in range(2)]
+    sales = frame(common + own, "store_id string, category string, qty double")
+    mixes = peers.category_mixes(sales)
+    segments = dict(peers.segment_mixes(mixes, 8).select("store_id", "segment").collect())
+    assert len({(n % 8, segments[f"s{n}"]) for n in range(160)}) == len(set(segments.values())) == 8
+
+
+def test_no_two_products_share_an_axis(frame):
+    products = [None, *map(str, range(10_000))]
+    sold = frame([(f"s{n % 2}", p) for n, p in enumerate(products)], "store_id string, item string")
+    stores = peers.store_vectors(sold, "item", F.lit(1.0)).collect()
+    assert sum(store.features.toArray() for store in stores).tolist() == [1] * len(products)
+
+
 def test_candidates_are_new_complete_and_about_as_good_as_best_sellers(spark, data_dir):
     rows = learning.new_series_candidates(spark, data_dir).toPandas().sort_values("rank")
     first_week = table("weekly_panel", data_dir).groupby(KEY).week.min()

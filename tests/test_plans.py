@@ -5,10 +5,17 @@ import re
 import pytest
 
 from demandcast.jobs import JOBS
+from demandcast.models.trend import TrendModel
+from demandcast.operators import baselines, ensemble, trends
+from demandcast.operators.series import histories
+from demandcast.plans import inputs
+from demandcast.weeks import forecast_window
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys, configure):
+def plan_of(spark, small_dir, capsys, configure, monkeypatch):
+    """Explains a job from its scan on, and so through the checkpoint of the panel."""
+    monkeypatch.setattr(inputs, "checkpoint", lambda rows: rows)
     configure("spark.sql.maxMetadataStringLength", "1000")
 
     def explain(name):
@@ -57,10 +64,26 @@ def test_each_value_is_parsed_once(plan_of):
     assert plan_of("iso_weekly_splits").count("RLIKE") == 2
 
 
-@pytest.mark.parametrize("name", ["trend_forecast_all_series", "trend_change_report"])
-def test_each_series_is_fitted_once(plan_of, name):
-    plan = plan_of(name)
-    assert plan.count("ArrowEvalPython") == plan.count("fit_changepoints(") == 1
+def test_each_series_is_fitted_once(plan_of, spark, small_dir, capsys):
+    series = histories(inputs.panel(spark, small_dir, 2022))
+    trends.trend_changes(trends.fit_trends(series, TrendModel())).explain()
+    for plan in (capsys.readouterr().out, plan_of("trend_forecast_all_series")):
+        assert plan.count("ArrowEvalPython") == plan.count("fit_changepoints(") == 1
+
+
+def test_labelled_series_are_not_scanned_again_and_are_spread_for_the_fit(spark, small_dir, capsys):
+    labelled = inputs.labelled_panel(spark, small_dir, 2022)
+    ensemble.forecast_top_series(labelled, *forecast_window(2022), 200, TrendModel()).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" not in plan
+    assert re.search(r"ArrowEvalPython.*Exchange hashpartitioning.*TakeOrdered", plan, re.DOTALL)
+
+
+def test_the_dense_grid_is_never_shuffled(frame, as_on_a_cluster, capsys):
+    levels = frame([("s", "p", 1.0)], "store_id string, product_id string, level double")
+    baselines.forecast_grid(levels).explain()
+    above_the_tiles, join, _ = capsys.readouterr().out.partition("SortMergeJoin [store_block")
+    assert join and "Exchange" not in above_the_tiles
 
 
 def test_a_rank_limit_applies_before_the_shuffle_by_store(plan_of):

@@ -6,6 +6,7 @@ import pytest
 
 from demandcast.operators.cleaning import clean_products
 from demandcast.plans import ingest
+from demandcast.sources import readers
 
 
 def write(folder, name, **columns):
@@ -38,6 +39,23 @@ def test_the_date_column_is_chosen_per_file_and_never_per_row(spark, raw_dir):
     assert dict(lines.collect()) == {"b": date(2022, 3, 1), "c": date(2022, 3, 9)}
 
 
+def test_many_files_take_one_scan_per_layout_and_no_more_jobs(spark, tmp_path):
+    def jobs_for(n_files):
+        folder = tmp_path / str(n_files)
+        expected = {f"día {n}+[%41]": date(2022, 3, 1 + n % 2) for n in range(n_files)}
+        for name, day in expected.items():
+            column = "reference_date" if day.day == 1 else "transaction_date"
+            write(folder, name, **sale(1, **{column: [str(day)]}))
+        spark.sparkContext.setJobGroup(str(folder), "")
+        lines = ingest.ingest_all_transaction_files(spark, str(folder))
+        spark.sparkContext.setJobGroup("", "")
+        assert dict(lines.select("source", "day").collect()) == expected
+        assert len(readers.scan_all_by_signature(spark, str(folder), readers.TRANSACTIONS)) == 2
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert jobs_for(200) == jobs_for(80) < 15
+
+
 def test_without_row_numbers_the_first_row_on_disk_wins_whole(spark, raw_dir):
     stores = ingest.ingest_stores(spark, raw_dir).collect()
     assert set(stores) == {("7", None, None, None), (None, None, "first", None)}

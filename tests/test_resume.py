@@ -1,8 +1,10 @@
 """Jobs that are stopped, repeated or given more data in the same output folder."""
 
-from datetime import datetime
+import shutil
+from datetime import date, datetime
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +14,10 @@ from demandcast.sources.progress import Progress
 from demandcast.statements import statement
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
-from tests.files import data_files, read_json
+from tests.files import data_files, read_csv, read_json, rows_in
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -39,10 +41,27 @@ def test_a_failed_backtest_only_warns(spark, small_dir, tmp_path, monkeypatch, c
     monkeypatch.setattr(end_to_end, "store_trend_backtest", stop)
     n_rows = end_to_end.raw_to_submission(spark, small_dir, tmp_path).count()
     checks = read_json(tmp_path / "submission_checks.json")
-    assert checks["passed"] and checks["n_rows"] == n_rows
+    assert checks["n_rows"] == n_rows
+    assert all(checks[name] for name in ("schema_ok", "units_ok", "weeks_ok", "mondays_only"))
     assert "The backtest failed" in caplog.text
 
 
+@pytest.mark.parametrize("store", ["7", ""], ids=["sound", "empty id"])
+def test_the_checks_see_the_delivered_file(spark, tmp_path, store):
+    line = {"internal_store_id": store, "internal_product_id": "p", "quantity": "2"}
+    table = pa.Table.from_pylist([line | {"transaction_date": "2022-12-01"}])
+    pq.write_table(table, tmp_path / "sales.parquet")
+    out = tmp_path / "out"
+    end_to_end.raw_to_submission(spark, str(tmp_path), out)
+    checks = read_json(out / "submission_checks.json")
+    assert checks["passed"] == checks["no_nulls"] == bool(store)
+    assert checks["n_empty_ids"] == (0 if store else 4)
+
+    shutil.rmtree(out / "submission.csv.gz")
+    end_to_end.raw_to_submission(spark, str(tmp_path), out)
+    assert read_csv(out / "submission.csv.gz", ";") == read_csv(out / "submission.csv", ";")
+
+
 def test_stages_after_a_redone_one_are_redone_even_across_a_stop(spark, tmp_path):
     ran = []
 
@@ -53,7 +72,7 @@ def test_stages_after_a_redone_one_are_redone_even_across_a_stop(spark, tmp_path
     def run_chain(*stages):
         progress = Progress(spark, str(tmp_path))
         for name, version in stages:
-            progress.run(name, partial(write, name), version=version)
+            progress.run([name], partial(write, name), version=version)
 
     run_chain(("a", 1), ("b", 1))
     run_chain(("a", 2))
@@ -63,27 +82,67 @@ def test_stages_after_a_redone_one_are_redone_even_across_a_stop(spark, tmp_path
     assert ran == ["a", "b", "a", "b", "b"]
 
 
-def test_the_daily_merge_continues_in_the_middle_of_a_month(spark, odd_dir, tmp_path):
-    raw, landing, out = odd_tables.build()["raw_transactions"], tmp_path / "in", tmp_path / "out"
-    landing.mkdir()
-    early = raw.filter(pc.field("loaded_at") < datetime(2023, 1, 15, 12))
-    pq.write_table(early, landing / "raw_transactions.parquet")
-    upkeep.incremental_daily_merge(spark, str(landing), out)
-    march = data_files(out / "merged_daily.parquet" / "part=2022-03-01")
+UPKEEP = [
+    upkeep.incremental_daily_merge,
+    upkeep.refresh_forecast_late_lines,
+    upkeep.merge_planner_overrides,
+]
+
+
+@pytest.mark.parametrize("job", UPKEEP)
+def test_after_new_files_a_second_run_equals_a_fresh_one(spark, odd_dir, tmp_path, job):
+    tables, landing = odd_tables.build(), tmp_path / "in"
+    for parts in ([2, 0], [1]):
+        for name in ("raw_transactions", "long_series", "weekly_plans"):
+            odd_tables.write_parts(tables[name], landing / f"{name}.parquet", parts)
+        result = job(spark, str(landing), tmp_path / "out")
+    assert_same_rows(result, run_sql(statement(job.__name__), odd_dir))
+
+
+def test_one_line_at_the_last_loaded_at_is_merged_as_one_row(spark, tmp_path):
+    raw, feed = odd_tables.build()["raw_transactions"], tmp_path / "raw_transactions.parquet"
+    odd_tables.write_parts(raw, feed)
+    out = tmp_path / "out"
+    upkeep.incremental_daily_merge(spark, str(tmp_path), out)
+    before = data_files(out)
+
+    line = {"internal_store_id": "7", "internal_product_id": "kit", "quantity": "2"}
+    line |= {"transaction_date": "2022-03-01", "loaded_at": pc.max(raw["loaded_at"]).as_py()}
+    pq.write_table(pa.Table.from_pylist([line], raw.schema), feed / "late.parquet")
+    merged = upkeep.incremental_daily_merge(spark, str(tmp_path), out)
+    assert_same_rows(merged, run_sql(statement("incremental_daily_merge"), tmp_path))
+    assert before < data_files(out) and rows_in(data_files(out) - before) == 1
+
+
+def test_the_daily_merge_follows_a_rewritten_file_across_a_stop(spark, tmp_path, monkeypatch):
+    raw, file = odd_tables.build()["raw_transactions"], tmp_path / "raw_transactions.parquet"
+    merge = partial(upkeep.incremental_daily_merge, spark, str(tmp_path), tmp_path / "out")
+    pq.write_table(raw.filter(pc.field("loaded_at") < datetime(2023, 1, 15, 12)), file)
+    merge()
+
+    pq.write_table(raw, file)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(upkeep.StoredTable, "merge", stop)
+        merge()
+    merged = merge(monthly_from=date(2022, 10, 1))
+    assert_same_rows(merged, run_sql(statement("incremental_daily_merge"), tmp_path))
+
+
+def test_a_backfill_replaces_its_runs_and_leaves_the_others(spark, odd_dir, empty_dir, tmp_path):
+    def backfill(data_dir, first, last):
+        runs = {"first_run": date(2022, 6, first), "last_run": date(2022, 6, last)}
+        return upkeep.forecast_archive_backfill(spark, data_dir, tmp_path, **runs)
 
-    merged = upkeep.incremental_daily_merge(spark, odd_dir, out)
-    assert_same_rows(merged, run_sql(statement("incremental_daily_merge"), odd_dir))
-    assert march and march <= data_files(out)
+    backfill(odd_dir, 6, 20)
+    first_run = data_files(tmp_path / "forecast_archive.parquet" / "run_date=2022-06-06")
+    june = f"FROM ({statement('forecast_archive_backfill')}) WHERE month(run_date) = 6"
+    assert_same_rows(backfill(odd_dir, 13, 27), run_sql(june, odd_dir))
+    assert first_run and first_run < data_files(tmp_path)
+    assert len(read_csv(tmp_path / "forecast_archive_scores.csv")[1]) == 4
+    assert {row.run_date.day for row in backfill(empty_dir, 13, 20).collect()} == {6, 27}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        upkeep.incremental_daily_merge,
-        upkeep.refresh_forecast_late_lines,
-        upkeep.merge_planner_overrides,
-    ],
-)
+@pytest.mark.parametrize("job", UPKEEP)
 def test_a_second_run_changes_no_file(spark, odd_dir, tmp_path, job):
     first = job(spark, odd_dir, tmp_path).toArrow()
     files = data_files(tmp_path)

@@ -4,11 +4,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from demandcast.sources import stored_table
-from demandcast.sources.stored_table import StoredTable, by_date
-from tests.files import data_files
+from demandcast.sources.readers import read_table
+from demandcast.sources.stored_table import StoredTable, sums
+from tests.files import data_files, rows_in
 
 SCHEMA = "day date, store_id string, qty double"
 MAY, JUNE, JULY = (date(2022, month, 15) for month in (5, 6, 7))
@@ -25,15 +25,15 @@ class Stopped(Exception):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    path = str(tmp_path / "table")
-    return StoredTable(spark, path, SCHEMA, ["day", "store_id"], by_date("day", "month"))
+    path = str(tmp_path / "table.parquet")
+    return StoredTable(spark, path, SCHEMA, ["day", "store_id"], sums("qty"))
 
 
 @pytest.fixture
 def add(table, frame):
     def add_loads(*names):
         for name in names:
-            table.accumulate(frame(LOADS[name], SCHEMA), name, qty=F.sum)
+            table.merge(frame(LOADS[name], SCHEMA), name)
 
     return add_loads
 
@@ -42,10 +42,10 @@ def stop_at_marker(monkeypatch, number):
     """Stop the process just before it writes its n-th progress marker."""
     calls, write_text = count(1), stored_table.write_text
 
-    def write_or_stop(*args):
+    def write_or_stop(*args, **options):
         if next(calls) == number:
             raise Stopped
-        write_text(*args)
+        write_text(*args, **options)
 
     monkeypatch.setattr(stored_table, "write_text", write_or_stop)
 
@@ -55,12 +55,13 @@ def assert_holds(table, expected):
     assert set(rows) == expected and len(rows) == len(expected)
 
 
-def test_a_load_rewrites_only_the_partitions_it_touches(table, add):
+def test_a_load_writes_only_its_own_rows(table, add):
     add("first")
-    may = data_files(Path(table.path, "part=2022-05-01"))
+    before = data_files(table.path)
     add("second")
     assert_holds(table, TOTALS)
-    assert may and may <= data_files(table.path)
+    assert before < data_files(table.path)
+    assert rows_in(data_files(table.path) - before) == len(LOADS["second"])
 
 
 def test_a_load_counts_once(table, add):
@@ -70,48 +71,64 @@ def test_a_load_counts_once(table, add):
     assert data_files(table.path) == files
 
 
-def test_an_upsert_replaces_rows_even_with_a_null_key(table, add, frame):
-    add("first")
-    table.upsert(frame(LOADS["second"], SCHEMA))
+def test_without_totals_the_latest_row_counts_even_with_a_null_key(table, frame):
+    table = replace(table, totals=None)
+    for rows in LOADS.values():
+        table.merge(frame(rows, SCHEMA))
     assert_holds(table, {(MAY, "a", 1), (JUNE, "a", 2), *LOADS["second"]})
 
 
-@pytest.mark.parametrize("marker", [1, 2, 3, 4])
-def test_a_stop_at_any_step_loses_and_repeats_nothing(table, add, monkeypatch, marker):
-    stop_at_marker(monkeypatch, marker)
-    with pytest.raises(Stopped):
-        add("first", "second")
-    add("first", "second")
-    assert_holds(table, TOTALS)
+@pytest.mark.parametrize("max_layers", [1, 2, 12])
+def test_a_revision_inserts_updates_and_removes(table, frame, monkeypatch, max_layers):
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", max_layers)
+    table, bulk = replace(table, totals=None), [(MAY, str(n), n / 7) for n in range(3000)]
+    for rows in (LOADS["first"], LOADS["second"], [(JUNE, None, None)]):
+        table.revise(frame(bulk + rows, SCHEMA))
+        assert_holds(table, {*bulk, *rows})
+
 
+def test_small_loads_are_folded_together_and_the_bulk_is_left_alone(table, frame, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", 3)
+    bulk = [(MAY, str(n), n / 7) for n in range(3000)]
+    table.merge(frame(bulk, SCHEMA))
+    before = data_files(table.path)
+    for _ in range(8):
+        table.merge(frame([(JUNE, "a", 1.0)], SCHEMA))
+    assert_holds(table, {*bulk, (JUNE, "a", 8)})
+    assert before < data_files(table.path) and len(list(Path(table.path).glob("layer-*"))) <= 5
 
-def test_a_partition_lost_while_being_replaced_is_restored(table, add, monkeypatch):
-    stop_at_marker(monkeypatch, 4)
+
+@pytest.mark.parametrize("max_layers", [1, 12])
+@pytest.mark.parametrize("marker", [1, 2, 3])
+def test_a_stop_at_any_step_loses_and_repeats_nothing(table, add, monkeypatch, marker, max_layers):
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", max_layers)
+    stop_at_marker(monkeypatch, marker)
     with pytest.raises(Stopped):
         add("first", "second")
-    for file in data_files(Path(table.path, "part=2022-06-01")):
-        file.unlink()
+    assert_holds(table, set(LOADS["first"]) if marker == 3 else set())
+    add("first", "second")
     assert_holds(table, TOTALS)
 
 
 def test_an_empty_first_load_does_no_harm(table, add, frame):
     assert_holds(table, set())
-    table.upsert(frame([], SCHEMA))
+    table.merge(frame([], SCHEMA))
     add("first", "second")
     assert_holds(table, TOTALS)
 
 
-@pytest.mark.parametrize("grain", ["day", "week"])
-def test_a_table_keeps_the_partitioning_it_was_made_with(table, add, frame, grain):
-    finer = replace(table, partition=by_date("day", grain))
-    for name, rows in LOADS.items():
-        finer.accumulate(frame(rows, SCHEMA), f"finer-{name}", qty=F.sum)
-    with pytest.raises(ValueError, match="is partitioned by"):
-        add("second")
-    assert_holds(finer, TOTALS)
+def test_other_jobs_read_it_like_any_table(spark, add, tmp_path):
+    add("first", "second")
+    assert set(read_table(spark, str(tmp_path), "table").collect()) == TOTALS
+
+
+def test_a_table_keeps_the_definition_it_was_made_with(table, add, frame):
+    add("first")
+    with pytest.raises(ValueError, match="was made as"):
+        replace(table, totals=None).merge(frame(LOADS["second"], SCHEMA))
 
 
-def test_a_foreign_table_is_not_overwritten(table, add):
-    Path(table.path).mkdir()
+def test_a_foreign_table_is_not_overwritten(table, add, frame):
+    frame(LOADS["first"], SCHEMA).write.parquet(table.path)
     with pytest.raises(FileExistsError):
         add("first")

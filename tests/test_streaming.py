@@ -11,6 +11,8 @@ import pytest
 from demandcast.jobs import JOBS
 from demandcast.session import ROCKSDB_STATE
 from demandcast.statements import statement
+from demandcast.streaming import jobs
+from demandcast.streaming.feeds import BATCH_SETTING
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.files import parts, read_parquet
@@ -72,10 +74,42 @@ def test_a_batch_publishes_only_the_series_it_touches(spark, tmp_path, configure
     pq.write_table(raw.filter(one_series), feed / "found-in-an-archive.parquet")
     os.utime(feed / "found-in-an-archive.parquet", (1e9, 1e9))
     JOBS["stream_moving_average"](spark, str(tmp_path), tmp_path / "out")
-    published = read_parquet(tmp_path / "out" / "forecast_updates_2022.parquet" / "batch=1")
+    published = read_parquet(tmp_path / "out" / "live_forecast_2022.parquet" / "layer-1")
     assert [(row["store_id"], row["product_id"]) for row in published.to_pylist()] == [("7", "kit")]
 
 
+def test_a_backlog_is_taken_in_bounded_batches_in_the_order_it_landed(spark, tmp_path, configure):
+    configure(BATCH_SETTING, "1")
+    raw = odd_tables.build()["raw_transactions"].sort_by("loaded_at")
+    feed, out = tmp_path / "raw_transactions.parquet", tmp_path / "out"
+    feed.mkdir()
+    for number, name in enumerate("cab"):
+        pq.write_table(raw.slice(1500 * number, 1500), feed / f"{name}.parquet")
+        os.utime(feed / f"{name}.parquet", (1e9, 1e9 + number))
+    result = JOBS["stream_daily_rollup"](spark, str(tmp_path), out)
+    assert_same_rows(result, run_sql(statement("stream_daily_rollup"), tmp_path))
+    late = [read_parquet(out / "late_lines.parquet" / f"batch={n}") for n in range(3)]
+    ends = [end(lines["loaded_at"].to_pylist()) for lines in late for end in (min, max)]
+    assert ends == sorted(ends)
+
+
+def test_plan_scores_follow_batches_and_then_a_new_plan(spark, tmp_path, monkeypatch):
+    tables, scorings, plan_totals = odd_tables.build(), [], jobs.plan_totals
+
+    def watched(actuals, plan, added=None):
+        scorings.append("all" if added is None else "touched")
+        return plan_totals(actuals, plan, added)
+
+    monkeypatch.setattr(jobs, "plan_totals", watched)
+    odd_tables.write_parts(tables["long_series"], tmp_path / "long_series.parquet")
+    out = tmp_path / "out"
+    for landed in ([0], [1, 2]):
+        odd_tables.write_parts(tables["weekly_plans"], tmp_path / "weekly_plans.parquet", landed)
+        scores = jobs.stream_plan_accuracy(spark, str(tmp_path), out, files_per_batch=1)
+        assert_same_rows(scores, run_sql(statement("stream_plan_accuracy"), tmp_path))
+    assert scorings == ["all", "touched", "touched", "all"]
+
+
 def test_a_polling_stream_takes_files_until_it_is_stopped(spark, odd_dir, tmp_path):
     stores, feed = odd_tables.build()["raw_stores"], tmp_path / "raw_stores.parquet"
     commits = tmp_path / "out" / "live_stores.parquet.checkpoint" / "commits"

@@ -242,6 +242,20 @@ def test_planted_trend_changes_are_found_and_measured(frame):
     assert list(slopes) == pytest.approx([2, -1, -3], abs=0.25)
 
 
+def test_few_reported_changes_are_false_among_sparse_lumpy_series(frame):
+    dice, weeks, n_bent = np.random.default_rng(2), weeks_until(YEAR_END, 52), 400
+    level = np.full((4000, 52), 6.0)
+    level[:n_bent] += 1.5 * np.abs(np.arange(52) - dice.integers(18, 32, (n_bent, 1)))
+    bulk = np.where(dice.random(level.shape) < 0.02, 10, 1)
+    quantities = np.ceil(level * bulk * dice.lognormal(0, 0.3, level.shape))
+    sold = np.argwhere(dice.random(level.shape) < dice.uniform(0.2, 0.8, (len(level), 1)))
+    series = histories(frame([(weeks[w], "s", str(n), quantities[n, w]) for n, w in sold], PANEL))
+    changes = trend_operators.credible_changes(series.checkpoint(), TrendModel()).toPandas()
+    reported = changes.product_id.astype(int)
+    assert (reported >= n_bent).mean() <= 0.1
+    assert reported[reported < n_bent].nunique() >= 0.35 * n_bent
+
+
 def test_noise_and_bulk_orders_are_not_trend_changes(frame):
     dice = np.random.default_rng(1)
     quantities = 20 + 0.5 * np.arange(40) + dice.normal(0, 3, (400, 40))
