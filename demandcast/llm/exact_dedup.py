@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import small_batches
-from demandcast.llm.files import locate
 from demandcast.llm.tables import one_row_per_id
 from demandcast.operators.joins import shuffle_partitions
 from demandcast.sources.storage import materialize, qualified, shared_folder
+from demandcast.sources.task_files import locate
 
 TABLE_BYTES = 64 * 1024 * 1024
 

@@ -25,11 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.llm import warc_records
 from demandcast.llm.arrays import small_batches
-from demandcast.llm.files import locate
 from demandcast.llm.tables import lookup, map_blocks, one_row_per_id
 from demandcast.llm.zip_directory import DEFLATED, STORED, Member, read_directory
 from demandcast.operators.joins import shuffle_partitions
 from demandcast.sources.storage import list_names, materialize, qualified
+from demandcast.sources.task_files import locate
 
 SUFFIX = ".wacz"
 WARC_MEMBER = "archive/data.warc.gz"
@@ -64,8 +64,8 @@ def write_packages(
     """Archive each page's ``html`` in UTF-8 under its ``url``, in a new folder on shared storage.
 
     Of equal payloads with at least ``min_revisit_bytes``, the largest ``page_id`` gets the response
-    and the others revisit it. Returns the ``path`` and ``n_records`` of each package. A package gets
-    its name only when it is complete, and a task that is run again replaces its own.
+    and the others revisit it. Returns the ``path`` and ``n_records`` of each package. A package
+    gets its name only when it is complete, and a task that is run again replaces its own.
 
     Null html is an empty payload, and a null or empty url is ``about:blank``. Payloads of any size
     are stored whole. Rows without an id are left out, rows that share an id count once with their
