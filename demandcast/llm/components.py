@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.tables import lookup
+from demandcast.llm.tables import hot_key_lookup
+from demandcast.operators.joins import Lookup
 from demandcast.sources.storage import materialize
 
 TASK_LINKS = 250_000
@@ -18,18 +19,18 @@ SCHEMA = "id long, component_id long"
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For each ``id`` in the two columns of ``links``, the smallest reachable as ``component_id``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each round every vertex
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every vertex
     takes the name of the first in its neighbourhood under a new random order, which removes a
     constant share of the vertices whatever the shape of the graph. A hub costs a partial aggregate
-    and a join, and is never gathered. Once at most ``task_links`` links remain, a task ends them.
+    and a salted join. Once at most ``task_links`` links remain, one task resolves those.
     """
     edges, renamings = _distinct_edges(links.toDF("a", "b")), []
     while edges.count() > task_links:
         names = _random_names(edges, seed=len(renamings))
-        renamings.append(names)
-        for end in ("a", "b"):
-            edges = edges.join(names.toDF(end, "name"), end).withColumn(end, F.col("name"))
-            edges = edges.select("a", "b")
+        renamings.append(names.table)
+        for _ in range(2):
+            renamed = names.attach_to(edges.toDF("id", "a"), "inner", spread=["a"])
+            edges = renamed.select("a", F.col("name").alias("b"))
         edges = _distinct_edges(edges)
 
     labels = materialize(edges.coalesce(1).mapInArrow(_label_rest, SCHEMA))
@@ -38,8 +39,9 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     for names in reversed(renamings):
         undone = names.join(labels.toDF("name", "label"), "name", "left")
         labels = materialize(undone.select("id", F.coalesce("label", "name").alias("label")))
-    smallest = lookup(labels.groupBy("label").agg(F.min("id").alias("component_id")))
-    return materialize(labels.join(smallest, "label").select("id", "component_id"))
+    smallest = labels.groupBy("label").agg(F.min("id").alias("component_id"))
+    named = hot_key_lookup(smallest, "label").attach_to(labels, "inner", spread=["id"])
+    return materialize(named.select("id", "component_id"))
 
 
 def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -61,14 +63,14 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _random_names(edges: DataFrame, seed: int) -> DataFrame:
+def _random_names(edges: DataFrame, seed: int) -> Lookup:
     a_is_first = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("id"),
         F.when(a_is_first, F.col("a")).otherwise(F.col("b")).alias("name"),
     )
     first = F.min_by("name", F.xxhash64("name", F.lit(seed)))
-    return lookup(offers.groupBy("id").agg(first.alias("name")))
+    return hot_key_lookup(offers.groupBy("id").agg(first.alias("name")), "id")
 
 
 def _label_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from demandcast.llm.arrays import runs
 from demandcast.llm.collisions import CollisionSearch, unit_rows
 from demandcast.llm.components import connected_components, smallest_reachable
-from demandcast.llm.tables import let, lookup, map_blocks, numbers_below, one_row_per_id
+from demandcast.llm.tables import (
+    hot_key_lookup,
+    let,
+    lookup,
+    map_blocks,
+    numbers_below,
+    one_row_per_id,
+)
 from demandcast.operators.joins import broadcast_if_small
 from demandcast.sources.storage import materialize
 
@@ -55,7 +62,7 @@ def find_similar_vectors(
         rows.where(F.col("content").isNotNull())
         .groupBy("content", "label", "vector")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("dimensions", F.size("vector"))
+        .withColumn("space", F.struct("label", F.size("vector").alias("dimensions")))
     )
     found = materialize(
         map_blocks(
@@ -73,7 +80,8 @@ def find_similar_vectors(
         F.coalesce("component_id", "id").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(lookup(results.where(F.col("n_links") > 0)), "content", "left").select(
+    linked = hot_key_lookup(results.where(F.col("n_links") > 0), "content")
+    return linked.attach_to(rows, spread=["vec_id"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -104,29 +112,31 @@ def _unit(vector: Column) -> Column:
 
 def _cells(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     """A copy of each vector for each of its cells, in the ``group`` of its label and length."""
-    key = ["label", "dimensions"]
     axes = (
-        distinct.select(*key, "id", F.posexplode(_unit(F.col("vector"))))
-        .groupBy(*key, "pos")
+        distinct.select("space", "id", F.posexplode(_unit(F.col("vector"))))
+        .groupBy("space", "pos")
         .agg(F.round(F.avg("col"), 6), F.count("*"), F.min("id"))
-        .toDF(*key, "pos", "mean", "n", "id")
+        .toDF("space", "pos", "mean", "n", "id")
     )
-    groups = axes.groupBy(*key).agg(
+    groups = axes.groupBy("space").agg(
         F.min("id").alias("group"),
         F.max("n").alias("population"),
         F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"),
     )
     vector_type = distinct.schema["vector"].dataType.simpleString()
     schema = f"group long, id long, copies long, vector {vector_type}, cell long, lowest long"
-    grouped = distinct.join(lookup(groups), key).drop(*key, "content")
+    grouped = hot_key_lookup(groups, "space").attach_to(distinct, "inner", spread=["id"])
+    grouped = grouped.drop("space", "label", "content")
     return materialize(grouped.mapInArrow(partial(_deal, search=search), schema))
 
 
 def _tiles(cells: DataFrame, tile_rows: int) -> DataFrame:
     """Split each cell into parts, and send a vector to one ``block`` with each of the parts."""
-    sizes = cells.groupBy("group", "cell").count().where(F.col("count") > tile_rows)
+    placed = cells.withColumn("place", F.struct("group", "cell"))
+    sizes = placed.groupBy("place").count().where(F.col("count") > tile_rows)
     parts = F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1))
-    paired = cells.join(lookup(sizes), ["group", "cell"], "left").select(
+    sized = hot_key_lookup(sizes, "place").attach_to(placed, spread=["id"])
+    paired = sized.select(
         *cells.columns,
         F.pmod(F.xxhash64("id"), parts).alias("part"),
         F.explode(numbers_below(parts)).alias("partner"),

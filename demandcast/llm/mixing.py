@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.tables import WORD, lookup, one_row_per_id
+from demandcast.llm.tables import WORD, hot_key_lookup, lookup, one_row_per_id
 from demandcast.operators.ranking import running_totals
 from demandcast.sources.storage import materialize
 
@@ -73,13 +73,14 @@ def mix_sources(
         )
     )
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = _targets(_by_source(sources, weights.select("source", "weight")), budget, max_epochs)
+    weighted = _by_source(sources, weights.select("source", "weight"), spread="source")
+    targets = _targets(weighted, budget, max_epochs)
     ordered = running_totals(sized, ["source"], ["key", "doc_id"], reached=F.col("size"))
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")
     copies = epochs + (F.col("reached") - F.col("size") / 2 < rest).cast("long")
-    return _by_source(ordered, lookup(targets)).select(
+    return _by_source(ordered, targets, spread="doc_id").select(
         "doc_id",
         "source",
         "size",
@@ -127,7 +128,8 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
-    table = table.withColumnRenamed("source", "of_source")
-    same = F.col("source").eqNullSafe(F.col("of_source"))
-    return rows.join(table, same, "left").drop("of_source")
+def _by_source(rows: DataFrame, table: DataFrame, spread: str) -> DataFrame:
+    """Add the columns of a table of sources. As a struct, the null source is joined too."""
+    key = F.struct("source").alias("source_key")
+    sources = hot_key_lookup(table.select(key, "*").drop("source"), "source_key")
+    return sources.attach_to(rows.select(key, "*"), spread=[spread]).drop("source_key")

@@ -9,7 +9,7 @@ from demandcast.llm.exact_dedup import find_exact_copies
 from demandcast.llm.line_dedup import remove_repeated_lines
 from demandcast.llm.near_dedup import find_near_copies
 from demandcast.llm.quality import score_quality
-from demandcast.llm.tables import lookup
+from demandcast.llm.tables import hot_key_lookup
 from demandcast.sources.readers import read_table
 from demandcast.sources.storage import materialize, output_folder
 
@@ -78,9 +78,9 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         )
     )
     responses = records.where(F.col("record_type") == "response").select("page_id", "own_bytes")
-    resolved = records.withColumn("holder", F.coalesce("refers_to", "page_id")).join(
-        lookup(responses.toDF("holder", "payload_bytes")), "holder", "left"
-    )
+    sizes = hot_key_lookup(responses.toDF("holder", "payload_bytes"), "holder")
+    held = records.withColumn("holder", F.coalesce("refers_to", "page_id"))
+    resolved = sizes.attach_to(held, spread=["page_id"])
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

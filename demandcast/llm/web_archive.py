@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.llm import warc_records
 from demandcast.llm.arrays import small_batches
-from demandcast.llm.tables import lookup, map_blocks, one_row_per_id
+from demandcast.llm.tables import hot_key_lookup, lookup, map_blocks, one_row_per_id
 from demandcast.llm.zip_directory import DEFLATED, STORED, Member, read_directory
 from demandcast.operators.joins import shuffle_partitions
 from demandcast.sources.storage import list_names, materialize, qualified
@@ -127,8 +127,8 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         .select("digest", "response.*")
         .toDF("digest", "refers_to", "refers_to_url")
     )
-    copies = digests.join(lookup(responses), "digest").where(F.col("page_id") != F.col("refers_to"))
-    return copies.select("page_id", "refers_to", "refers_to_url")
+    copies = hot_key_lookup(responses, "digest").attach_to(digests, "inner", spread=["page_id"])
+    return copies.where(F.col("page_id") != F.col("refers_to")).drop("digest", "url")
 
 
 def _write_partition(
