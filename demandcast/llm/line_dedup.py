@@ -10,12 +10,10 @@ linear in a group of copies:
 Everything is built from Spark's own functions; no Python runs on the executors.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.set_join import SLOT_BITS, Jaccard, rarest_first, rarity_table
+from demandcast.llm.set_join import TABLE_BITS, Jaccard, Rarity
 from demandcast.llm.tables import WORD, lookup, numbers_below, one_row_per_id
 from demandcast.operators.joins import broadcast_if_small
 from demandcast.sources.storage import materialize
@@ -25,9 +23,6 @@ THRESHOLD = 0.8
 # A token in more prefixes than this is crowded. Its lines are split into parts of this size.
 CROWD = 512
 
-# Slots of the rarity table per document, so that a small corpus gets a small table.
-SLOTS_PER_DOCUMENT = 32
-
 LINE = ["doc_id", "line_no"]
 OTHER = ["other_id", "other_no"]
 
@@ -104,7 +99,8 @@ def find_repeated_lines(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """Splitting at one fixed character is several times faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _numbered_lines(texts: DataFrame, numbers: Column | None = None) -> DataFrame:
@@ -140,15 +136,15 @@ def _identical_lines(texts: DataFrame) -> DataFrame:
 
 def _prefix_entries(texts: DataFrame, identical: DataFrame, jaccard: Jaccard) -> DataFrame:
     """One row for each ``token`` in the prefix of each distinct line, with the line's summary."""
-    slot_bits = min(SLOT_BITS, math.ceil(math.log2(SLOTS_PER_DOCUMENT * (texts.count() + 1))))
-    levels = rarity_table(texts.select(F.explode(_words(F.col("text"))).alias("token")), slot_bits)
+    tokens = texts.select(F.explode(_words(F.col("text"))).alias("token"))
+    rarity = Rarity.count(tokens, min(texts.count().bit_length() + 2, TABLE_BITS))
     skipped = F.coalesce("numbers", F.array())
     lines = _numbered_lines(
         texts.join(_by_document(identical), "doc_id", "left"),
         F.array_except(numbers_below(F.array_size("lines")), skipped),
     )
-    summary = jaccard.summary(rarest_first(_words(F.col("line")), F.col("levels")))
-    summaries = materialize(lines.withColumn("levels", levels).select(*LINE, summary.alias("set")))
+    ordered = rarity.rarest_first(lines, _words(F.col("line")))
+    summaries = materialize(ordered.select(*LINE, jaccard.summary(F.col("keys")).alias("set")))
     return summaries.select(
         *LINE,
         "set.size",

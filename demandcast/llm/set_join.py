@@ -14,43 +14,55 @@ from pyspark.sql import functions as F
 from demandcast.llm.tables import let
 from demandcast.sources.storage import materialize
 
-# Tokens are counted in at most 2**SLOT_BITS hashed slots, which take half a byte each.
-SLOT_BITS = 23
+# Tokens are counted in hashed slots of four bits, sixteen to a long, in up to 2**TABLE_BITS longs.
+TABLE_BITS = 19
 
-# A token's key is the level of its count in the highest bits but the sign, and then its hash.
-_LEVEL_BITS = 4
-_HASH_BITS = 63 - _LEVEL_BITS
-_LEVELS_PER_LONG = 64 // _LEVEL_BITS
-_TOP_LEVEL = 2**_LEVEL_BITS - 1
+# A token's hash picks its long by its highest bits, and its slot there by these.
+_SLOT_OFFSET = 0b111100
 
+# Each level of a count is this many times the one below.
+_LEVEL_RATIO = 2.5
+_LEVEL_SHIFT = 60
 
-def rarity_table(tokens: DataFrame, slot_bits: int = SLOT_BITS) -> Column:
-    """The counts of all values of ``token``, as a scalar array that :func:`rarest_first` can index.
-
-    It holds a logarithmic level for each hashed slot, so its size does not grow with the corpus.
-    """
-    slot = F.col("slot")
-    level = F.least(F.floor(F.log(2.5, F.col("count") * 1.3)), F.lit(_TOP_LEVEL))
-    placed = F.call_function("shiftleft", level, (slot % _LEVELS_PER_LONG * _LEVEL_BITS))
-    counts = tokens.groupBy(F.pmod(F.xxhash64("token"), 2**slot_bits).cast("int").alias("slot"))
-    filled = counts.count().select(F.floor(slot / _LEVELS_PER_LONG), placed)
-    blank = tokens.sparkSession.range(2**slot_bits // _LEVELS_PER_LONG).withColumn("bits", F.lit(0))
-    longs = blank.union(filled).groupBy("id").agg(F.bit_or("bits").alias("bits"))
-    table = longs.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("levels"))
-    return materialize(table).scalar()
 
+@dataclass(frozen=True, eq=False)
+class Rarity:
+    """The level of each token's count, in a table whose size does not grow with the corpus.
 
-def rarest_first(tokens: Column, levels: Column) -> Column:
-    """The distinct tokens as keys that are sorted by the counts in ``levels``, then by hash."""
+    A shuffle to look up every token would move the corpus twice more. Instead ``table`` is a single
+    array that every task indexes. Levels run from -8 to 7.
+    """
 
-    def key(code: Column) -> Column:
-        slot = code.bitwiseAND(F.size(levels) * _LEVELS_PER_LONG - 1).cast("int")
-        bits = levels[F.shiftright(slot, _LEVELS_PER_LONG.bit_length() - 1)]
-        level = F.call_function("shiftright", bits, slot * _LEVEL_BITS).bitwiseAND(_TOP_LEVEL)
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - _HASH_BITS))
+    table: Column
+    bits: int
 
-    codes = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
-    return F.sort_array(F.transform(codes, key))
+    @classmethod
+    def count(cls, tokens: DataFrame, bits: int = TABLE_BITS) -> "Rarity":
+        """Count all values of ``token``."""
+        slot = F.xxhash64("token").bitwiseAND(-(1 << 64 - bits) | _SLOT_OFFSET)
+        counts = tokens.groupBy(slot.alias("slot")).count()
+        level = F.least(F.floor(F.log(_LEVEL_RATIO, F.col("count") + 0.5)) - 8, F.lit(7))
+        offset = F.col("slot").bitwiseAND(_SLOT_OFFSET)
+        placed = F.call_function("shiftrightunsigned", F.shiftleft(level, _LEVEL_SHIFT), offset)
+        filled = counts.select(F.shiftrightunsigned("slot", 64 - bits), placed)
+        blank = tokens.sparkSession.range(2**bits).withColumn("levels", F.lit(0))
+        longs = blank.union(filled).groupBy("id").agg(F.bit_or("levels").alias("levels"))
+        in_order = F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]
+        return cls(materialize(longs.agg(in_order.alias("table"))).scalar(), bits)
+
+    def rarest_first(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        """Add the distinct tokens as ``keys``: their level and then their hash, sorted."""
+
+        def key(code: Column) -> Column:
+            # Named only once, the table is used in place. Else Spark would copy it into every row.
+            levels = F.col("table")[F.shiftrightunsigned(code, 64 - self.bits)]
+            level = F.call_function("shiftleft", levels, code.bitwiseAND(_SLOT_OFFSET))
+            rest = F.shiftrightunsigned(code, 64 - _LEVEL_SHIFT)
+            return level.bitwiseAND(-(1 << _LEVEL_SHIFT)).bitwiseOR(rest)
+
+        codes = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
+        keys = F.sort_array(F.transform(codes, key))
+        return rows.withColumn("table", self.table).withColumn("keys", keys).drop("table")
 
 
 @dataclass(frozen=True)
@@ -80,7 +92,8 @@ class Jaccard:
         """
 
         def flip(bits: Column, key: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), key % 64))
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63))
+            return bits.bitwiseXOR(bit)
 
         def flipped(keys: Column) -> Column:
             return F.aggregate(keys, F.lit(0).cast("long"), flip)
