@@ -8,13 +8,16 @@ functions, and a scan has no shuffle.
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.tables import bounded_sample, let, numbers_below
+from demandcast.operators.columns import evaluate_once
 from demandcast.operators.joins import shuffle_partitions
 from demandcast.sources.storage import materialize
 
@@ -148,22 +151,19 @@ def scan_secrets(docs: DataFrame, model: SecretModel, min_ratio: float = MIN_RAT
     """
     text = F.coalesce("text", F.lit(""))
     likely = F.filter(_matches(text, CANDIDATE), lambda span: model.score(span.secret) >= min_ratio)
-    found = docs.select(
-        "doc_id",
-        "text",
-        F.concat(*(_matches(text, rule) for rule in RULES)).alias("ruled"),
-        likely.alias("likely"),
-    )
+    found = F.sort_array(F.concat(*(_matches(text, rule) for rule in RULES), likely))
 
-    def is_new(span: Column) -> Column:
-        return ~F.exists("ruled", lambda old: (old.start <= span.start) & (old.end >= span.end))
+    def unless_covered(span: Column, reach: Column) -> Column:
+        kind = F.lit(KINDS)[span.rank]
+        named = F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
+        return F.when((kind != CANDIDATE.kind) | (span.end > reach), named)
 
-    def named(span: Column) -> Column:
-        kind = F.lit(KINDS)[span.rank].alias("kind")
-        return F.struct(kind, span.start.alias("start"), span.end.alias("end"))
+    def reported(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(s.rank < len(RULES), s.end).otherwise(0))
+        reaches = let(ends, lambda ends: _running(F.greatest, ends))
+        return F.array_compact(F.zip_with(spans, reaches, unless_covered))
 
-    spans = F.sort_array(F.concat("ruled", F.filter("likely", is_new)))
-    return found.select("doc_id", "text", F.transform(spans, named).alias("secrets"))
+    return docs.select("doc_id", "text", evaluate_once(let(found, reported).alias("secrets")))
 
 
 def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
@@ -187,7 +187,7 @@ def _matches(text: Column, rule: Rule) -> Column:
     def spans(wholes: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(wholes))
         strides = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
-        found = F.zip_with(wholes, let(strides, _running_sums), span)
+        found = F.zip_with(wholes, let(strides, lambda each: _running(add, each)), span)
         long_enough = F.filter(found, lambda span: span.end - span.start >= rule.min_length)
         return F.when(F.size(wholes) > 0, long_enough).otherwise(F.array())
 
@@ -203,15 +203,17 @@ def _matches(text: Column, rule: Rule) -> Column:
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), spans)
 
 
-def _running_sums(values: Column) -> Column:
-    """Prefix sums by doubling, since appending to an array one by one would copy it each time."""
+def _running(combine: Callable[[Column, Column], Column], values: Column) -> Column:
+    """Running totals by doubling, as appending to an array one by one would copy it each time."""
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+    def with_earlier(totals: Column, step: Column) -> Column:
         gap = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda x, at: F.when(at < gap, x).otherwise(x + sums[at - gap]))
+        return F.transform(
+            totals, lambda own, at: F.when(at < gap, own).otherwise(combine(own, totals[at - gap]))
+        )
 
-    steps = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
-    return F.aggregate(steps, values, add_earlier)
+    steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+    return F.aggregate(steps, values, with_earlier)
 
 
 def _steps(token: Column) -> Column:

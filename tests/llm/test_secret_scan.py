@@ -38,11 +38,13 @@ def test_rules_find_what_plain_regular_expressions_do(table, model):
     dice = random.Random(14)
     texts = ["".join(dice.choices(FRAGMENTS, k=dice.randint(1, 150))) for _ in range(400)]
     texts += [None, "", "token:token:abcdefg", "token=" + "a" * 24, "f" * 200_000]
-    texts.append("é token=madeup1 " * 20_000)
+    texts.append("é token=0123456789abcdef01234567 " * 20_000)
     found = scan_secrets(table([*enumerate(texts), (None, None), (0, texts[0])]), model).collect()
     assert len(found) == len(texts) + 2
     for row in found:
         assert [span for span in row.secrets if span.kind != "random"] == ruled_spans(row.text)
+        added = {span[1:] for span in row.secrets if span.kind == "random"}
+        assert added.isdisjoint(span[1:] for span in ruled_spans(row.text))
     assert {span.kind for row in found for span in row.secrets} == set(secret_scan.KINDS)
 
 
