@@ -7,12 +7,12 @@ hashes of the node's key, so any task can go on from any node.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from demandcast.llm.arrays import ranges, runs, scramble, slices_within
+from demandcast.llm.components import smallest_reachable
 
 TOKENS = 128
 
@@ -22,7 +22,7 @@ SKETCH_LOSS = 1e-5
 # Bound the size of temporary arrays.
 ELEMENTS_AT_ONCE = 2048
 PAIRS_AT_ONCE = 65_536
-MEMBERS_AT_ONCE = 500_000
+MEMBERS_AT_ONCE = 65_536
 
 _MULTIPLIERS = (scramble(np.arange(TOKENS, dtype=np.uint64)).astype(np.uint32) | 1)[:, None]
 
@@ -39,14 +39,6 @@ def minwise_tokens(elements: np.ndarray) -> np.ndarray:
     return rivals[np.arange(TOKENS), (_MULTIPLIERS * rivals.astype(np.uint32)).argmin(axis=1)]
 
 
-def most_central(sketches: np.ndarray) -> int:
-    """The row of one-byte tokens that has the highest mean agreement with all rows."""
-    agreement = np.zeros(len(sketches), np.int64)
-    for tokens in sketches.T:
-        agreement += np.bincount(tokens)[tokens]
-    return int(agreement.argmax())
-
-
 @dataclass(frozen=True)
 class Forest:
     """Independent trees, in which a node is searched exhaustively once it is small or deep."""
@@ -95,38 +87,50 @@ class Forest:
         choices, parents = self._choices(nodes)
         return scramble(choices ^ tokens[rows[parents], choices % TOKENS]), rows[parents]
 
-    def candidates(
-        self, nodes: np.ndarray, components: np.ndarray, sketches: np.ndarray, level: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of rows of different components that share a leaf and agree in enough tokens.
+    def connect(
+        self, nodes: np.ndarray, rows: np.ndarray, sketches: np.ndarray, level: int
+    ) -> np.ndarray:
+        """Follow the subtrees of ``nodes``, whose members are ``rows`` of one-byte ``sketches``.
 
-        Links within a component change nothing, so only the members outside a node's largest
-        component count towards its size, and only they are compared with the rest.
+        Rows that share a leaf and agree in enough tokens are candidates. Returns, for each row, the
+        first that candidates connect it with. Near copies never part by branching, so on every
+        level a node's members are compared with one of them. Only those still outside its largest
+        cluster then count towards its size, and only they are compared with the rest in a leaf.
         """
-        pending = [(nodes, np.arange(len(nodes)), level)]
+        roots = np.arange(len(sketches))
+
+        def compare(a: np.ndarray, b: np.ndarray) -> None:
+            apart = roots[a] != roots[b]
+            a, b = a[apart], b[apart]
+            close = (sketches[a] == sketches[b]).sum(axis=1, dtype=np.uint8) >= self.min_agreement
+            roots[:] = smallest_reachable(len(roots), roots[a[close]], roots[b[close]])[roots]
+
+        pending = [(nodes, rows, level)]
         while pending:
             nodes, rows, level = pending.pop()
-            order = np.lexsort((components[rows], nodes))
+            order = np.lexsort((rows, nodes))
             nodes, rows = nodes[order], rows[order]
             starts, sizes = runs(nodes)
-            outside = _outside_largest(nodes, components[rows])
+            drawn = starts + scramble(~nodes[starts]).astype(np.int64) % sizes
+            compare(rows, np.repeat(rows[drawn], sizes))
+
+            rows = rows[np.lexsort((roots[rows], nodes))]
+            outside = _outside_largest(nodes, roots[rows])
             n_outside = np.add.reduceat(outside, starts, dtype=np.int64)
             in_leaf = np.repeat((n_outside <= self.leaf_size) | (level >= self.depth), sizes)
-
             probes = np.flatnonzero(outside & in_leaf)
             first, count = np.repeat(starts, sizes)[probes], np.repeat(sizes, sizes)[probes]
             for some in slices_within(count, PAIRS_AT_ONCE):
                 a, b = np.repeat(probes[some], count[some]), ranges(first[some], count[some])
-                new = (components[rows[a]] != components[rows[b]]) & ((a < b) | ~outside[b])
-                a, b = rows[a[new]], rows[b[new]]
-                close = (sketches[a] == sketches[b]).sum(axis=1, dtype=np.uint8)
-                yield a[close >= self.min_agreement], b[close >= self.min_agreement]
+                once = (a < b) | ~outside[b]
+                compare(rows[a[once]], rows[b[once]])
 
             for some in slices_within(sizes, MEMBERS_AT_ONCE):
                 members = ranges(starts[some], sizes[some])
                 if len(members := members[~in_leaf[members]]):
                     below = self.branch(nodes[members], rows[members], sketches)
                     pending.append((*below, level + 1))
+        return roots
 
     def _choices(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random number for each position that a node chooses, and the index of that node."""
@@ -135,9 +139,9 @@ class Forest:
         return scramble(nodes[parents] + ranges(1, counts).astype(np.uint64)), parents
 
 
-def _outside_largest(nodes: np.ndarray, components: np.ndarray) -> np.ndarray:
-    """Which rows, sorted by node and component, are not in their node's largest component."""
-    starts, sizes = runs(nodes, components)
+def _outside_largest(nodes: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by node and cluster, are not in their node's largest cluster."""
+    starts, sizes = runs(nodes, clusters)
     by_size = np.lexsort((-sizes, nodes[starts]))
     outside = np.ones(len(starts), bool)
     outside[by_size[runs(nodes[starts])[0]]] = False

@@ -2,29 +2,26 @@
 
 Spark groups the documents by their nodes on the first level of the trees, and branches further
 any node that is too crowded for a task. Tasks follow the rest of each subtree on one-byte sketches
-of the tokens. Only the candidates that come out are read again, to compare their full sets.
-
-Near copies never part by branching. So each large node first links its members to its most central
-one, and after that only documents of different components are compared. A group of copies
-therefore costs in proportion to its size, not to its pairs.
+of the tokens. They report not the candidate pairs, of which a group of near copies has too many,
+but the clusters that these connect. Only clustered documents are read again, and their full sets
+are compared cluster by cluster.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
-from functools import lru_cache, partial
+from functools import cache, partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import runs, scramble, small_batches
-from demandcast.llm.chosen_path import TOKENS, Forest, minwise_tokens, most_central
+from demandcast.llm.arrays import runs, small_batches
+from demandcast.llm.chosen_path import TOKENS, Forest, minwise_tokens
 from demandcast.llm.components import connected_components
-from demandcast.llm.tables import lookup, map_blocks, numbers_below, one_row_per_id
-from demandcast.operators.joins import broadcast_if_small
+from demandcast.llm.groups import Groups, cross_blocks, first_blocks, with_components
+from demandcast.llm.shingles import shingle_set, similar_sets
+from demandcast.llm.tables import lookup, map_blocks, one_row_per_id
 from demandcast.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -33,7 +30,10 @@ RECALL = 0.99
 LEAF_SIZE = 16
 BLOCK_ROWS = 4096
 
-_PAIR = "doc_id long, other_id long"
+# When full sets are compared, a document counts as one more row for this many shingles.
+SHINGLES_PER_ROW = 256
+
+_LINK = "doc_id long, other_id long"
 
 
 def find_near_copies(
@@ -59,110 +59,59 @@ def find_near_copies(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
     forest = Forest.plan(texts.count(), threshold, recall, leaf_size)
-    confirm = partial(_confirmed, texts=texts, width=shingle_words, threshold=threshold)
     signed = materialize(
         texts.mapInArrow(
             partial(_sign, forest=forest, width=shingle_words),
             "doc_id long, n_shingles long, sketch binary, nodes array<long>",
         )
     )
-
-    with_words = signed.where(F.col("n_shingles") > 0)
-    places = with_words.select("doc_id", F.explode("nodes").alias("node"))
-    links = docs.sparkSession.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    for level in count(1):
-        members = _shared_nodes(places, signed)
-        links = links.union(confirm(_centre_pairs(members, forest, block_rows)))
-        members = _mixed_nodes(members, connected_components(links))
-        crowded = (F.col("n_outside") > block_rows) & F.lit(level < forest.depth)
-        candidates = _leaf_pairs(members.where(~crowded), forest, level, block_rows)
-        links = links.union(confirm(candidates))
-        if members.where(crowded).isEmpty():
-            break
-        descend = partial(_descend, forest=forest)
-        places = materialize(members.where(crowded).mapInArrow(descend, "doc_id long, node long"))
-
-    labelled = _with_components(signed.select("doc_id", "n_shingles"), connected_components(links))
+    sizes = signed.select("doc_id", "n_shingles")
+    load = (1 + F.col("n_shingles") / SHINGLES_PER_ROW) / block_rows
+    clustered = _candidate_clusters(signed, forest, block_rows).toDF("doc_id", "group")
+    clusters = Groups.of(materialize(clustered.join(sizes, "doc_id").withColumn("load", load)))
+    compare = partial(_compare, width=shingle_words, threshold=threshold)
+
+    def confirm(members: DataFrame, blocks: Column) -> DataFrame:
+        dealt = texts.join(lookup(members), "doc_id").select(blocks, "doc_id", "text")
+        return map_blocks(dealt, compare, _LINK)
+
+    components = connected_components(confirm(clusters.members, first_blocks()))
+    if clusters.any_split:
+        across = confirm(clusters.unsettled(components), cross_blocks())
+        components = connected_components(components.union(across))
+    labelled = with_components(sizes, components)
     return labelled.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _shared_nodes(places: DataFrame, signed: DataFrame) -> DataFrame:
-    """The members of nodes that have several, with the node's ``size`` and their ``sketch``."""
-    sizes = places.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = places.join(lookup(sizes), "node")
-    return materialize(members.join(signed.select("doc_id", "sketch"), "doc_id"))
-
-
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    known = broadcast_if_small(components.withColumnRenamed("id", "doc_id"))
-    labelled = rows.join(known, "doc_id", "left")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
-def _mixed_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of nodes with several components, with the ``largest`` and ``n_outside`` it."""
-    labelled = _with_components(members, components)
-    mixed = (
-        labelled.groupBy("node", "component_id")
-        .count()
-        .groupBy("node")
-        .agg(
-            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
-        )
-        .where(F.col("n_outside") > 0)
-    )
-    return labelled.join(lookup(mixed), "node")
-
-
-def _centre_pairs(members: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
-    """For each member of large nodes, at most two centres that it resembles.
-
-    One is the closest. The other is drawn at random, which ties the centres of a group together.
-    """
-    block = F.xxhash64("node", _part_of(F.ceil(F.col("size") / block_rows)))
-    large = members.where(F.col("size") > forest.leaf_size)
-    offers = map_blocks(
-        large.select(block.alias("block"), "doc_id", "sketch"),
-        partial(_offer_centres, forest=forest),
-        f"{_PAIR}, agreement long",
-    )
-    closest = F.max_by("other_id", F.struct("agreement", "other_id"))
-    drawn = F.min_by("other_id", F.xxhash64("doc_id", "other_id"))
-    chosen = offers.groupBy("doc_id").agg(F.array_distinct(F.array(closest, drawn)).alias("ids"))
-    return chosen.select("doc_id", F.explode("ids").alias("other_id"))
-
-
-def _leaf_pairs(members: DataFrame, forest: Forest, level: int, block_rows: int) -> DataFrame:
-    """The candidates in the subtrees of these nodes.
-
-    A node is cut into blocks of about ``2 * block_rows`` rows at most, one for each part of its
-    members and part of those outside its largest component. Most nodes are a single block.
-    """
-
-    def block(part: Column, outside_part: Column) -> Column:
-        return F.xxhash64("node", part, outside_part)
-
-    parts, outside_parts = (F.ceil(F.col(n) / block_rows) for n in ("size", "n_outside"))
-    as_member = F.transform(numbers_below(outside_parts), lambda n: block(_part_of(parts), n))
-    as_outsider = F.transform(numbers_below(parts), lambda n: block(n, _part_of(outside_parts)))
-    inside = F.col("component_id") == F.col("largest")
-    blocks = F.when(inside, as_member).otherwise(F.array_union(as_member, as_outsider))
-    dealt = members.select(F.explode(blocks).alias("block"), "doc_id", "component_id", "sketch")
-    return map_blocks(dealt, partial(_search, forest=forest, level=level), _PAIR).distinct()
+def _candidate_clusters(signed: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
+    """The components of the candidate pairs that the trees give."""
+    found = []
 
+    def search(members: DataFrame, blocks: Column, level: int) -> None:
+        sketched = members.join(signed.select("doc_id", "sketch"), "doc_id")
+        work = partial(_search, forest=forest, level=level)
+        found.append(map_blocks(sketched.select(blocks, "doc_id", "sketch"), work, _LINK))
 
-def _part_of(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "node"), parts)
+    def clusters() -> DataFrame:
+        found[:] = [connected_components(reduce(DataFrame.union, found))]
+        return found[0]
 
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = materialize(pairs)
-    ids = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    needed = materialize(texts.join(lookup(ids), "doc_id", "left_semi"))
-    both = pairs.join(needed, "doc_id").join(needed.toDF("other_id", "other_text"), "other_id")
-    return materialize(both.mapInArrow(partial(_compare, width=width, threshold=threshold), _PAIR))
+    with_words = signed.where(F.col("n_shingles") > 0)
+    places = with_words.select("doc_id", F.explode("nodes").alias("group"))
+    for level in count(1):
+        nodes = Groups.of(places.withColumn("load", F.lit(1 / block_rows)))
+        search(nodes.members, first_blocks(), level)
+        if not nodes.any_split:
+            break
+        unsettled = nodes.unsettled(clusters())
+        crowded = (F.col("outside_parts") > 1) & F.lit(level < forest.depth)
+        search(unsettled.where(~crowded), cross_blocks(), level)
+        if unsettled.where(crowded).isEmpty():
+            break
+        sketched = unsettled.where(crowded).join(signed.select("doc_id", "sketch"), "doc_id")
+        descend = partial(_descend, forest=forest)
+        places = materialize(sketched.mapInArrow(descend, "doc_id long, group long"))
+    return clusters()
 
 
 def _sign(
@@ -172,8 +121,7 @@ def _sign(
         sizes = np.zeros(len(batch), np.int64)
         tokens = np.zeros((len(batch), TOKENS), np.uint64)
         for row, text in enumerate(batch["text"].to_pylist()):
-            if words := text.lower().split():
-                hashes = _shingle_hashes(words, min(width, len(words)))
+            if len(hashes := shingle_set(text, width)):
                 sizes[row], tokens[row] = len(hashes), minwise_tokens(hashes)
         sketches = (tokens >> np.uint64(56)).astype(np.uint8)
         yield pa.record_batch(
@@ -186,64 +134,34 @@ def _sign(
         )
 
 
-def _shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """A 64-bit hash of each distinct shingle."""
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes = np.zeros(len(words) - width + 1, np.uint64)
-    for offset in range(width):
-        hashes = scramble(hashes ^ codes[offset : offset + len(hashes)])
-    hashes.sort()
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
-
-
 def _sketches(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, TOKENS)
 
 
-def _offer_centres(batch: pa.RecordBatch, forest: Forest) -> Iterator[pa.RecordBatch]:
-    batch = batch.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-    ids, sketches = batch["doc_id"].to_numpy(), _sketches(batch)
-    starts, sizes = runs(batch["block"].to_numpy())
-    offsets = [most_central(block) for block in np.split(sketches, starts[1:])]
-    centres = np.repeat(starts + offsets, sizes)
-    agreement = (sketches == sketches[centres]).sum(axis=1)
-    offers = pa.record_batch({"doc_id": ids, "other_id": ids[centres], "agreement": agreement})
-    yield offers.filter((agreement >= forest.min_agreement) & (ids != ids[centres]))
-
-
 def _search(batch: pa.RecordBatch, forest: Forest, level: int) -> Iterator[pa.RecordBatch]:
     """Each block grows its own subtree, so the key of a block serves as that of its node."""
-    ids, nodes = batch["doc_id"].to_numpy(), batch["block"].to_numpy().astype(np.uint64)
-    for a, b in forest.candidates(nodes, batch["component_id"].to_numpy(), _sketches(batch), level):
-        later, earlier = np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])
-        yield pa.record_batch({"doc_id": later, "other_id": earlier})
+    batch = batch.sort_by([("block", "ascending"), ("doc_id", "ascending")])
+    nodes = batch["block"].to_numpy().astype(np.uint64)
+    yield _links(batch, forest.connect(nodes, np.arange(len(batch)), _sketches(batch), level))
 
 
 def _descend(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes = batch["node"].to_numpy().astype(np.uint64)
+        nodes = batch["group"].to_numpy().astype(np.uint64)
         children, rows = forest.branch(nodes, np.arange(len(batch)), _sketches(batch))
         ids = batch["doc_id"].take(rows)
-        yield pa.record_batch({"doc_id": ids, "node": children.view(np.int64)})
+        yield pa.record_batch({"doc_id": ids, "group": children.view(np.int64)})
 
 
-def _compare(
-    batches: Iterator[pa.RecordBatch], width: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    needed, out_of = Fraction(str(threshold)).as_integer_ratio()
+def _compare(batch: pa.RecordBatch, width: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    roots = []
+    for first, size in zip(*runs(batch["block"].to_numpy())):
+        set_of = cache(partial(shingle_set, width=width))
+        sets = list(map(set_of, batch["text"].slice(first, size).to_pylist()))
+        roots.append(first + similar_sets(sets, threshold))
+    yield _links(batch, np.concatenate(roots))
 
-    @lru_cache(maxsize=4)
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
 
-    def similar(text: bytes, other: bytes) -> bool:
-        if text == other:
-            return True
-        a, b = shingles(text), shingles(other)
-        shared = len(a & b)
-        return shared * out_of >= needed * (len(a) + len(b) - shared)
-
-    for batch in small_batches(batches, "text"):
-        found = list(map(similar, batch["text"].to_pylist(), batch["other_text"].to_pylist()))
-        yield batch.select(["doc_id", "other_id"]).filter(found)
+def _links(batch: pa.RecordBatch, roots: np.ndarray) -> pa.RecordBatch:
+    links = pa.record_batch({"doc_id": batch["doc_id"], "other_id": batch["doc_id"].take(roots)})
+    return links.filter(roots != np.arange(len(roots)))
