@@ -57,7 +57,9 @@ def find_exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFr
     )
     route = F.when(F.isnull("text"), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
     settled = materialize(
-        texts.mapInArrow(partial(_collapse, table_bytes=table_bytes), _RECORD)
+        # In a fixed order, a task that is run again picks the stand-ins that its lost run did.
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(partial(_collapse, table_bytes=table_bytes), _RECORD)
         .repartition(shuffle_partitions(docs), route)
         .mapInArrow(settle, _SETTLED)
     )

@@ -23,7 +23,7 @@ TRICKY = [
 ]
 
 
-def reference(name):
+def plain_encoder(name):
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -32,7 +32,7 @@ def reference(name):
 def test_encoding_equals_that_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
     encoder = tokens.Encoder(Path(tokens.tokenizer_file(name)).read_text(encoding="utf-8"))
-    whole = reference(name)
+    whole = plain_encoder(name)
 
     @given(st.lists(st.none() | st.text() | st.sampled_from(TRICKY), min_size=1))
     def check(texts):
@@ -74,7 +74,7 @@ def test_every_id_comes_back_from_the_sequences(table):
         own = tuple(ids[piece.offset : piece.offset + piece.length])
         found[piece.doc_id, piece.start, piece.doc_tokens, own] += 1
         spans[piece.sequence_id].append((piece.offset, piece.length))
-    whole = reference("word_bpe_49k.json")
+    whole = plain_encoder("word_bpe_49k.json")
     encoded = [(doc_id, (*whole(text), 1)) for doc_id, text in rows]
     assert found == Counter(
         (doc_id, start, len(ids), ids[start : start + window])
