@@ -14,6 +14,9 @@ from demandcast.sources.storage import checkpoint
 BROADCAST_SETTING = "spark.demandcast.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What Spark's hash table spends on a row of a broadcast, besides its values.
+ROW_OVERHEAD = 48
+
 # A hot key is cut into parts this many times smaller than an even share of a task.
 PARTS_PER_TASK = 4
 
@@ -22,7 +25,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the real size of a stored table is within the session's broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     widths = [_width(table[field.name], field.dataType) for field in table.schema]
-    (size,) = table.agg(F.sum(sum(widths))).first()
+    (size,) = table.agg(F.sum(sum(widths) + ROW_OVERHEAD)).first()
     return (size or 0) <= limit
 
 
