@@ -16,7 +16,7 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write net units per day, store and product, and report how far that shrinks the lines."""
     out = output_folder(spark, out_dir)
     daily = rollup.rollup_daily(inputs.sale_lines(spark, data_dir))
-    stored = write_by_month(daily, table_path(out, inputs.DAILY))
+    stored = write_by_month(daily, table_path(out, inputs.DAILY), gather=True)
     summary = profiling.rollup_summary(stored).first()
     write_report(spark, f"{out}/daily_report.json", summary.asDict())
     preview(stored, 5)
@@ -29,7 +29,7 @@ def match_returns_to_sales(
     """Write daily demand with each return booked against the latest earlier sales of its series."""
     daily = rollup.rollup_daily(inputs.daily_sales(spark, data_dir))
     path = table_path(output_folder(spark, out_dir), "daily_demand")
-    return write_by_month(returns.cancel_returns(daily), path)
+    return write_by_month(returns.cancel_returns(daily), path, gather=True)
 
 
 def build_long_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

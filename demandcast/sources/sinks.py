@@ -40,10 +40,15 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_by_month(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table with a folder for each month of its ``day``."""
+def write_by_month(rows: DataFrame, path: str, gather: bool = False) -> DataFrame:
+    """Overwrite a Parquet table with a folder for each month of its ``day``.
+
+    Deliveries come roughly in date order. For rows that a shuffle has mixed, ``gather`` brings each
+    month together first, or every task would write a small file for every month.
+    """
     spark, with_month = rows.sparkSession, rows.withColumn(MONTH, F.trunc("day", "month"))
-    writer = with_month.write.option("partitionOverwriteMode", "static")
+    laid_out = with_month.hint("rebalance", MONTH) if gather else with_month
+    writer = laid_out.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=MONTH)
     if not any(name.startswith(f"{MONTH}=") for name in list_names(spark, path)):
         # Without rows there is no folder, and so no file from which readers could learn the schema.
