@@ -1,6 +1,7 @@
 """A table that is kept current by adding each load as a small Parquet folder of its own."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -53,9 +54,19 @@ class StoredTable:
         """The current rows, or only those with the keys of some other rows."""
         return self._current(self._resolve(self._latest()["layers"], keys_of))
 
-    def loads(self) -> list[str]:
-        """The names of the loads that are in the table, oldest first."""
-        return [version.partition("-")[2] for version in self._versions()]
+    def version(self) -> int:
+        """How many loads are in the table. A bisection spares listing all their files."""
+
+        def is_unused(number: int) -> bool:
+            return not exists(self.spark, self._version_file(number))
+
+        bound = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+
+    def has_load(self, load: str) -> bool:
+        """Whether the version that a load claimed was completed, and by that load."""
+        claimed = read_text(self.spark, f"{self.path}/_loads/{load}")
+        return bool(claimed) and self._state(int(claimed))["load"] == load
 
     def note(self) -> Any:
         """What the latest load was given to remember."""
@@ -63,12 +74,12 @@ class StoredTable:
 
     def merge(self, changes: DataFrame, load: str = "", note: Any = None) -> None:
         """Apply changes with one row per key. A load that has a name is applied only once."""
-        if not load or load not in self.loads():
+        if not (load and self.has_load(load)):
             self._add(changes, self._latest()["layers"], load, note)
 
     def replace(self, rows: DataFrame, load: str = "", note: Any = None) -> None:
         """Like :meth:`merge`, but on an empty table."""
-        if not load or load not in self.loads():
+        if not (load and self.has_load(load)):
             self._add(rows, [], load, note)
 
     def revise(self, wanted: DataFrame) -> None:
@@ -94,12 +105,15 @@ class StoredTable:
                 first -= 1
             folded = self._resolve(layers[first:])
             layers[first:] = [self._write(folded if first else self._current(folded), next(free))]
-        version = f"{self.path}/_versions/{len(self._versions()):010d}-{load}"
-        write_text(self.spark, version, json.dumps({"layers": layers, "note": note}), atomic=True)
+        number = self.version() + 1
+        if load:
+            write_text(self.spark, f"{self.path}/_loads/{load}", str(number))
+        state = json.dumps({"layers": layers, "load": load, "note": note})
+        write_text(self.spark, self._version_file(number), state, atomic=True)
 
     def _define(self) -> None:
         definition = json.dumps({"schema": self.schema, "keys": self.keys, "totals": self.totals})
-        if not self._versions():
+        if not self.version():
             if list_names(self.spark, self.path) and not exists(self.spark, self._definition()):
                 raise FileExistsError(f"{self.path} exists, but was not made by merges")
             write_text(self.spark, self._definition(), definition)
@@ -142,14 +156,15 @@ class StoredTable:
     def _definition(self) -> str:
         return f"{self.path}/{DEFINITION}"
 
-    def _versions(self) -> list[str]:
-        names = list_names(self.spark, f"{self.path}/_versions")
-        return [name for name in names if name[0].isdigit()]
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number}.json"
+
+    def _state(self, number: int) -> dict:
+        text = read_text(self.spark, self._version_file(number))
+        return json.loads(text) if text else {"layers": [], "load": "", "note": None}
 
     def _latest(self) -> dict:
-        if versions := self._versions():
-            return json.loads(read_text(self.spark, f"{self.path}/_versions/{versions[-1]}"))
-        return {"layers": [], "note": None}
+        return self._state(self.version())
 
 
 def sums(*columns: str) -> dict[str, str]:

@@ -121,7 +121,7 @@ def stream_moving_average(
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in table.loads():
+        if table.has_load(str(batch_id)):
             # A batch that comes again must still be computed, for Spark to save its state.
             changed.write.format("noop").mode("overwrite").save()
         table.merge(changed, str(batch_id))
@@ -159,7 +159,7 @@ def stream_plan_accuracy(
     plan = materialize(latest_plan(read_table(spark, data_dir, "weekly_plans"), horizon))
 
     def refresh_scores(added: DataFrame | None = None) -> DataFrame:
-        n_loads, scored = len(actuals.loads()), totals.note()
+        n_loads, scored = actuals.version(), totals.note()
         if added is not None and scored == [edition, n_loads - 1]:
             touched = plan.join(added, SERIES_WEEK, "left_semi")
             totals.merge(plan_totals(actuals.read(added), touched, added), note=[edition, n_loads])

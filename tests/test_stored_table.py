@@ -95,21 +95,30 @@ def test_small_loads_are_folded_together_and_the_bulk_is_left_alone(table, frame
     for _ in range(8):
         table.merge(frame([(JUNE, "a", 1.0)], SCHEMA))
     assert_holds(table, {*bulk, (JUNE, "a", 8)})
+    assert table.version() == 9
     assert before < data_files(table.path) and len(list(Path(table.path).glob("layer-*"))) <= 5
 
 
 @pytest.mark.parametrize("max_layers", [1, 12])
-@pytest.mark.parametrize("marker", [1, 2, 3])
+@pytest.mark.parametrize("marker", [1, 2, 3, 4, 5])
 def test_a_stop_at_any_step_loses_and_repeats_nothing(table, add, monkeypatch, marker, max_layers):
     monkeypatch.setattr(stored_table, "MAX_LAYERS", max_layers)
     stop_at_marker(monkeypatch, marker)
     with pytest.raises(Stopped):
         add("first", "second")
-    assert_holds(table, set(LOADS["first"]) if marker == 3 else set())
+    assert_holds(table, set(LOADS["first"]) if marker > 3 else set())
     add("first", "second")
     assert_holds(table, TOTALS)
 
 
+def test_a_stopped_load_does_not_count_when_another_takes_its_turn(table, add, monkeypatch):
+    stop_at_marker(monkeypatch, 3)
+    with pytest.raises(Stopped):
+        add("first")
+    add("second", "first")
+    assert_holds(table, TOTALS)
+
+
 def test_an_empty_first_load_does_no_harm(table, add, frame):
     assert_holds(table, set())
     table.merge(frame([], SCHEMA))
