@@ -250,8 +250,8 @@ def test_few_reported_changes_are_false_among_sparse_lumpy_series(frame):
     quantities = np.ceil(level * bulk * dice.lognormal(0, 0.3, level.shape))
     sold = np.argwhere(dice.random(level.shape) < dice.uniform(0.2, 0.8, (len(level), 1)))
     series = histories(frame([(weeks[w], "s", str(n), quantities[n, w]) for n, w in sold], PANEL))
-    changes = trend_operators.credible_changes(series.checkpoint(), TrendModel()).toPandas()
-    reported = changes.product_id.astype(int)
+    changes = trend_operators.rated_changes(series.checkpoint(), TrendModel()).toPandas()
+    reported = changes[changes.q_value <= 0.1].product_id.astype(int)
     assert (reported >= n_bent).mean() <= 0.1
     assert reported[reported < n_bent].nunique() >= 0.35 * n_bent
 
