@@ -104,6 +104,7 @@ def test_the_dated_export_is_standard_csv_and_reports_its_faults(spark, odd_dir,
     assert header == ["Semana", "PDV", "Produto", "Quantidade"] and sorted(lines) == as_text(rows)
     checks = read_json(tmp_path / "dated_submission_checks.json")
     assert checks.pop("n_rows") == len(rows) and checks.pop("schema_ok")
+    assert checks.pop("n_empty_ids") == sum("" in line[1:3] for line in lines)
     assert not any(checks.values())
 
 
