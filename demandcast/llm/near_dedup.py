@@ -35,6 +35,9 @@ SHINGLES_PER_ROW = 256
 
 _LINK = "doc_id long, other_id long"
 
+# In a fixed order, a task that is run again reports the very links that its lost run did.
+_BLOCK_ORDER = [("block", "ascending"), ("doc_id", "ascending")]
+
 
 def find_near_copies(
     docs: DataFrame,
@@ -140,7 +143,7 @@ def _sketches(batch: pa.RecordBatch) -> np.ndarray:
 
 def _search(batch: pa.RecordBatch, forest: Forest, level: int) -> Iterator[pa.RecordBatch]:
     """Each block grows its own subtree, so the key of a block serves as that of its node."""
-    batch = batch.sort_by([("block", "ascending"), ("doc_id", "ascending")])
+    batch = batch.sort_by(_BLOCK_ORDER)
     nodes = batch["block"].to_numpy().astype(np.uint64)
     yield _links(batch, forest.connect(nodes, np.arange(len(batch)), _sketches(batch), level))
 
@@ -154,7 +157,7 @@ def _descend(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.R
 
 
 def _compare(batch: pa.RecordBatch, width: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    roots = []
+    batch, roots = batch.sort_by(_BLOCK_ORDER), []
     for first, size in zip(*runs(batch["block"].to_numpy())):
         set_of = cache(partial(shingle_set, width=width))
         sets = list(map(set_of, batch["text"].slice(first, size).to_pylist()))
