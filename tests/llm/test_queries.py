@@ -84,6 +84,25 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, table, tmp_path):
     assert data_files(out) == files
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [3, 4, 5, 5, 6, None]),
+        ("exact_dedup", [2, 4, 5, 6]),
+        ("near_dedup", [1, 2, 3, 5, 6]),
+        ("mixing", [1] * 3 + [2] * 3 + [3] * 3 + [4] * 3 + [5] * 3 + [6]),
+        ("packing", [1, 2, 3, 4, 5, 5, 6, None]),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows(spark, table, stage, kept):
+    rows = [(1, None, None, None), (2, "", "ka", "a"), (3, "kaki", None, None)]
+    rows += [(4, "kaki", "ka", "a"), (5, "tona", "ka", "a"), (5, "tona", "ka", "a")]
+    rows += [(6, "mori " * 200_000, "ka", "b"), (None, "su", "ka", "a")]
+    result = dict(corpus_pipeline.STAGES)[stage](spark, table(rows, DOCUMENTS), "unused")
+    documents = result.where("start = 0") if stage == "packing" else result
+    assert Counter(row.doc_id for row in documents.collect()) == Counter(kept)
+
+
 def test_the_pipeline_on_no_rows(spark, table, tmp_path):
     table([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
