@@ -51,6 +51,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
     for batch in batches:
         for rows in text_slices(batch[column]):
             yield batch[rows]
+    # Spark keeps the worker for later tasks, whose NumPy arrays cannot use what Arrow holds back.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

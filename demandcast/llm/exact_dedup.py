@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import small_batches
-from demandcast.llm.tables import one_row_per_id
+from demandcast.llm.tables import in_small_batches, one_row_per_id
 from demandcast.operators.joins import shuffle_partitions
 from demandcast.sources.storage import materialize, qualified, shared_folder
 from demandcast.sources.task_files import locate
@@ -58,7 +58,7 @@ def find_exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFr
     route = F.when(F.isnull("text"), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
     settled = materialize(
         # In a fixed order, a task that is run again picks the stand-ins that its lost run did.
-        texts.sortWithinPartitions("doc_id")
+        in_small_batches(texts.sortWithinPartitions("doc_id"))
         .mapInArrow(partial(_collapse, table_bytes=table_bytes), _RECORD)
         .repartition(shuffle_partitions(docs), route)
         .mapInArrow(settle, _SETTLED)

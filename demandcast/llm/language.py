@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import small_batches, split_words, text_slices
 from demandcast.llm.subwords import Example, SubwordClassifier, softmax, to_examples
-from demandcast.llm.tables import bounded_sample
+from demandcast.llm.tables import bounded_sample, in_small_batches
 
 UNDETERMINED = "und"
 
@@ -112,7 +112,7 @@ def fit_language_model(
     usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = bounded_sample(usable, "doc_id", sample_size, by="lang").select("lang", "text")
     schema = "lang string, draw long, whole boolean, buckets array<int>, counts array<int>"
-    table = sample.distinct().mapInArrow(_examples, schema).toArrow()
+    table = in_small_batches(sample.distinct()).mapInArrow(_examples, schema).toArrow()
     if not len(table):
         return LanguageModel()
 

@@ -21,7 +21,7 @@ from demandcast.llm.chosen_path import TOKENS, Forest, minwise_tokens
 from demandcast.llm.components import connected_components
 from demandcast.llm.groups import Groups, cross_blocks, first_blocks, with_components
 from demandcast.llm.shingles import shingle_set, similar_sets
-from demandcast.llm.tables import lookup, map_blocks, one_row_per_id
+from demandcast.llm.tables import in_small_batches, lookup, map_blocks, one_row_per_id
 from demandcast.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -63,7 +63,7 @@ def find_near_copies(
     )
     forest = Forest.plan(texts.count(), threshold, recall, leaf_size)
     signed = materialize(
-        texts.mapInArrow(
+        in_small_batches(texts).mapInArrow(
             partial(_sign, forest=forest, width=shingle_words),
             "doc_id long, n_shingles long, sketch binary, nodes array<long>",
         )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import Words, small_batches, split_words
+from demandcast.llm.tables import in_small_batches
 
 WORD_BUCKETS = 128
 SHAPE_BUCKETS = 128
@@ -57,7 +58,8 @@ def describe(docs: DataFrame, categories: Sequence[Column | str]) -> DataFrame:
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
         F.array(*slots).cast("array<int>").alias("slots"),
     )
-    return rows.mapInArrow(_describe, "doc_id long, n_words long, content binary, metadata binary")
+    schema = "doc_id long, n_words long, content binary, metadata binary"
+    return in_small_batches(rows).mapInArrow(_describe, schema)
 
 
 def unpack(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:

@@ -32,22 +32,19 @@ def similar_sets(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     """
     needed, out_of = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
     sizes = np.array([len(elements) for elements in sets])
-    borders, owners = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(sets)), sizes)
-    elements = np.concatenate(sets)
-    order = np.argsort(elements)
-    holders, (starts, counts) = owners[order], runs(elements[order])
-    codes = np.empty(len(elements), np.int64)
-    codes[order] = np.repeat(np.arange(len(counts)), counts)
+    borders = np.append(0, np.cumsum(sizes))
+    holders, starts, counts, codes = _inverted_index(sets)
 
     is_dense = counts > max(1, len(sets) // DENSE_ONE_IN)
     is_listed = ~is_dense & (counts > 1)
-    places = (np.cumsum(is_dense) - 1)[codes[is_dense[codes]]].astype(np.uint64)
+    places = np.cumsum(is_dense, dtype=np.uint64)
     bits = np.zeros((len(sets), is_dense.sum() // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (owners[is_dense[codes]], places // 64), 1 << places % 64)
 
     roots = np.arange(len(sets))
-    for row in range(1, len(sets)):
+    for row in range(len(sets)):
         own = codes[borders[row] : borders[row + 1]]
+        dense = places[own[is_dense[own]]]
+        np.bitwise_or.at(bits[row], dense // 64, 1 << dense % 64)
         own = own[is_listed[own]]
         shared = np.bincount(holders[ranges(starts[own], counts[own])], minlength=row)[:row]
         shared += np.bitwise_count(bits[:row] & bits[row]).sum(axis=1, dtype=np.int64)
@@ -55,3 +52,15 @@ def similar_sets(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
         if len(linked):
             roots[row] = roots[np.isin(roots, linked)] = linked.min()
     return roots
+
+
+def _inverted_index(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The sets sorted by element, where each element's run starts, its length, and which it is."""
+    elements = np.concatenate(sets)
+    order = np.argsort(elements)
+    elements.sort()
+    starts, counts = runs(elements)
+    codes = np.empty(len(order), np.int32)
+    codes[order] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(own) for own in sets])
+    return owners[order], starts, counts, codes

@@ -13,6 +13,19 @@ from demandcast.sources.storage import materialize
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Limit the session's Arrow batches, unless it has a limit of its own, before texts fill them.
+
+    Both the JVM and each Python worker keep buffers of several batches, outside Spark's heap.
+    """
+    if texts.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return texts
+
 
 def lookup(rows: DataFrame) -> DataFrame:
     """Compute the small side of a join once, and broadcast it if its measured size allows."""
@@ -84,7 +97,7 @@ def map_blocks(
             yield from work(batch)
 
     dealt = rows.repartition(shuffle_partitions(rows), "block").sortWithinPartitions("block")
-    return dealt.mapInArrow(apply, schema)
+    return in_small_batches(dealt).mapInArrow(apply, schema)
 
 
 def numbers_below(count: Column) -> Column:

@@ -8,25 +8,28 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from demandcast.llm.arrays import ranges, segment_sums, small_batches, split_words
+from demandcast.llm.tables import in_small_batches
 
 WINDOW = 2048
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# What a task may spend on remembering the ids of words, and the overhead of one such entry.
-CACHE_BYTES = 96 * 1024 * 1024
-ENTRY_BYTES = 140
+# A task forgets the words that it knows once they and their ids take more than this.
+CACHE_BYTES = 24 * 1024 * 1024
 
-WORDS_PER_CALL = 256
+# New words are encoded as one text of this many, with a one-token word after each to mark its end.
+WORDS_PER_CALL = 384
+MARKER = "`"
 
-# Shows whether a tokenizer's ids depend on the white space between words.
-SPACING_PROBE = "It's  two\twords,\n\nthen 3 4 more . "
+# Shows whether a tokenizer's ids depend on case, or on the white space between words and marks.
+PROBE = "It's  two\twords,\n\nthen 3 4 MORE: café; so?! Done. . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,55 +50,87 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDO
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         partial(_cut, definition=definition, end_id=end_id, window=window),
         "doc_id long, copy long, start long, length long, doc_tokens long, ids binary",
     )
 
 
 class Encoder:
-    """Encodes texts. If the tokenizer ignores white space, each distinct word is encoded once."""
+    """Encodes texts. If the tokenizer ignores case and spacing, it sees each word only once."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        by_word = chain.from_iterable(map(self._whole, SPACING_PROBE.split()))
-        self._by_word = list(by_word) == self._whole(SPACING_PROBE)
+        self._marker = self._whole(MARKER)
+        (simple,) = self._simplified(pa.array([PROBE])).to_pylist()
+        by_word = list(chain.from_iterable(map(self._whole, simple.split())))
+        self._by_word = by_word == self._whole(PROBE) and len(self._marker) == 1
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if not self._by_word:
-            encoded = [self._whole(text or "") for text in texts.to_pylist()]
-            return np.fromiter(chain(*encoded), ID_TYPE), np.array([len(ids) for ids in encoded])
-        words = split_words(texts)
-        spelled = self._spell(words.vocabulary.to_pylist())
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) // ID_TYPE.itemsize
-        starts = np.cumsum(lengths) - lengths
-        ids = np.frombuffer(b"".join(spelled), ID_TYPE)
-        in_order = ids[ranges(starts[words.codes], lengths[words.codes])]
-        return in_order, segment_sums(lengths[words.codes], words.per_text)
+            return self._each(texts.fill_null(""))
+        words = split_words(self._simplified(texts))
+        entries = self._look_up(words.vocabulary.cast(pa.string()))
+        starts = self._borders[entries]
+        lengths = (self._borders[entries + 1] - starts)[words.codes]
+        ids = self._ids[ranges(starts[words.codes], lengths)]
+        return ids, segment_sums(lengths, words.per_text)
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Fewer distinct words for the same ids. Texts with special tokens stay as they are."""
+        lowered = pc.ascii_lower(texts)
+        simple = pc.replace_substring_regex(lowered, "([a-zß-öø-ÿ])([.,;:!?])", r"\1 \2")
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        pattern = "|".join(rf"\Q{token.content.lower()}\E" for token in special)
+        if not pattern:
+            return simple
+        return pc.if_else(pc.match_substring_regex(lowered, pattern), texts, simple)
+
+    def _forget(self) -> None:
+        """The ids of ``_known[n]`` lie in ``_ids`` from ``_borders[n]`` to the next border."""
+        self._known = pa.array([], pa.string())
+        self._ids, self._borders = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is among the known ones, once the new are learnt."""
+        if self._known.nbytes + self._ids.nbytes + self._borders.nbytes > CACHE_BYTES:
+            self._forget()
+        # Hashing the few words of a slice takes less memory than hashing all known ones.
+        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        if len(new):
+            starts = range(0, len(new), WORDS_PER_CALL)
+            ids, lengths = zip(*(self._together(new.slice(at, WORDS_PER_CALL)) for at in starts))
+            ends = self._borders[-1] + np.cumsum(np.concatenate(lengths))
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids = np.concatenate([self._ids, *ids])
+            self._borders = np.append(self._borders, ends)
+        return entries
+
+    def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_each`, in one call unless the marker's id turns up within a word."""
+        text = f" {MARKER} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = np.array(self._whole(text), ID_TYPE)
+        is_marker = ids == self._marker[0]
+        if is_marker.sum() != len(words):
+            return self._each(words)
+        return ids[~is_marker], np.diff(np.flatnonzero(is_marker), prepend=-1) - 1
+
+    def _each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._whole(text) for text in texts.to_pylist()]
+        return np.fromiter(chain(*encoded), ID_TYPE), np.array([len(ids) for ids in encoded])
 
     def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _spell(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        return list(map(self._known.get, words))
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        firsts = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        borders = (firsts * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip(borders, borders[1:]))))
-        self._known_bytes += 2 * len(ids) + ENTRY_BYTES * len(words)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _cut(

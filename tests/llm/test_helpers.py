@@ -49,3 +49,12 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     assert set(tables.bounded_sample(rows.repartition(5), "id", 100, "kind").collect()) == {*sample}
     with pytest.raises(ValueError, match="cannot cover"):
         tables.bounded_sample(rows, "id", 1, by="kind")
+
+
+def test_a_sessions_own_batch_size_is_kept(spark, configure):
+    configure(tables.BATCH_SETTING, "123456")
+    tables.in_small_batches(spark.range(1))
+    assert spark.conf.get(tables.BATCH_SETTING) == "123456"
+    spark.conf.unset(tables.BATCH_SETTING)
+    tables.in_small_batches(spark.range(1))
+    assert spark.conf.get(tables.BATCH_SETTING) == str(tables.BATCH_BYTES)

@@ -18,6 +18,7 @@ TRICKY = [
     " \t\x0b\x0c\r\n",
     "It's  THEY'LL 'S 3.14 ΟΔΟΣ İstanbul",
     "é ́e a\xa0b c\x1cd\x85e \x00",
+    "` a`b `` c`",
     "a<|endoftext|>b <|startoftext|>",
     "日本語のテキスト 🙂🙂",
 ]
