@@ -20,6 +20,9 @@ ROW_OVERHEAD = 48
 # A hot key is cut into parts this many times smaller than an even share of a task.
 PARTS_PER_TASK = 4
 
+# One column, or several that are a key together.
+Key = str | Sequence[str]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the real size of a stored table is within the session's broadcast limit."""
@@ -39,16 +42,16 @@ class Lookup:
     """A table with one row per ``key``, and whether it is small enough to broadcast."""
 
     table: DataFrame
-    key: str
+    key: Key
     small: bool
 
     @classmethod
-    def measure(cls, table: DataFrame, key: str) -> "Lookup":
+    def measure(cls, table: DataFrame, key: Key) -> "Lookup":
         """Compute the table and compare its real size with the session's broadcast limit."""
         return cls.of_stored(checkpoint(table), key)
 
     @classmethod
-    def of_stored(cls, table: DataFrame, key: str) -> "Lookup":
+    def of_stored(cls, table: DataFrame, key: Key) -> "Lookup":
         """Measure a table that is cheap to read again where it lies."""
         return cls(table, key, fits_broadcast(table))
 
@@ -62,17 +65,16 @@ class Lookup:
         of the lookup are copied. The salt is a hash of the ``spread`` columns and not random, so a
         task that is run again sends each row the same way.
         """
+        keys = [self.key] if isinstance(self.key, str) else list(self.key)
         if self.small:
-            return rows.join(F.broadcast(self.table), self.key, how)
-        hot = F.broadcast(_hot_keys(rows, self.key))
+            return rows.join(F.broadcast(self.table), keys, how)
+        hot = F.broadcast(_hot_keys(rows, *keys))
         salts = F.coalesce("salts", F.lit(1))
-        salted = rows.join(hot, self.key, "left").withColumn(
-            "salt", F.pmod(F.xxhash64(*spread), salts)
-        )
-        copies = self.table.join(hot, self.key, "left").withColumn(
+        salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*spread), salts))
+        copies = self.table.join(hot, keys, "left").withColumn(
             "salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )
-        joined = salted.drop("salts").join(copies.hint("merge"), [self.key, "salt"], how)
+        joined = salted.drop("salts").join(copies.hint("merge"), [*keys, "salt"], how)
         return joined.drop("salt", "salts")
 
 
@@ -128,12 +130,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that would overload a task, with the number of ``salts`` that each needs."""
-    counts = checkpoint(rows.groupBy(key).count())
+    counts = checkpoint(rows.groupBy(*keys).count())
     (total,) = counts.agg(F.sum("count")).first()
     shares = F.col("count") * shuffle_partitions(rows) / (total or 1)
-    return counts.where(shares > 1).select(key, F.ceil(shares * PARTS_PER_TASK).alias("salts"))
+    return counts.where(shares > 1).select(*keys, F.ceil(shares * PARTS_PER_TASK).alias("salts"))
 
 
 def _width(value: Column, kind: DataType) -> Column:
