@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.set_join import TABLE_BITS, Jaccard, Rarity
-from demandcast.llm.tables import WORD, lookup, numbers_below, one_row_per_id
+from demandcast.llm.tables import WORD, hot_key_lookup, lookup, numbers_below, one_row_per_id
 from demandcast.operators.joins import broadcast_if_small
 from demandcast.sources.storage import materialize
 
@@ -66,9 +66,10 @@ def find_repeated_lines(
     entries = _prefix_entries(texts, identical, jaccard)
 
     sizes = entries.groupBy("token").count().where(F.col("count") > crowd)
-    crowded_tokens = lookup(sizes.select("token", F.ceil(F.col("count") / crowd).alias("parts")))
-    sparse = entries.join(crowded_tokens, "token", "left_anti")
-    crowded = materialize(entries.join(crowded_tokens, "token"))
+    parts = sizes.select("token", F.ceil(F.col("count") / crowd).alias("parts"))
+    crowded_tokens = hot_key_lookup(parts, "token")
+    sparse = crowded_tokens.attach_to(entries, "left_anti", spread=LINE)
+    crowded = materialize(crowded_tokens.attach_to(entries, "inner", spread=LINE))
     sparse_pairs = materialize(_pairs(sparse, sparse, ["token"], jaccard))
 
     earliest = crowded.groupBy("token").agg(F.min_by(F.struct("*"), F.struct(*LINE)).alias("entry"))
@@ -127,11 +128,11 @@ def _identical_lines(texts: DataFrame) -> DataFrame:
     lines = _numbered_lines(texts).where(F.col("line").rlike(WORD))
     digests = materialize(lines.select(*LINE, *halves).toDF(*LINE, "digest_a", "digest_b"))
     key = ["digest_a", "digest_b"]
-    repeated = lookup(digests.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    copies = digests.join(repeated, key, "left_semi")
-    firsts = lookup(copies.groupBy(*key).agg(F.min(F.struct(*LINE)).alias("first")))
-    later = digests.join(firsts, key).where(F.struct(*LINE) > F.col("first"))
-    return materialize(later.select(*LINE))
+    repeated = digests.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    copies = hot_key_lookup(repeated, key).attach_to(digests, "left_semi", spread=LINE)
+    firsts = copies.groupBy(*key).agg(F.min(F.struct(*LINE)).alias("first"))
+    compared = hot_key_lookup(firsts, key).attach_to(digests, "inner", spread=LINE)
+    return materialize(compared.where(F.struct(*LINE) > F.col("first")).select(*LINE))
 
 
 def _prefix_entries(texts: DataFrame, identical: DataFrame, jaccard: Jaccard) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import whole_groups
-from demandcast.operators.joins import Lookup, broadcast_if_small, shuffle_partitions
+from demandcast.operators.joins import Key, Lookup, broadcast_if_small, shuffle_partitions
 from demandcast.sources.storage import materialize
 
 # A word is a run of anything but ASCII white space.
@@ -32,7 +32,7 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def hot_key_lookup(rows: DataFrame, key: str) -> Lookup:
+def hot_key_lookup(rows: DataFrame, key: Key) -> Lookup:
     """Like :func:`lookup`, for a join on a key that very many rows may share, which gets salted."""
     return Lookup.of_stored(materialize(rows), key)
 
