@@ -37,7 +37,8 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     if not renamings:
         return labels
     for names in reversed(renamings):
-        undone = names.join(labels.toDF("name", "label"), "name", "left")
+        known = Lookup.of_stored(labels.toDF("name", "label"), "name")
+        undone = known.attach_to(names, spread=["id"])
         labels = materialize(undone.select("id", F.coalesce("label", "name").alias("label")))
     smallest = labels.groupBy("label").agg(F.min("id").alias("component_id"))
     named = hot_key_lookup(smallest, "label").attach_to(labels, "inner", spread=["id"])
