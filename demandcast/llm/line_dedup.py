@@ -10,6 +10,9 @@ linear in a group of copies:
 Everything is built from Spark's own functions; no Python runs on the executors.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ THRESHOLD = 0.8
 # A token in more prefixes than this is crowded. Its lines are split into parts of this size.
 CROWD = 512
 
+# The ASCII white space that a line can hold besides spaces.
+OTHER_SPACES = "\t\x0b\x0c\r"
+
 LINE = ["doc_id", "line_no"]
 OTHER = ["other_id", "other_no"]
 
@@ -99,20 +105,26 @@ def find_repeated_lines(
     return identical.unionByName(settled).unionByName(rest)
 
 
-def _words(text: Column) -> Column:
-    """Splitting at one fixed character is several times faster than matching each word."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _tokens(line: Column) -> Column:
+    """A line's words, and empty strings between spaces. Most lines need no regular expression."""
+    is_mixed = reduce(or_, map(line.contains, OTHER_SPACES))
+    spaced = F.when(is_mixed, F.regexp_replace(line, f"[{OTHER_SPACES}]", " ")).otherwise(line)
+    return F.split(spaced, " ")
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(_tokens(line), "")
 
 
 def _numbered_lines(texts: DataFrame, numbers: Column | None = None) -> DataFrame:
     """The lines of each text, or those of its ``lines`` that have the given numbers."""
-    split = texts.withColumn("lines", F.split("text", "\n"))
+    lines = F.split("text", "\n")
     if numbers is None:
-        return split.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
+        return texts.select("doc_id", F.posexplode(lines).alias("line_no", "line"))
     chosen = F.transform(
         numbers, lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line"))
     )
-    return split.select("doc_id", F.inline(chosen))
+    return texts.withColumn("lines", lines).select("doc_id", F.inline(chosen))
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
@@ -122,9 +134,9 @@ def _by_document(lines: DataFrame) -> DataFrame:
 
 
 def _identical_lines(texts: DataFrame) -> DataFrame:
-    """All but the first of the lines with words that agree in 120 bits of their SHA-256."""
+    """All but the first of the lines with words that agree in their SHA-256, folded to 128 bits."""
     digest = F.sha2("line", 256)
-    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16)]
+    halves = [F.xxhash64(F.substring(digest, start, 32)) for start in (1, 33)]
     lines = _numbered_lines(texts).where(F.col("line").rlike(WORD))
     digests = materialize(lines.select(*LINE, *halves).toDF(*LINE, "digest_a", "digest_b"))
     key = ["digest_a", "digest_b"]
@@ -137,22 +149,17 @@ def _identical_lines(texts: DataFrame) -> DataFrame:
 
 def _prefix_entries(texts: DataFrame, identical: DataFrame, jaccard: Jaccard) -> DataFrame:
     """One row for each ``token`` in the prefix of each distinct line, with the line's summary."""
-    tokens = texts.select(F.explode(_words(F.col("text"))).alias("token"))
+    tokens = _numbered_lines(texts).select(F.explode(_tokens(F.col("line"))).alias("token"))
     rarity = Rarity.count(tokens, min(texts.count().bit_length() + 2, TABLE_BITS))
     skipped = F.coalesce("numbers", F.array())
     lines = _numbered_lines(
         texts.join(_by_document(identical), "doc_id", "left"),
         F.array_except(numbers_below(F.array_size("lines")), skipped),
     )
-    ordered = rarity.rarest_first(lines, _words(F.col("line")))
-    summaries = materialize(ordered.select(*LINE, jaccard.summary(F.col("keys")).alias("set")))
-    return summaries.select(
-        *LINE,
-        "set.size",
-        "set.low",
-        "set.high",
-        F.posexplode("set.prefix").alias("position", "token"),
-    )
+    ordered = rarity.rarest_first(lines, _tokens(F.col("line")))
+    summaries = materialize(ordered.select(*LINE, *jaccard.summary(F.col("keys"), F.col("size"))))
+    entry = F.posexplode("prefix").alias("position", "token")
+    return summaries.select(*LINE, "size", "low", "high", entry)
 
 
 def _pairs(later: DataFrame, earlier: DataFrame, on: list[str], jaccard: Jaccard) -> DataFrame:

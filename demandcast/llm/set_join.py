@@ -11,7 +11,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.tables import let
 from demandcast.sources.storage import materialize
 
 # Tokens are counted in hashed slots of four bits, sixteen to a long, in up to 2**TABLE_BITS longs.
@@ -39,30 +38,44 @@ class Rarity:
     @classmethod
     def count(cls, tokens: DataFrame, bits: int = TABLE_BITS) -> "Rarity":
         """Count all values of ``token``."""
-        slot = F.xxhash64("token").bitwiseAND(-(1 << 64 - bits) | _SLOT_OFFSET)
-        counts = tokens.groupBy(slot.alias("slot")).count()
+        # Spark's fast aggregation map tells keys apart by their lowest bits, so those must vary.
+        index = F.shiftrightunsigned("code", 64 - bits)
+        slot = F.shiftleft(F.col("code").bitwiseAND(_SLOT_OFFSET), bits).bitwiseOR(index)
+        codes = tokens.select(F.xxhash64("token").alias("code"))
+        counts = codes.groupBy(slot.alias("slot")).count()
         level = F.least(F.floor(F.log(_LEVEL_RATIO, F.col("count") + 0.5)) - 8, F.lit(7))
-        offset = F.col("slot").bitwiseAND(_SLOT_OFFSET)
+        offset = F.shiftright("slot", bits)
         placed = F.call_function("shiftrightunsigned", F.shiftleft(level, _LEVEL_SHIFT), offset)
-        filled = counts.select(F.shiftrightunsigned("slot", 64 - bits), placed)
+        filled = counts.select(F.col("slot").bitwiseAND(2**bits - 1), placed)
         blank = tokens.sparkSession.range(2**bits).withColumn("levels", F.lit(0))
         longs = blank.union(filled).groupBy("id").agg(F.bit_or("levels").alias("levels"))
         in_order = F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]
         return cls(materialize(longs.agg(in_order.alias("table"))).scalar(), bits)
 
     def rarest_first(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add the distinct tokens as ``keys``: their level and then their hash, sorted."""
+        """Add the distinct tokens as ``keys``, their level and then their hash, and the ``size``.
+
+        The keys are sorted, and the empty token is skipped. Spark interprets a lambda together with
+        all that feeds it. So each step is a column used twice, which stays apart and gets compiled.
+        """
 
         def key(code: Column) -> Column:
             # Named only once, the table is used in place. Else Spark would copy it into every row.
             levels = F.col("table")[F.shiftrightunsigned(code, 64 - self.bits)]
             level = F.call_function("shiftleft", levels, code.bitwiseAND(_SLOT_OFFSET))
             rest = F.shiftrightunsigned(code, 64 - _LEVEL_SHIFT)
-            return level.bitwiseAND(-(1 << _LEVEL_SHIFT)).bitwiseOR(rest)
+            # Keys that cannot be null are sorted as primitives.
+            return F.coalesce(level.bitwiseAND(-(1 << _LEVEL_SHIFT)).bitwiseOR(rest), F.lit(0))
 
-        codes = F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token)))
-        keys = F.sort_array(F.transform(codes, key))
-        return rows.withColumn("table", self.table).withColumn("keys", keys).drop("table")
+        hashed = F.transform(tokens, lambda token: F.xxhash64(token))
+        keys = F.sort_array(F.transform("codes", key))
+        return (
+            rows.withColumn("codes", F.array_except(hashed, F.array(F.xxhash64(F.lit("")))))
+            .withColumn("size", F.size("codes"))
+            .withColumn("table", self.table)
+            .withColumn("keys", keys)
+            .drop("codes", "table")
+        )
 
 
 @dataclass(frozen=True)
@@ -84,7 +97,7 @@ class Jaccard:
         shared, union = (F.size(f(a, b)).cast("long") for f in (F.array_intersect, F.array_union))
         return shared * self.union >= union * self.shared
 
-    def summary(self, keys: Column) -> Column:
+    def summary(self, keys: Column, size: Column) -> list[Column]:
         """All that the filters need of a sorted set: ``size``, ``prefix`` and a 128-bit bitmap.
 
         Similar sets share a token of their prefixes. Those are shortened to 32 bits, which can only
@@ -98,17 +111,13 @@ class Jaccard:
         def flipped(keys: Column) -> Column:
             return F.aggregate(keys, F.lit(0).cast("long"), flip)
 
-        def summarise(keys: Column) -> Column:
-            size = F.size(keys)
-            prefix = F.slice(keys, 1, (size - self._suffix(size)).cast("int"))
-            return F.struct(
-                size.alias("size"),
-                F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
-                flipped(F.filter(keys, lambda key: key.bitwiseAND(64) == 0)).alias("low"),
-                flipped(F.filter(keys, lambda key: key.bitwiseAND(64) != 0)).alias("high"),
-            )
-
-        return let(keys, summarise)
+        prefix = F.slice(keys, 1, (size - self._suffix(size)).cast("int"))
+        return [
+            size.alias("size"),
+            F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+            flipped(F.filter(keys, lambda key: key.bitwiseAND(64) == 0)).alias("low"),
+            flipped(F.filter(keys, lambda key: key.bitwiseAND(64) != 0)).alias("high"),
+        ]
 
     def may_match(self, a: str, b: str) -> Column:
         """The length, positional and bitmap filters for two aliased sets that share a token.

@@ -74,5 +74,12 @@ def test_rare_tokens_come_first_without_a_copy_of_the_table_per_row(frame, capsy
     assert "AS table" not in capsys.readouterr().out
 
 
+def test_all_ascii_white_space_parts_words_and_is_no_token(frame):
+    lines = frame(zip(["a b", " a  b a ", "a\tb", "a\x0bb", "b\x0ca", "a b\r"]), "line string")
+    rarity = Rarity.count(frame(zip("abb"), "token string"), bits=2)
+    sets = rarity.rarest_first(lines, line_dedup._tokens(F.col("line"))).select("size", "keys")
+    assert [(size, len(keys)) for size, keys in sets.distinct().collect()] == [(2, 2)]
+
+
 def test_no_rows(table):
     assert remove_repeated_lines(table([])).collect() == []
