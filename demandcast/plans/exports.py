@@ -14,7 +14,7 @@ from demandcast.operators.validation import validate_submission
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.readers import read_table
 from demandcast.sources.sinks import write_csv, write_json, write_report
-from demandcast.sources.storage import checkpoint, output_folder
+from demandcast.sources.storage import cached, checkpoint, output_folder
 from demandcast.weeks import forecast_window
 
 log = logging.getLogger(__name__)
@@ -62,9 +62,9 @@ def export_indexed_submission(
     _, horizon = forecast_window(year, steps)
     forecast = submission.model_forecasts(read_table(spark, data_dir, table), values)
     rows = submission.submission_indexed(forecast, horizon, keep=["model"])
-    rows = write_submission(
-        rows.withColumn("folder", _folder_name(F.col("model"))), f"{out}/submissions", ["folder"]
-    )
+    # The sort first samples its input, which would otherwise be read and parsed twice.
+    with cached(rows.withColumn("folder", _folder_name(F.col("model")))) as parsed:
+        rows = write_submission(parsed, f"{out}/submissions", ["folder"])
     week = INDEXED_HEADER[0]
     report = rows.groupBy("model", "folder").agg(
         F.count("*").alias("n_rows"),
