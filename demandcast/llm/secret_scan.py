@@ -139,19 +139,22 @@ def label_samples(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     return labelled.select("sample", (F.col("position") >= len(ordinary)).alias("is_random"))
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, min_ratio: float = MIN_RATIO) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretModel, min_ratio: float = MIN_RATIO, whole_matches: bool = False
+) -> DataFrame:
     """Per row, ``doc_id``, ``text`` and its ``secrets`` as an array of kind, start and end.
 
     Positions count code points, the end is exclusive, and spans are ordered by start and then as in
     ``KINDS``. Each rule takes its leftmost matches that do not overlap. The model adds tokens that
-    no single rule's span covers, as the kind ``random``.
+    no single rule's span covers, as the kind ``random``. The span of an assignment is its value, or
+    with ``whole_matches`` all from its name on. Either way the value must be long enough.
 
     Texts of any length are scanned whole, and a null or empty one has no secrets. Null and repeated
     ids pass through, other columns are ignored, and no rows give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     likely = F.filter(_matches(text, CANDIDATE), lambda span: model.score(span.secret) >= min_ratio)
-    found = F.sort_array(F.concat(*(_matches(text, rule) for rule in RULES), likely))
+    found = F.sort_array(F.concat(*(_matches(text, rule, whole_matches) for rule in RULES), likely))
 
     def unless_covered(span: Column, reach: Column) -> Column:
         kind = F.lit(KINDS)[span.rank]
@@ -181,20 +184,20 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(secrets, begin, skip, finish)
 
 
-def _matches(text: Column, rule: Rule) -> Column:
+def _matches(text: Column, rule: Rule, whole_matches: bool = False) -> Column:
     """A rule's spans. A match ends where the matches and the gaps up to it add up to."""
 
     def spans(wholes: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(wholes))
         strides = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
         found = F.zip_with(wholes, let(strides, lambda each: _running(add, each)), span)
-        long_enough = F.filter(found, lambda span: span.end - span.start >= rule.min_length)
+        long_enough = F.filter(found, lambda span: F.length(span.secret) >= rule.min_length)
         return F.when(F.size(wholes) > 0, long_enough).otherwise(F.array())
 
     def span(whole: Column, end: Column) -> Column:
         secret = F.regexp_extract(whole, rule.pattern, rule.group) if rule.group else whole
         return F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(whole if whole_matches else secret)).alias("start"),
             F.lit(KINDS.index(rule.kind)).alias("rank"),
             end.alias("end"),
             secret.alias("secret"),

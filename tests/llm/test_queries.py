@@ -50,7 +50,7 @@ def test_secrets_are_listed_and_prose_is_left_alone(spark, medium_dir):
     docs, found = by_id(medium_dir, "documents"), queries.secret_spans(spark, medium_dir).collect()
     n_added = 0
     for row in found:
-        spans = ruled_spans(docs[row.doc_id]["text"])
+        spans = ruled_spans(docs[row.doc_id]["text"], assign_group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         kinds = Counter(kind for kind, *_ in spans)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
@@ -59,6 +59,23 @@ def test_secrets_are_listed_and_prose_is_left_alone(spark, medium_dir):
     assert len(found) == len(docs) and n_added <= 0.005 * len(docs)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, table, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "🙂 Password = 'madeup'": (1, 0, 0, "assign:2:20"),
+        "password = 'short'": (0, 0, 0, ""),
+        f"token={'a' * 24}": (1, 0, 1, "assign:0:30,hex:6:30"),
+        f"AKIA{'MADEUP00' * 2}TOKEN:madeup": (1, 1, 0, "access:0:25,assign:20:32"),
+        None: (0, 0, 0, ""),
+    }
+    table(enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in found] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for *counts, spans in expected.values()
+    ]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, table, tmp_path):
     dice = random.Random(16)
     langs = [*SYLLABLES] * 30

@@ -18,9 +18,10 @@ FRAGMENTS = [
 ]
 
 
-def ruled_spans(text):
+def ruled_spans(text, assign_group=2):
     text = text or ""
-    found = [(*m.span(2), 6, "assign") for m in re.finditer(ASSIGN, text, re.I | re.A)]
+    assignments = [m for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [(*m.span(assign_group), 6, "assign") for m in assignments]
     found += [(*m.span(), 20, "access") for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(*m.span(), 24, "hex") for m in re.finditer("[0-9a-f]+", text)]
     ordered = sorted(found, key=lambda span: span[0])
