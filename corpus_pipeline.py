@@ -65,12 +65,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and place its pieces in sequences of 2048 tokens.
+    """Tokenize every row, repeats included, and pack the ids into padded sequences of 2048.
 
     A null or empty text is the end token alone, a long one is cut, and a null id is carried along.
-    Pieces of equal length go by id. Returns a row per piece, without the documents' other columns.
+    Pieces of equal length go by id. Returns a row per sequence, with its ``ids`` and the places of
+    its documents, but without their other columns.
     """
-    return queries.pack_with_checksums(docs)
+    return queries.training_sequences(docs)
 
 
 STAGES = [

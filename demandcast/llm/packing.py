@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import runs
-from demandcast.llm.tables import map_blocks
+from demandcast.llm.tables import lookup, map_blocks
 from demandcast.llm.tokens import ID_TYPE, WINDOW
 from demandcast.sources.storage import materialize
 
@@ -24,6 +24,18 @@ SHARD_PIECES = 8192
 PIECE_KEY = ("doc_id", "copy", "start")
 
 
+def build_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
+    """The padded sequences of :func:`assemble_sequences`, from the pieces of :func:`cut_pieces`.
+
+    Pieces are placed by their lengths alone, so their ids stay out of the packing tasks.
+    """
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    placed = pack_pieces(pieces.select("piece", "length", *PIECE_KEY), window)
+    places = lookup(placed.select("piece", "sequence_id", "offset"))
+    packed = pieces.drop("sequence_id", "offset").join(places, "piece")
+    return assemble_sequences(packed, pad_id, window)
+
+
 def pack_pieces(
     pieces: DataFrame, window: int = WINDOW, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
@@ -46,9 +58,10 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
     """Join packed pieces into the ``ids`` of each sequence, padded to ``window``.
 
     ``offsets`` tells where each of the ``doc_ids`` begins, for masking attention between them, and
-    ``n_tokens`` where the padding does. A sequence that ends at a power of two is left unpadded.
+    ``n_tokens`` where the padding does. ``starts`` counts the ids of each document that lie before
+    its piece. A sequence that ends at a power of two is left unpadded.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
     sequences = packed.groupBy("sequence_id").agg(
         parts.alias("parts"), F.sum("length").alias("n_tokens")
     )
@@ -59,6 +72,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
         "sequence_id",
         "n_tokens",
         F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.start").alias("starts"),
         F.col("parts.offset").alias("offsets"),
         F.concat(ids, F.unhex(F.repeat(pad, missing.cast("int")))).alias("ids"),
     )

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,7 @@ from demandcast.llm.statements import statements
 from tests.compare import assert_same_rows, run_sql
 from tests.files import data_files, read_parquet
 from tests.llm.corpora import SYLLABLES, edited, prose
+from tests.llm.test_packing import plain_encoder
 from tests.llm.test_secret_scan import ruled_spans
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -23,6 +25,10 @@ def by_id(folder, name):
     return {row["doc_id"]: row for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()}
 
 
+def pieces_of(sequences):
+    return sequences.selectExpr("inline(arrays_zip(doc_ids, starts))").toDF("doc_id", "start")
+
+
 @pytest.mark.parametrize("name", sorted(statements()))
 def test_result_equals_its_statement(spark, medium_dir, name):
     result = getattr(queries, name)(spark, medium_dir)
@@ -85,7 +91,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, table, tmp_path):
     docs = table(rows, DOCUMENTS)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     out = tmp_path / "out"
-    pieces = corpus_pipeline.run(spark, str(tmp_path), str(out)).collect()
+    pieces = pieces_of(corpus_pipeline.run(spark, str(tmp_path), str(out))).collect()
 
     stored = [read_parquet(out / f"{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == docs.columns for stage in stored)
@@ -116,10 +122,34 @@ def test_each_stage_by_itself_on_odd_rows(spark, table, stage, kept):
     rows += [(4, "kaki", "ka", "a"), (5, "tona", "ka", "a"), (5, "tona", "ka", "a")]
     rows += [(6, "mori " * 200_000, "ka", "b"), (None, "su", "ka", "a")]
     result = dict(corpus_pipeline.STAGES)[stage](spark, table(rows, DOCUMENTS), "unused")
-    documents = result.where("start = 0") if stage == "packing" else result
+    documents = pieces_of(result).where("start = 0") if stage == "packing" else result
     assert Counter(row.doc_id for row in documents.collect()) == Counter(kept)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
+def test_the_last_stage_holds_every_id_in_padded_sequences(
+    spark, table, configure, broadcast_bytes
+):
+    configure("spark.demandcast.broadcastBytes", broadcast_bytes)
+    dice = random.Random(17)
+    rows = [(n % 9 or None, prose(dice, dice.randint(1, 1500))) for n in range(30)]
+    rows += [(40, None), rows[1], rows[1]]
+    found, n_padded = Counter(), 0
+    for sequence in corpus_pipeline.pack_sequences(spark, table(rows), "unused").collect():
+        ids, used = np.frombuffer(sequence.ids, "<u4"), sequence.n_tokens
+        assert len(ids) == (used if used.bit_count() == 1 else 2048) and not ids[used:].any()
+        pieces = map(tuple, np.split(ids[:used], sequence.offsets[1:]))
+        found.update(zip(sequence.doc_ids, sequence.starts, pieces, strict=True))
+        n_padded += len(ids) > used
+    whole = plain_encoder(queries.TOKENIZER)
+    encoded = [(doc_id, (*whole(text), 1)) for doc_id, text in rows]
+    assert n_padded and found == Counter(
+        (doc_id, start, ids[start : start + 2048])
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 2048)
+    )
+
+
 def test_the_pipeline_on_no_rows(spark, table, tmp_path):
     table([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
