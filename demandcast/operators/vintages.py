@@ -27,7 +27,8 @@ def sums_by_arrival(lines: DataFrame, weeks: int) -> DataFrame:
 def forecast_runs(sums: DataFrame, first_run: date, last_run: date, weeks: int) -> DataFrame:
     """Per Monday in a range and series, the mean of the ``weeks`` before it that had known lines.
 
-    Each sum goes straight to the few runs that could see it, so all runs take one shuffle.
+    Each sum goes straight to the few runs that could see it, so all runs take one shuffle, and
+    none if the sums are partitioned by series.
     """
     week_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("age") - 1)
     n_weeks = F.bit_count(F.bit_or(week_bit))
@@ -44,7 +45,12 @@ def forecast_runs(sums: DataFrame, first_run: date, last_run: date, weeks: int)
 
 
 def with_actuals(runs: DataFrame, sums: DataFrame) -> DataFrame:
-    """Add the ``actual_qty`` of each run's own week, whenever it arrived."""
-    actuals = sums.groupBy(F.col("week").alias("run_date"), *KEY).agg(F.sum("qty").alias("qty"))
-    joined = runs.join(actuals, RUN, "left")
-    return joined.select(*RUN, "n_weeks", "units", fallback(F.col("qty")).alias("actual_qty"))
+    """Add the ``actual_qty`` of each run's own week, whenever it arrived.
+
+    The join is by series alone, so runs that are partitioned by series stay where they are.
+    """
+    weekly = sums.groupBy(*KEY, "week").agg(F.sum("qty").alias("qty"))
+    sold = F.map_from_entries(F.collect_list(F.struct("week", "qty"))).alias("sold")
+    joined = runs.join(weekly.groupBy(*KEY).agg(sold).hint("merge"), list(KEY), "left")
+    actual = fallback(F.try_element_at("sold", "run_date"))
+    return joined.select(*RUN, "n_weeks", "units", actual.alias("actual_qty"))

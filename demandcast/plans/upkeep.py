@@ -14,6 +14,7 @@ from demandcast.functions.numbers import to_units
 from demandcast.layouts import KEY
 from demandcast.operators import baselines, metrics, revisions, vintages
 from demandcast.operators.cleaning import clean_transactions
+from demandcast.operators.joins import tasks_for
 from demandcast.plans import inputs
 from demandcast.plans.inputs import STEPS, YEAR
 from demandcast.sources.deliveries import open_deliveries
@@ -68,16 +69,26 @@ def forecast_archive_backfill(
 
     The runs from ``first_run`` to ``last_run`` are replaced, and others stay. The result and the
     scores set all runs of the archive against the sales that are known now.
+
+    Runs have several times the rows of the weekly sums, so it is the sums that are shuffled.
     """
     out = output_folder(spark, out_dir)
     path = table_path(out, "forecast_archive")
-    period = days_of([first_run - weeks * WEEK, last_run, *stored_dates(spark, path, "run_date")])
+    stored = stored_dates(spark, path, "run_date")
+    others = [run for run in stored if not first_run <= run <= last_run]
+    period = days_of([first_run - weeks * WEEK, last_run, *others])
     lines = inputs.sale_lines(spark, data_dir, period, keep=["loaded_at"])
-    weekly = checkpoint(vintages.sums_by_arrival(lines, weeks))
-    runs = vintages.forecast_runs(weekly, first_run, last_run, weeks)
-    archive = replace_dates(runs, path, "run_date", Period(first_run, last_run))
+    weekly = materialize(vintages.sums_by_arrival(lines, weeks))
+    tasks = tasks_for(weekly)
+    by_series = weekly.repartition(tasks, *KEY)
+    runs = vintages.forecast_runs(by_series, first_run, last_run, weeks)
+    outcomes = materialize(vintages.with_actuals(runs, by_series))
+    forecasts = outcomes.select(*runs.columns)
+    archive = replace_dates(forecasts, path, "run_date", Period(first_run, last_run))
+    if others:
+        kept = archive.where(F.col("run_date").isin(others)).repartition(tasks, *KEY)
+        outcomes = outcomes.unionByName(materialize(vintages.with_actuals(kept, by_series)))
 
-    outcomes = checkpoint(vintages.with_actuals(archive, weekly))
     scored = outcomes.withColumnsRenamed({"units": "yhat", "actual_qty": "qty"})
     scores = metrics.wmape(scored, ["run_date"]).select("run_date", "n_rows", "wmape")
     write_csv(scores.orderBy("run_date"), f"{out}/forecast_archive_scores.csv")

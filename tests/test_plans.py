@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how jobs behave on large data."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
@@ -8,7 +9,7 @@ from demandcast.jobs import JOBS
 from demandcast.models.trend import TrendModel
 from demandcast.operators import baselines, ensemble, trends
 from demandcast.operators.series import histories
-from demandcast.plans import inputs
+from demandcast.plans import inputs, upkeep
 from demandcast.weeks import forecast_window
 
 
@@ -88,3 +89,27 @@ def test_the_dense_grid_is_never_shuffled(frame, as_on_a_cluster, capsys):
 
 def test_a_rank_limit_applies_before_the_shuffle_by_store(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_products_per_store"))
+
+
+def test_backfilled_runs_are_never_shuffled(spark, frame, tmp_path, capsys, monkeypatch):
+    loaded = datetime(2022, 6, 8)
+    frame(
+        [("s", "p", "2022-06-01", "4", loaded), ("s", "p", "2022-06-13", "3", loaded)],
+        "internal_store_id string, internal_product_id string, transaction_date string, "
+        "quantity string, loaded_at timestamp_ntz",
+    ).write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    plans, materialize = [], upkeep.materialize
+
+    def explained(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr(upkeep, "materialize", explained)
+    runs = upkeep.forecast_archive_backfill(spark, str(tmp_path), last_run=date(2022, 6, 20))
+    assert sorted(runs.collect()) == [
+        (date(2022, 6, 13), "s", "p", 1, 4, 3.0),
+        (date(2022, 6, 20), "s", "p", 2, 4, 0.0),
+    ]
+    above_the_runs, fan_out, _ = plans[-1].partition("Generate explode(sequence(delay")
+    assert fan_out and "Join" in above_the_runs and "Exchange" not in above_the_runs
