@@ -150,3 +150,10 @@ def test_baselines_are_exported_as_csv_and_parquet(spark, odd_dir, tmp_path, job
     header, lines = read_csv(tmp_path / f"{name}.csv", ";")
     assert header == HEADER and sorted(lines) == as_text(rows)
     assert set(read_parquet(tmp_path / f"{name}.parquet")["semana"].to_pylist()) == {1, 2, 3}
+
+
+def test_the_grid_can_be_exported_compressed(spark, odd_dir, tmp_path):
+    rows = forecasts.baseline_grid_forecast(spark, odd_dir, tmp_path, compression="gzip").collect()
+    assert {part.suffix for part in parts(tmp_path / "grid_forecast.csv")} == {".gz"}
+    header, lines = read_csv(tmp_path / "grid_forecast.csv", ";")
+    assert header == HEADER and sorted(lines) == as_text(rows)
