@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from demandcast.plans import backtests, ingest, panels, profiles
 from demandcast.statements import statement
@@ -19,6 +20,22 @@ def test_ingest_overwrites_its_table_and_reports_its_shape(spark, small_dir, odd
     assert report == {"n_rows": len(expected), "columns": expected.column_names}
 
 
+def test_lines_go_to_their_months_without_a_sort(spark, odd_dir, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    open_files, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    stored = ingest.ingest_all_transaction_files(spark, odd_dir, tmp_path)
+    assert_same_rows(stored, run_sql(statement("ingest_all_transaction_files"), odd_dir))
+    months = list((tmp_path / "transactions.parquet").glob("month=*"))
+    assert 1 < len(months) < min(open_files)
+    assert set(open_files) == {int(spark.conf.get(setting))}
+
+
 def test_later_jobs_can_start_from_the_ingested_tables(spark, odd_dir, tmp_path):
     for job in (ingest.ingest_transactions, ingest.ingest_stores, ingest.ingest_products):
         job(spark, odd_dir, tmp_path)
