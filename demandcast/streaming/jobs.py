@@ -15,6 +15,7 @@ from demandcast.operators.joins import broadcast_if_small
 from demandcast.operators.revisions import latest_plan
 from demandcast.operators.scoring import SERIES_WEEK, plan_accuracy, plan_totals
 from demandcast.plans.inputs import STEPS, YEAR
+from demandcast.session import configured
 from demandcast.sources.readers import read_table, table_path
 from demandcast.sources.sinks import write_parquet
 from demandcast.sources.storage import cached, fingerprint, materialize, output_folder
@@ -126,7 +127,8 @@ def stream_moving_average(
             changed.write.format("noop").mode("overwrite").save()
         table.merge(changed, str(batch_id))
 
-    feed.each_batch(forecasts, handle, table.path)
+    with configured(spark, feed.state_settings()):
+        feed.each_batch(forecasts, handle, table.path)
     return table.read()
 
 

@@ -78,6 +78,18 @@ def test_a_batch_publishes_only_the_series_it_touches(spark, tmp_path, configure
     assert [(row["store_id"], row["product_id"]) for row in published.to_pylist()] == [("7", "kit")]
 
 
+def test_a_large_feed_gets_more_state_partitions_off_the_heap(spark, tmp_path, configure):
+    feed, out = tmp_path / "raw_transactions.parquet", tmp_path / "out"
+    odd_tables.write_parts(odd_tables.build()["raw_transactions"], feed)
+    landed = sum(part.stat().st_size for part in parts(feed))
+    configure("spark.demandcast.stateSliceBytes", str(landed // 11 + 1))
+    result = JOBS["stream_moving_average"](spark, str(tmp_path), out)
+    assert_same_rows(result, run_sql(statement("stream_moving_average"), tmp_path))
+    state = out / "live_forecast_2022.parquet.checkpoint" / "state" / "0"
+    assert len(list(state.glob("*/1.zip"))) == 11
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_backlog_is_taken_in_bounded_batches_in_the_order_it_landed(spark, tmp_path, configure):
     configure(BATCH_SETTING, "1")
     raw = odd_tables.build()["raw_transactions"].sort_by("loaded_at")
