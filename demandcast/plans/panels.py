@@ -73,6 +73,11 @@ def lag_rolling_features(spark: SparkSession, data_dir: str, *, year: int = YEAR
 
 
 def gap_filled_panel(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Fill each series' silent weeks with zeros, so that its mean follows the calendar."""
-    filled = rollup.fill_gaps(inputs.panel(spark, data_dir, year), last_monday(year))
+    """Fill each series' silent weeks with zeros, so that its mean follows the calendar.
+
+    Spark would size the tasks by the sparse panel, though they sort several times its rows.
+    """
+    tasks = inputs.panel_tasks(spark, data_dir)
+    panel = inputs.panel(spark, data_dir, year).repartition(tasks, *KEY)
+    filled = rollup.fill_gaps(panel, last_monday(year))
     return filled.withColumn("ma4", features.rolling_mean(4))

@@ -113,3 +113,14 @@ def test_backfilled_runs_are_never_shuffled(spark, frame, tmp_path, capsys, monk
     ]
     above_the_runs, fan_out, _ = plans[-1].partition("Generate explode(sequence(delay")
     assert fan_out and "Join" in above_the_runs and "Exchange" not in above_the_runs
+
+
+def test_gaps_are_filled_by_more_tasks_as_the_input_grows(spark, frame, tmp_path, configure):
+    configure("spark.demandcast.taskRows", "10")
+    for n_series in (100, 300):
+        rows = [(datetime(2022, 12, 6), f"s{n}|p", 4.0) for n in range(n_series)]
+        observations = frame(rows, "ds timestamp_ntz, id string, y double")
+        observations.write.parquet(str(tmp_path / "long_series.parquet"), mode="overwrite")
+        filled = JOBS["gap_filled_panel"](spark, str(tmp_path))
+        assert filled.rdd.getNumPartitions() == n_series // 10
+        assert sorted(row.ma4 for row in filled.collect()) == sorted([4, 2, 4 / 3, 1] * n_series)
