@@ -51,12 +51,13 @@ def remove_repeated_lines(
     removed = _by_document(find_repeated_lines(texts, threshold, crowd))
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     split = texts.join(removed, "doc_id", "left").select(
-        "doc_id", F.split("text", "\n").alias("lines"), numbers.alias("removed_lines")
+        "doc_id", "text", F.split("text", "\n").alias("lines"), numbers.alias("removed_lines")
     )
     remaining = F.array_except(numbers_below(F.array_size("lines")), "removed_lines")
+    rejoined = F.array_join(F.transform(remaining, lambda n: F.col("lines")[n]), "\n")
     return split.select(
         "doc_id",
-        F.array_join(F.transform(remaining, lambda n: F.col("lines")[n]), "\n").alias("text"),
+        F.when(F.size("removed_lines") > 0, rejoined).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.size("removed_lines").cast("long").alias("n_removed"),
         "removed_lines",
@@ -71,7 +72,8 @@ def find_repeated_lines(
     identical = _identical_lines(texts)
     entries = _prefix_entries(texts, identical, jaccard)
 
-    sizes = entries.groupBy("token").count().where(F.col("count") > crowd)
+    frequent = entries.where(Rarity.may_exceed(F.col("token"), crowd))
+    sizes = frequent.groupBy("token").count().where(F.col("count") > crowd)
     parts = sizes.select("token", F.ceil(F.col("count") / crowd).alias("parts"))
     crowded_tokens = hot_key_lookup(parts, "token")
     sparse = crowded_tokens.attach_to(entries, "left_anti", spread=LINE)
@@ -148,7 +150,10 @@ def _identical_lines(texts: DataFrame) -> DataFrame:
 
 
 def _prefix_entries(texts: DataFrame, identical: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """One row for each ``token`` in the prefix of each distinct line, with the line's summary."""
+    """One row for each ``token`` in the prefix of each distinct line, with the line's summary.
+
+    Tokens that are known to occur only once in all the texts can pair no lines, and get no row.
+    """
     tokens = _numbered_lines(texts).select(F.explode(_tokens(F.col("line"))).alias("token"))
     rarity = Rarity.count(tokens, min(texts.count().bit_length() + 2, TABLE_BITS))
     skipped = F.coalesce("numbers", F.array())
@@ -159,7 +164,8 @@ def _prefix_entries(texts: DataFrame, identical: DataFrame, jaccard: Jaccard) ->
     ordered = rarity.rarest_first(lines, _tokens(F.col("line")))
     summaries = materialize(ordered.select(*LINE, *jaccard.summary(F.col("keys"), F.col("size"))))
     entry = F.posexplode("prefix").alias("position", "token")
-    return summaries.select(*LINE, "size", "low", "high", entry)
+    entries = summaries.select(*LINE, "size", "low", "high", entry)
+    return entries.where(Rarity.may_exceed(F.col("token"), 1))
 
 
 def _pairs(later: DataFrame, earlier: DataFrame, on: list[str], jaccard: Jaccard) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm import line_dedup
 from demandcast.llm.line_dedup import remove_repeated_lines
-from demandcast.llm.set_join import Rarity
+from demandcast.llm.set_join import Jaccard, Rarity
 from tests.llm.corpora import edited, named_once, prose, words_of
 
 
@@ -81,5 +81,15 @@ def test_all_ascii_white_space_parts_words_and_is_no_token(frame):
     assert [(size, len(keys)) for size, keys in sets.distinct().collect()] == [(2, 2)]
 
 
+def test_levels_rule_out_only_tokens_that_are_too_rare(frame):
+    counts = [1, 2, 3, 5, 6, 15, 16, 243, 244, 513]
+    tokens = frame([(f"w{n}", n) for n in counts for _ in range(n)], "token string, n int")
+    ordered = Rarity.count(tokens, bits=10).rarest_first(tokens.distinct(), F.array("token"))
+    sets = ordered.select("n", *Jaccard.at_least(0.8).summary(F.col("keys"), F.col("size")))
+    for limit, least in [(1, 2), (3, 2), (5, 6), (15, 16), (512, 244)]:
+        passed = sets.where(Rarity.may_exceed(F.col("prefix")[0], limit))
+        assert sorted(row.n for row in passed.collect()) == [n for n in counts if n >= least]
+
+
 def test_no_rows(table):
     assert remove_repeated_lines(table([])).collect() == []
