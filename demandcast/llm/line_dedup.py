@@ -78,7 +78,7 @@ def find_repeated_lines(
     crowded_tokens = hot_key_lookup(parts, "token")
     sparse = crowded_tokens.attach_to(entries, "left_anti", spread=LINE)
     crowded = materialize(crowded_tokens.attach_to(entries, "inner", spread=LINE))
-    sparse_pairs = materialize(_pairs(sparse, sparse, ["token"], jaccard))
+    sparse_pairs = materialize(_pairs_within(sparse, jaccard))
 
     earliest = crowded.groupBy("token").agg(F.min_by(F.struct("*"), F.struct(*LINE)).alias("entry"))
     leading_pairs = _pairs(crowded, lookup(earliest.select("entry.*")), ["token"], jaccard)
@@ -109,7 +109,9 @@ def find_repeated_lines(
 
 def _tokens(line: Column) -> Column:
     """A line's words, and empty strings between spaces. Most lines need no regular expression."""
-    is_mixed = reduce(or_, map(line.contains, OTHER_SPACES))
+    # Spark searches bytes faster than strings.
+    found = (F.contains(line.cast("binary"), F.lit(space.encode())) for space in OTHER_SPACES)
+    is_mixed = reduce(or_, found)
     spaced = F.when(is_mixed, F.regexp_replace(line, f"[{OTHER_SPACES}]", " ")).otherwise(line)
     return F.split(spaced, " ")
 
@@ -168,31 +170,54 @@ def _prefix_entries(texts: DataFrame, identical: DataFrame, jaccard: Jaccard) ->
     return entries.where(Rarity.may_exceed(F.col("token"), 1))
 
 
-def _pairs(later: DataFrame, earlier: DataFrame, on: list[str], jaccard: Jaccard) -> DataFrame:
-    """Lines and the earlier ones that they may match, with what their prefixes have in common."""
+def _pairs_within(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The pairs among these entries, found from the larger line of each.
+
+    The smaller line then needs only the rarer half of its prefix, whose tokens pair few lines.
+    """
+    # The join's inner loop is faster on columns that cannot be null.
+    dealt = entries.fillna(0).repartition("token")
+    is_indexed = jaccard.is_indexed(F.col("size"), F.col("position"))
+    # Spark would move a plain filter ahead of the shuffle, which both sides then could not share.
+    indexed = dealt.withColumn("indexed", F.explode(F.when(is_indexed, F.array(F.lit(True)))))
+    return _pairs(dealt, indexed, ["token"], jaccard, order=["size", *LINE])
+
+
+def _pairs(
+    probes: DataFrame, index: DataFrame, on: list[str], jaccard: Jaccard, order: list[str] = LINE
+) -> DataFrame:
+    """Lines and the earlier ones that they may match, with what their prefixes have in common.
+
+    A probe meets the entries of the index that come before it by the columns of ``order``.
+    """
 
     def of(side: str, *names: str) -> list[Column]:
         return [F.col(f"{side}.{name}") for name in names]
 
-    (doc_a, line_a), (doc_b, line_b) = of("a", *LINE), of("b", *LINE)
-    is_later = (doc_a > doc_b) | ((doc_a == doc_b) & (line_a > line_b))
+    follows = F.lit(False)
+    for a, b in zip(of("a", *reversed(order)), of("b", *reversed(order))):
+        follows = (a > b) | ((a == b) & follows)
     same_key = [a == b for a, b in zip(of("a", *on), of("b", *on))]
     # Hides the condition from null-filter inference, which would treat the two sides differently
     # and so keep a table that is joined with itself from being shuffled only once.
-    plausible = F.coalesce(jaccard.may_match("a", "b") & is_later, F.lit(False))
+    plausible = F.coalesce(follows & jaccard.may_match("a", "b"), F.lit(False))
     left = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") for side in "ab"))
+    ends = [F.struct(*of(side, *LINE, "size")) for side in "ab"]
     return (
-        later.alias("a")
-        .join(earlier.alias("b"), [*same_key, plausible])
+        probes.alias("a")
+        .join(index.alias("b"), [*same_key, plausible])
         .groupBy(*of("a", *LINE, "size"), *of("b", *LINE, "size"))
-        .agg(F.count("*"), F.max(left))
+        .agg(F.count("*").alias("in_prefixes"), F.max(left).alias("left"))
+        .withColumns({"later": F.greatest(*ends), "earlier": F.least(*ends)})
+        .select("later.*", "earlier.*", "in_prefixes", "left")
         .toDF(*LINE, "size", *OTHER, "other_size", "in_prefixes", "left")
     )
 
 
 def _reachable(pairs: DataFrame, jaccard: Jaccard) -> DataFrame:
     known = map(F.col, ("size", "other_size", "in_prefixes", "left"))
-    return pairs.where(jaccard.can_reach(*known))
+    # Else Spark infers null filters that would put every compared pair in order inside the join.
+    return pairs.where(F.coalesce(jaccard.can_reach(*known), F.lit(False)))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -202,4 +227,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame
     lines = materialize(_numbered_lines(texts.join(wanted, "doc_id"), F.col("numbers")))
     both = pairs.join(lines, LINE).join(lines.toDF(*OTHER, "other_line"), OTHER)
     similar = jaccard.holds(_words(F.col("line")), _words(F.col("other_line")))
-    return materialize(both.where(similar).select(*LINE).distinct())
+    # An aggregate splits each line once. A filter would do so for every use of its words.
+    judged = both.groupBy(*LINE).agg(F.bool_or(similar).alias("similar"))
+    return materialize(judged.where("similar").select(*LINE))

@@ -66,6 +66,45 @@ def test_variants_of_one_line_cost_in_proportion_and_run_no_python(table, monkey
     assert not any(node in plans for node in ("Python", "InArrow", "Pandas", "NestedLoop"))
 
 
+def test_lines_that_share_only_late_prefix_tokens_are_never_paired(table, monkeypatch):
+    paired, pairs = [], line_dedup._pairs
+
+    def recorded(*arguments, **options):
+        paired.append(pairs(*arguments, **options))
+        return paired[-1]
+
+    monkeypatch.setattr(line_dedup, "_pairs", recorded)
+    form = " ".join(f"w{n}" for n in range(20))
+    found = remove_repeated_lines(table((n, f"{form} a{n} b{n} c{n}") for n in range(200)))
+    assert [row.n_removed for row in found.collect()] == [0] * 200
+    assert [len(rows.collect()) for rows in paired] == [0, 0, 0]
+
+
+def test_both_sides_of_the_prefix_join_share_one_shuffle(frame, as_on_a_cluster, capsys):
+    entries = frame(
+        [(1, 0, 10, 0, 0, 2, 7), (2, 0, 8, 0, 0, 0, 7)],
+        "doc_id long, line_no int, size int, low long, high long, position int, token long",
+    )
+    pairs = line_dedup._pairs_within(line_dedup.materialize(entries), Jaccard.at_least(0.8))
+    assert [row[:6] for row in pairs.collect()] == [(2, 0, 8, 1, 0, 10)]
+    pairs.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "1"])
+def test_lines_at_the_threshold_match_whichever_is_larger(table, threshold):
+    texts = []
+    for shared in (4, 8, 64, 72, 80, 88, 144, 160, 168):
+        for own in (0, shared // 8, shared // 4):
+            for beyond in (0, 1):
+                common = [f"w{len(texts)}-{n}" for n in range(shared)]
+                for extra in (own, shared // 4 - own + beyond):
+                    texts.append(" ".join(common + [f"x{len(texts)}-{n}" for n in range(extra)]))
+    rows = list(enumerate([*texts, " ".join(reversed(texts[-1].split()))]))
+    found = remove_repeated_lines(table(rows), float(threshold))
+    assert sorted(found.collect()) == brute_force(rows, Fraction(threshold))
+
+
 def test_rare_tokens_come_first_without_a_copy_of_the_table_per_row(frame, capsys):
     tokens = frame(zip(["rare"] + ["usual"] * 10 + ["common"] * 5000), "token string")
     ordered = Rarity.count(tokens, bits=6).rarest_first(tokens.distinct(), F.array("token"))
